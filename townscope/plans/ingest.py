@@ -63,16 +63,23 @@ def day_lit(day) -> Column:
     return F.lit(str(day)).cast("date")
 
 
+def in_days(col: Column, day) -> Column:
+    """``col`` equals the day, or is one of the days when a list is given."""
+    if isinstance(day, (list, tuple, set)):
+        return col.isin([F.lit(str(d)).cast("date") for d in day])
+    return col == day_lit(day)
+
+
 def facility_source(t: Tables, kinds: list[str], day) -> DataFrame:
     """Raw facility rows of some kinds on one day, exact duplicate rows once."""
-    return (t.facilities.where(F.col("kind").isin(kinds) & (F.col("std_day") == day_lit(day)))
+    return (t.facilities.where(F.col("kind").isin(kinds) & in_days(F.col("std_day"), day))
             .distinct())
 
 
 def api_source(t: Tables, kinds: list[str], day) -> DataFrame:
     """Flattened API rows of the services publishing some kinds, on one day."""
     services = [SERVICE_OF_KIND[k] for k in kinds]
-    pages = t.api_pages.where(F.col("service").isin(services) & (F.col("std_day") == day_lit(day)))
+    pages = t.api_pages.where(F.col("service").isin(services) & in_days(F.col("std_day"), day))
     return flatten_rows(pages).withColumn("kind", kind_of_service())
 
 

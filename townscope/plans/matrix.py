@@ -31,24 +31,29 @@ def facility_marts(rows: DataFrame, dongs: DataFrame) -> DataFrame:
 
 
 def count_matrix(t: Tables, day, rows: DataFrame | None = None) -> DataFrame:
-    """One row per neighbourhood: 30 facility counts and the month's noise value.
+    """One row per neighbourhood and day: 30 facility counts and the month's
+    noise value, zero-filled.  ``day`` is one day or a list of days.
 
-    Counts are grouped by loc_idx before joining the dimension, so the join
-    sees one row per neighbourhood instead of one per facility.
+    Counts are grouped by (std_day, loc_idx) before joining the dimension, so
+    the join sees one row per neighbourhood instead of one per facility.
     """
-    d = as_day(day)
-    rows = rows if rows is not None else ingest.facility_rows(t, d)
-    counts = rows.groupBy("loc_idx").agg(
+    days = [as_day(d) for d in day] if isinstance(day, (list, tuple, set)) else [as_day(day)]
+    rows = rows if rows is not None else ingest.facility_rows(t, days if len(days) > 1 else days[0])
+    counts = rows.groupBy("std_day", "loc_idx").agg(
         *[F.count_if(F.col("kind") == kind).alias(f"{prefix}_num") for prefix, kind in COUNT_COLUMNS])
+    months = {str(month_of(d)) for d in days}
     noise = (warehouse.noise_mart(t)
-             .where(F.trunc("std_day", "month") == F.lit(str(month_of(d))).cast("date"))
-             .groupBy(F.col("dong_code").alias("_ncode"))
+             .withColumn("_nmonth", F.trunc("std_day", "month"))
+             .where(F.col("_nmonth").isin([F.lit(m).cast("date") for m in sorted(months)]))
+             .groupBy("_nmonth", F.col("dong_code").alias("_ncode"))
              .agg(F.sum(F.coalesce("noise_vibr", F.lit(0))).alias("noise_vibration_num")))
-    dim = t.dongs.select("loc_idx", "dong_code", "gu", "dong")
-    m = (dim.join(counts, "loc_idx", "left")
-         .join(noise, F.col("dong_code") == F.col("_ncode"), "left"))
-    return m.select(F.lit(str(d)).cast("date").alias("std_day"), F.col("dong_code").cast("bigint"),
-                    "gu", "dong",
+    day_array = F.array(*[F.lit(str(d)).cast("date") for d in sorted(set(days))])
+    dim = (t.dongs.select("loc_idx", "dong_code", "gu", "dong")
+           .withColumn("std_day", F.explode(day_array))
+           .withColumn("_month", F.trunc("std_day", "month")))
+    m = (dim.join(counts, ["std_day", "loc_idx"], "left")
+         .join(noise, (F.col("dong_code") == F.col("_ncode")) & (F.col("_month") == F.col("_nmonth")), "left"))
+    return m.select("std_day", F.col("dong_code").cast("bigint"), "gu", "dong",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in MATRIX_MEASURES])
 
 

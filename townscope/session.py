@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Wide self-joins of feature vectors make constraint inference explode;
+    # the jobs state their filters explicitly instead.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 WAREHOUSE_CONF = "townscope.warehouse.dir"
@@ -47,7 +51,7 @@ def apply_job_conf(spark: SparkSession) -> None:
     """Set the runtime settings the jobs rely on, on an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
                 "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.legacy.javaCharsets"):
+                "spark.sql.legacy.javaCharsets", "spark.sql.constraintPropagation.enabled"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
