@@ -34,6 +34,7 @@ class Axes:
     cols: list[str]
     means: list[float]
     loadings: list[list[float]]
+    rows: int = 0
 
     def project(self, df: DataFrame, names: list[str]) -> DataFrame:
         return df.withColumns({n: _linear(self.cols, axis, self.means)
@@ -55,7 +56,7 @@ def principal_axes(df: DataFrame, cols: list[str], k: int = 2) -> Axes:
     """Top-k eigenvectors of the covariance of ``cols``, each signed so that its
     largest-magnitude loading is positive."""
     d = len(cols)
-    mrow = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    mrow = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     means = [float(mrow[f"m{i}"]) if mrow[f"m{i}"] is not None else 0.0 for i in range(d)]
     centred = [(F.col(c) - F.lit(means[i])) for i, c in enumerate(cols)]
     aggs, idx = [], []
@@ -76,7 +77,7 @@ def principal_axes(df: DataFrame, cols: list[str], k: int = 2) -> Axes:
         if v[np.argmax(np.abs(v))] < 0:
             v = -v
         loadings.append([float(x) for x in v])
-    return Axes(list(cols), means, loadings)
+    return Axes(list(cols), means, loadings, int(mrow["n"]))
 
 
 def _sq_dist(cols: list[str], center: list[float]) -> Column:
@@ -113,21 +114,39 @@ class KMeansFit:
     centers: list[list[float]]
     sizes: list[int] = field(default_factory=list)
     cost: float = 0.0
+    first_ids: list = field(default_factory=list)
 
 
 def lloyd_refine(df: DataFrame, cols: list[str], centers: list[list[float]],
-                 max_iter: int = 100) -> KMeansFit:
+                 max_iter: int = 100, id_col: str | None = None) -> KMeansFit:
     """Lloyd steps until no row changes cluster: then every row is at least as
     close to its own cluster mean as to any other (a local minimum).
 
-    Each step is one aggregate of per-cluster sums; an empty cluster is
-    re-seeded at the row farthest from its centre.
+    One aggregate per step computes, for the current centres, each cluster's
+    size, mean, cost and smallest id, and how many rows changed cluster since
+    the previous centres.  An empty cluster is re-seeded at the row farthest
+    from its centre.
     """
     k = len(centers)
+    previous = None
     for _ in range(max_iter):
         a = with_nearest(df, cols, centers, "_c", "_d")
-        stats = {r["_c"]: r for r in a.groupBy("_c").agg(
-            F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).collect()}
+        if previous is not None:
+            a = with_nearest(a, cols, previous, "_p")
+            changed = F.count_if(F.col("_p") != F.col("_c"))
+        else:
+            changed = F.count(F.lit(1))
+        aggs = [F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost"), changed.alias("changed"),
+                *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]]
+        if id_col:
+            aggs.append(F.min(id_col).alias("first"))
+        stats = {r["_c"]: r for r in a.groupBy("_c").agg(*aggs).collect()}
+        moved = sum(int(r["changed"]) for r in stats.values())
+        if previous is not None and moved == 0 and len(stats) == k:
+            sizes = [int(stats[j]["n"]) for j in range(k)]
+            cost = sum(float(stats[j]["cost"] or 0.0) for j in range(k))
+            firsts = [stats[j]["first"] for j in range(k)] if id_col else []
+            return KMeansFit(list(cols), centers, sizes, cost, firsts)
         new = []
         for j in range(k):
             r = stats.get(j)
@@ -139,22 +158,20 @@ def lloyd_refine(df: DataFrame, cols: list[str], centers: list[list[float]],
                 if new[j] is None:
                     new[j] = [float(far[taken][c]) for c in cols]
                     taken += 1
-        moved = (with_nearest(with_nearest(df, cols, centers, "_o"), cols, new, "_n")
-                 .where(F.col("_o") != F.col("_n")).limit(1).count())
-        centers = new
-        if moved == 0 and len(stats) == k:
-            break
+        previous, centers = centers, new
     a = with_nearest(df, cols, centers, "_c", "_d")
-    rows = a.groupBy("_c").agg(F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost")).collect()
-    sizes = [0] * k
-    cost = 0.0
-    for r in rows:
-        sizes[r["_c"]] = int(r["n"])
-        cost += float(r["cost"] or 0.0)
-    return KMeansFit(list(cols), centers, sizes, cost)
-
-
-def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 0, max_iter: int = 300) -> KMeansFit:
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost")]
+    if id_col:
+        aggs.append(F.min(id_col).alias("first"))
+    rows = {r["_c"]: r for r in a.groupBy("_c").agg(*aggs).collect()}
+    sizes = [int(rows[j]["n"]) if j in rows else 0 for j in range(k)]
+    cost = sum(float(r["cost"] or 0.0) for r in rows.values())
+    firsts = [rows[j]["first"] if j in rows else None for j in range(k)] if id_col else []
+    return KMeansFit(list(cols), centers, sizes, cost, firsts)
+
+
+def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 0, max_iter: int = 20,
+           id_col: str | None = None) -> KMeansFit:
     """k-means: MLlib's k-means|| fit, then Lloyd refinement to a stable local minimum."""
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(df.select(*cols))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
@@ -162,7 +179,7 @@ def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 0, max_iter: int
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(list(centers[-1]))
-    return lloyd_refine(df, cols, centers)
+    return lloyd_refine(df, cols, centers, id_col=id_col)
 
 
 def total_sum_of_squares(df: DataFrame, cols: list[str]) -> float:

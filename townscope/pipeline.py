@@ -58,12 +58,18 @@ class DayPipeline:
         self.t = t
         self.day = as_day(day)
 
+    @cached_property
+    def api_rows(self) -> DataFrame:
+        return self.t.stage_api_day(self.day)
+
     @cached_property
     def hours_wide(self) -> DataFrame:
+        _ = self.api_rows
         return _materialize(ingest.hours_facilities_wide(self.t, self.day))
 
     @cached_property
     def facility_rows(self) -> DataFrame:
+        _ = self.api_rows
         return _materialize(ingest.facility_rows(self.t, self.day, self.hours_wide))
 
     @cached_property

@@ -79,8 +79,11 @@ def facility_source(t: Tables, kinds: list[str], day) -> DataFrame:
 def api_source(t: Tables, kinds: list[str], day) -> DataFrame:
     """Flattened API rows of the services publishing some kinds, on one day."""
     services = [SERVICE_OF_KIND[k] for k in kinds]
-    pages = t.api_pages.where(F.col("service").isin(services) & in_days(F.col("std_day"), day))
-    return flatten_rows(pages).withColumn("kind", kind_of_service())
+    if isinstance(day, (list, tuple, set)):
+        pages = t.api_pages.where(F.col("service").isin(services) & in_days(F.col("std_day"), day))
+        return flatten_rows(pages).withColumn("kind", kind_of_service())
+    rows = t.api_rows_for_day(day).where(F.col("service").isin(services))
+    return rows.withColumn("kind", kind_of_service())
 
 
 def finish(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ expressions, with no per-user refit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -156,38 +157,30 @@ class Level:
     sizes: list
 
 
-def _number_by_size(df: DataFrame, raw: str) -> dict[int, int]:
-    """Map raw cluster ids to 1..k by size descending, ties by smallest id."""
-    rows = df.groupBy(raw).agg(F.count(F.lit(1)).alias("n"), F.min(ID).alias("first")).collect()
-    order = sorted(rows, key=lambda r: (-r["n"], r["first"]))
-    return {r[raw]: i + 1 for i, r in enumerate(order)}
-
-
 def _fit_level(df: DataFrame, k: int, seed: int = 0) -> tuple[Level, DataFrame]:
     """PCA(2) then k-means on the projections; returns the level and the rows
-    with pc1, pc2 and cluster (1..k, numbered by size)."""
+    with pc1, pc2 and cluster (1..k, numbered by size descending, ties by
+    smallest id)."""
     axes = clustering.principal_axes(df, FEATURES, 2)
     proj = axes.project(df, ["pc1", "pc2"])
-    n = df.count()
+    n = axes.rows
     if k <= 1 or n <= 1:
         row = proj.agg(F.avg("pc1"), F.avg("pc2")).first()
         centers = [[float(row[0] or 0.0), float(row[1] or 0.0)]]
         return Level(axes, centers, [n]), proj.withColumn("cluster", F.lit(1))
     if n <= k:
-        # One group per row, numbered by id.
+        # One group per row, numbered by id (n <= k rows).
         ordered = proj.withColumn("cluster", F.row_number().over(Window.orderBy(ID)))
         pts = ordered.orderBy("cluster").select("pc1", "pc2").collect()
         return Level(axes, [[float(p[0]), float(p[1])] for p in pts], [1] * n), ordered
-    fit = clustering.kmeans(proj, ["pc1", "pc2"], k, seed=seed)
-    raw = clustering.with_nearest(proj, ["pc1", "pc2"], fit.centers, "_raw")
-    mapping = _number_by_size(raw, "_raw")
+    fit = clustering.kmeans(proj, ["pc1", "pc2"], k, seed=seed, id_col=ID)
+    order = sorted(range(k), key=lambda j: (-fit.sizes[j], fit.first_ids[j]))
+    mapping = {raw: num for num, raw in enumerate(order, start=1)}
     m = F.create_map(*[x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    out = raw.withColumn("cluster", F.element_at(m, F.col("_raw"))).drop("_raw")
-    centers = [None] * k
-    sizes = [0] * k
-    for raw_id, num in mapping.items():
-        centers[num - 1] = fit.centers[raw_id]
-        sizes[num - 1] = fit.sizes[raw_id]
+    out = (clustering.with_nearest(proj, ["pc1", "pc2"], fit.centers, "_raw")
+           .withColumn("cluster", F.element_at(m, F.col("_raw"))).drop("_raw"))
+    centers = [fit.centers[raw] for raw in order]
+    sizes = [fit.sizes[raw] for raw in order]
     return Level(axes, centers, sizes), out
 
 
@@ -204,13 +197,21 @@ def cluster_level1(features: DataFrame) -> tuple[Level, DataFrame]:
 
 def cluster_level2(features: DataFrame, level1_rows: DataFrame, ks: list[int] = LEVEL2_KS
                    ) -> tuple[ClusterModel, DataFrame]:
-    """Split each level-1 cluster on its own principal components."""
+    """Split each level-1 cluster on its own principal components.
+
+    The clusters' fits are independent, so they run as concurrent Spark jobs.
+    """
+    joined = materialize(features.join(level1_rows.select(ID, F.col("cluster").alias("level1")), ID))
+
+    def fit(c: int):
+        members = joined.where(F.col("level1") == c).drop("level1")
+        return _fit_level(members, ks[c - 1])
+
+    with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+        fitted = list(pool.map(fit, range(1, len(ks) + 1)))
     parts, level2, offsets = [], {}, {}
     offset = 0
-    joined = features.join(level1_rows.select(ID, F.col("cluster").alias("level1")), ID)
-    for c in range(1, len(ks) + 1):
-        members = materialize(joined.where(F.col("level1") == c).drop("level1"))
-        lvl, rows = _fit_level(members, ks[c - 1])
+    for c, (lvl, rows) in enumerate(fitted, start=1):
         level2[c] = lvl
         offsets[c] = offset
         parts.append(rows.select(ID, F.lit(c).alias("level1"), F.col("cluster").alias("level2"),
@@ -391,13 +392,15 @@ def recommend(prefs_encoded: DataFrame, prefs_weighted: DataFrame, features: Dat
                       "title", "tags", "profile")
 
 
-def elbow_curve(features: DataFrame, ks: range = range(1, 11), seed: int = 0) -> list[tuple[int, float]]:
+def elbow_curve(features: DataFrame, ks: range = range(1, 11), seed: int = 0,
+                parallel: int = 4) -> list[tuple[int, float]]:
+    """Clustering cost for each k; the fits are independent concurrent jobs."""
     features = materialize(features.select(*FEATURES))
-    out = []
-    for k in ks:
+
+    def cost(k: int) -> tuple[int, float]:
         if k == 1:
-            out.append((1, clustering.total_sum_of_squares(features, FEATURES)))
-        else:
-            fit = clustering.kmeans(features, FEATURES, k, seed=seed)
-            out.append((k, float(fit.cost)))
-    return out
+            return 1, clustering.total_sum_of_squares(features, FEATURES)
+        return k, float(clustering.kmeans(features, FEATURES, k, seed=seed).cost)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(cost, ks))

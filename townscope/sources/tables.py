@@ -21,6 +21,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._api_days: dict[str, DataFrame] = {}
         apply_job_conf(spark)
 
     def path(self, name: str) -> str:
@@ -51,6 +52,29 @@ class Tables:
         """
         return self.facilities.agg(F.max("std_day")).first()[0]
 
+    def api_rows_for_day(self, day) -> DataFrame:
+        """Flattened API rows of one snapshot day, all services.
+
+        Lazy unless the day was staged; a service filter on the lazy form is
+        pushed down to the page scan.
+        """
+        staged = self._api_days.get(str(day))
+        if staged is not None:
+            return staged
+        from townscope.sources.api import flatten_rows, pages_for
+        return flatten_rows(pages_for(self.api_pages, day=day))
+
+    def stage_api_day(self, day) -> DataFrame:
+        """Parse and flatten one day's API pages once, for reuse by every
+        dataset of the day (lineage cut in the shared checkpoint folder)."""
+        from townscope.session import checkpoint_dir
+        key = str(day)
+        if key not in self._api_days:
+            rows = self.api_rows_for_day(day)
+            checkpoint_dir(self.spark)
+            self._api_days[key] = rows.checkpoint(eager=True)
+        return self._api_days[key]
+
     def snapshot_days(self) -> DataFrame:
         """Every snapshot day present in the facility files or API pages."""
         return (self.facilities.select("std_day")
