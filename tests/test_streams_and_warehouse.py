@@ -197,3 +197,24 @@ def test_recommendations_come_from_the_users_leaf(spark, root):
         assert n == min(3, leaf_sizes[leaves.loc[idx, "leaf"]])
     labels = jobs.label_clusters(spark, root).toPandas()
     assert labels.title.notna().all()
+
+
+def test_facility_changes_brute_force(spark):
+    from townscope.plans.history import facility_changes
+    import datetime as dt
+    d1, d2, d3 = dt.date(2026, 1, 5), dt.date(2026, 2, 4), dt.date(2026, 3, 6)
+    # Made-up located rows: a facility that stays, one that moves, one that
+    # closes, one that opens, a duplicate row and a row without a key.
+    rows = [(d1, "CAFE", "a", 1), (d2, "CAFE", "a", 1), (d3, "CAFE", "a", 1),
+            (d1, "CAFE", "b", 1), (d2, "CAFE", "b", 2),
+            (d1, "GYM", "c", 2),
+            (d2, "GYM", "d", 2), (d2, "GYM", "d", 2), (d3, "GYM", "d", 2),
+            (d3, "GYM", None, 2)]
+    df = spark.createDataFrame(rows, "std_day date, kind string, src_key string, dong_code long")
+    got = {(r.std_day, r.kind, r.dong_code): (r.facilities, r.opened, r.closed)
+           for r in facility_changes(df, [d1, d2, d3]).collect()}
+    assert got == {
+        (d1, "CAFE", 1): (2, None, None), (d1, "GYM", 2): (1, None, None),
+        (d2, "CAFE", 1): (1, 0, 0), (d2, "CAFE", 2): (1, 0, 0), (d2, "GYM", 2): (1, 1, 1),
+        (d3, "CAFE", 1): (1, 0, 0), (d3, "CAFE", 2): (0, 0, 1), (d3, "GYM", 2): (1, 0, 0),
+    }

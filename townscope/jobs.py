@@ -437,6 +437,15 @@ def count_matrix_history(spark: SparkSession, root: str) -> DataFrame:
                     "academy_num"))
 
 
+def facility_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Facilities present, opened and closed per snapshot day, kind and
+    neighbourhood, against the previous snapshot day."""
+    from townscope.plans.history import facility_changes as changes
+    t = _tables(spark, root)
+    days = sorted(r[0] for r in t.facilities.select("std_day").distinct().collect())
+    return changes(ingest.facility_rows(t, days), days)
+
+
 # --- features and statistics -------------------------------------------------------------
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
