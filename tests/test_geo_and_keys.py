@@ -72,3 +72,11 @@ def test_row_codes_unique_and_stable_across_partitioning(spark):
     assert all(r["code"] for r in one)
     as_set = lambda rs: sorted((r["src_key"], r["kind"], str(r["name"]), r["code"]) for r in rs)
     assert as_set(one) == as_set(many) == as_set(again)
+
+
+def test_row_codes_split_large_copy_groups_into_chunks(spark):
+    df = spark.createDataFrame([("k", "CAFE")] * 7 + [("j", "GYM")], "src_key string, kind string")
+    codes = with_row_code(df, "code", chunk_rows=2).collect()
+    ranks = sorted(int(r["code"].rsplit("-", 1)[1]) for r in codes if r["src_key"] == "k")
+    assert ranks == list(range(1, 8))
+    assert len({r["code"] for r in codes}) == 8

@@ -393,14 +393,13 @@ def build_dong_coords(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out_path(t, "serving/dong_coord"))
 
 
-def count_matrix_history(spark: SparkSession, root: str) -> DataFrame:
-    """The count matrix of every snapshot day, rebuilt only for days whose
-    inputs changed or arrived since the last run.
+def _matrix_history_store(spark: SparkSession, root: str) -> tuple[str, list]:
+    """Bring the all-days count-matrix store up to date; returns (path, days).
 
     A per-day fingerprint (row count and latest load/fetch time of the day's
     facility rows and API pages) is kept beside the table; days whose
-    fingerprint differs are rebuilt together in one plan and their partitions
-    replaced.
+    fingerprint differs, or that are missing, are rebuilt together in one plan
+    and only their partitions replaced.
     """
     t = _tables(spark, root)
     fac = t.facilities.groupBy("std_day").agg(F.count(F.lit(1)).alias("f_rows"),
@@ -411,39 +410,31 @@ def count_matrix_history(spark: SparkSession, root: str) -> DataFrame:
         "std_day", F.sha2(F.to_json(F.struct("f_rows", "f_last", "p_rows", "p_last")), 256).alias("print"))
     current = {r["std_day"]: r["print"] for r in prints.collect()}
     manifest_path = out_path(t, "count_matrix_history/_manifest")
-    stored = {}
-    try:
-        stored = {r["std_day"]: r["print"] for r in spark.read.parquet(manifest_path).collect()}
-    except Exception:
-        stored = {}
     history_path = out_path(t, "count_matrix_history/data")
-    have_data = True
     try:
+        stored = {r["std_day"]: r["print"] for r in spark.read.parquet(manifest_path).collect()}
         spark.read.parquet(history_path).limit(1).count()
     except Exception:
-        have_data = False
-    stale = sorted(d for d, pr in current.items() if stored.get(d) != pr or not have_data)
+        stored = {}
+    stale = sorted(d for d, pr in current.items() if stored.get(d) != pr)
     if stale:
         m = matrix.count_matrix(t, stale)
         full = m.join(matrix.matrix_history_view(m).select("std_day", "dong_code", "facility_rows"),
                       ["std_day", "dong_code"])
         sinks.replace_partitions(full, history_path, ["std_day"])
-        rows = [(d, pr) for d, pr in current.items()]
-        spark.createDataFrame(rows, "std_day date, print string").write.mode("overwrite").parquet(manifest_path)
-    hist = spark.read.parquet(history_path)
-    days = [F.lit(str(d)).cast("date") for d in current]
-    return (hist.where(F.col("std_day").isin(days))
-            .select("std_day", "dong_code", "facility_rows", "cafe_num", "con_num", "cctv_num", "bus_num",
-                    "academy_num"))
+        spark.createDataFrame(sorted(current.items()), "std_day date, print string") \
+            .write.mode("overwrite").parquet(manifest_path)
+    return history_path, sorted(current)
 
 
-def facility_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Facilities present, opened and closed per snapshot day, kind and
-    neighbourhood, against the previous snapshot day."""
-    from townscope.plans.history import facility_changes as changes
-    t = _tables(spark, root)
-    days = sorted(r[0] for r in t.facilities.select("std_day").distinct().collect())
-    return changes(ingest.facility_rows(t, days), days)
+def count_matrix_history(spark: SparkSession, root: str) -> DataFrame:
+    """The count matrix of every snapshot day side by side; rebuilding only
+    days whose inputs changed or arrived since the last run."""
+    path, days = _matrix_history_store(spark, root)
+    hist = spark.read.parquet(path)
+    return (hist.where(F.col("std_day").isin([F.lit(str(d)).cast("date") for d in days]))
+            .select("std_day", "dong_code", "facility_rows", "cafe_num", "con_num", "cctv_num", "bus_num",
+                    "academy_num"))
 
 
 # --- features and statistics -------------------------------------------------------------
@@ -466,10 +457,12 @@ def column_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate quantiles of every measure over all snapshot days at once."""
+    """Approximate quantiles of every measure over all snapshot days at once,
+    read from the incrementally maintained all-days matrix store."""
     t = _tables(spark, root)
-    days = sorted(r[0] for r in t.facilities.select("std_day").distinct().collect())
-    m = matrix.count_matrix(t, days)
+    path, _ = _matrix_history_store(spark, root)
+    fac_days = [F.lit(str(r[0])).cast("date") for r in t.facilities.select("std_day").distinct().collect()]
+    m = spark.read.parquet(path).where(F.col("std_day").isin(fac_days))
     return stats.long_quantiles(m, MATRIX_MEASURES, [0.05, 0.25, 0.5, 0.75, 0.95], approx=True)
 
 

@@ -5,39 +5,34 @@ it.  Identical rows are interchangeable, so any assignment of ranks 1..n to a
 group of n copies yields the same multiset of (row, code) pairs: the result
 does not depend on input order, partitioning or reruns.
 
-Ranks are assigned without gathering a group of copies in one task: copies
-are counted per (content, input partition) in a combined aggregate, running
-offsets are taken over that small table, and each partition numbers its own
-copies locally.
+Copies are counted by a whole-row aggregate (combined map-side, so a heavily
+copied row never travels whole to one task), and each group is re-emitted as
+its n coded copies in chunks of at most ``chunk_rows`` rows, the chunks
+spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townscope.session import checkpoint_dir
+CHUNK_ROWS = 10000
 
 
 def content_hash(columns: list[str]):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
-def with_row_code(df: DataFrame, name: str = "facility_code",
-                  columns: list[str] | None = None) -> DataFrame:
+def with_row_code(df: DataFrame, name: str = "facility_code", columns: list[str] | None = None,
+                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add a stable unique code: ``<sha256 of row>-<rank among identical rows>``."""
     columns = columns or df.columns
-    checkpoint_dir(df.sparkSession)
-    # Materialise the partition tag once, so the count and the numbering
-    # below see the same partitions even if the plan is re-optimised.
-    tagged = (df.withColumn("_h", content_hash(columns))
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
-    counts = tagged.groupBy("_h", "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_h").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_h", "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = Window.partitionBy("_h", "_pid").orderBy("_h")
-    ranked = tagged.withColumn("_r", F.row_number().over(local))
-    return (ranked.join(offsets, ["_h", "_pid"])
-            .withColumn(name, F.concat_ws("-", F.col("_h"), (F.col("_off") + F.col("_r")).cast("string")))
-            .drop("_h", "_pid", "_r", "_off"))
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    last_chunk = F.floor((F.col("_n") - 1) / chunk_rows)
+    chunks = (groups.withColumn("_h", content_hash(columns))
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk.cast("bigint"))))
+              .repartition("_h", "_chunk"))
+    first = F.col("_chunk") * chunk_rows + 1
+    last = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk_rows)
+    coded = chunks.withColumn("_r", F.explode(F.sequence(first, last)))
+    return coded.select(*df.columns, F.concat_ws("-", F.col("_h"), F.col("_r").cast("string")).alias(name))

@@ -60,6 +60,9 @@ class DayPipeline:
 
     @cached_property
     def api_rows(self) -> DataFrame:
+        from townscope.session import table_path
+        self.t.stage_facility_day(self.day, table_path(
+            self.t.spark, f"{source_tag(self.t.root)}/staging/facilities/std_day={self.day}"))
         return self.t.stage_api_day(self.day)
 
     @cached_property

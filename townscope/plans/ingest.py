@@ -71,9 +71,11 @@ def in_days(col: Column, day) -> Column:
 
 
 def facility_source(t: Tables, kinds: list[str], day) -> DataFrame:
-    """Raw facility rows of some kinds on one day, exact duplicate rows once."""
-    return (t.facilities.where(F.col("kind").isin(kinds) & in_days(F.col("std_day"), day))
-            .distinct())
+    """Raw facility rows of some kinds on one day (or days), exact duplicate rows once."""
+    if isinstance(day, (list, tuple, set)):
+        return (t.facilities.where(F.col("kind").isin(kinds) & in_days(F.col("std_day"), day))
+                .distinct())
+    return t.facility_rows_for_day(day).where(F.col("kind").isin(kinds))
 
 
 def api_source(t: Tables, kinds: list[str], day) -> DataFrame:

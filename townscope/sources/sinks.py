@@ -16,6 +16,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .partitionBy(*partition_by).parquet(path))
 
 
+def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace a whole table, written partitioned by the given columns."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append a snapshot as it is (a rerun appends again)."""
     w = df.write.mode("append")

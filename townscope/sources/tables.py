@@ -22,6 +22,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self._api_days: dict[str, DataFrame] = {}
+        self._facility_days: dict[str, str] = {}
         apply_job_conf(spark)
 
     def path(self, name: str) -> str:
@@ -75,6 +76,29 @@ class Tables:
             self._api_days[key] = rows.checkpoint(eager=True)
         return self._api_days[key]
 
+    def facility_rows_for_day(self, day) -> DataFrame:
+        """One day's raw facility rows, exact duplicates once.
+
+        Read from the staged copy when the day was staged (partition pruning
+        by kind), else a lazy filtered scan with a distinct.
+        """
+        staged = self._facility_days.get(str(day))
+        if staged is not None:
+            df = self.spark.read.parquet(staged)
+            return df.select(*self.facilities.columns)
+        return (self.facilities.where(F.col("std_day") == F.lit(str(day)).cast("date")).distinct())
+
+    def stage_facility_day(self, day, path: str) -> None:
+        """Write one day's distinct facility rows once, partitioned by kind,
+        so each dataset job reads only its kinds instead of rescanning and
+        re-deduplicating the whole day."""
+        from townscope.sources.sinks import overwrite_partitioned
+        key = str(day)
+        if key not in self._facility_days:
+            rows = self.facilities.where(F.col("std_day") == F.lit(key).cast("date")).distinct()
+            overwrite_partitioned(rows, path, ["kind"])
+            self._facility_days[key] = path
+
     def snapshot_days(self) -> DataFrame:
         """Every snapshot day present in the facility files or API pages."""
         return (self.facilities.select("std_day")
