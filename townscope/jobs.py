@@ -44,9 +44,9 @@ def _day_rows(t: Tables, name: str, day, columns: list[str]) -> DataFrame:
 
 
 def _write_day(t: Tables, name: str, df: DataFrame, day, columns: list[str],
-               extra_partitions: list[str] | None = None) -> DataFrame:
+               extra_partitions: list[str] | None = None, leading: list[str] | None = None) -> DataFrame:
     """Replace the day's partitions of a warehouse table and return its rows."""
-    parts = ["std_day"] + (extra_partitions or [])
+    parts = (leading or []) + ["std_day"] + (extra_partitions or [])
     sinks.replace_partitions(df, out_path(t, name), parts)
     return _day_rows(t, name, day, columns)
 
@@ -266,7 +266,7 @@ def build_facility_marts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     marts = matrix.facility_marts(p.facility_rows, t.dongs)
-    return _write_day(t, "mart/facility", marts, p.day, matrix.MART_COLUMNS, ["kind"])
+    return _write_day(t, "mart/facility", marts, p.day, matrix.MART_COLUMNS, leading=["kind"])
 
 
 HOURS_MART = (["kind", "std_day", "facility_code", "name", "sub_type", "lat", "lon", "gu", "dong_code", "dong"]
