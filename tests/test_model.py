@@ -231,3 +231,20 @@ def test_dong_profile_matches_numpy(spark, root):
         assert list(mine.feature) == [FEATURES[j] for j in order]
         np.testing.assert_allclose(mine.value, [S[i, j] for j in order], rtol=1e-9, atol=1e-12)
         np.testing.assert_allclose(mine.city_mean, [means[j] for j in order], rtol=1e-9, atol=1e-12)
+
+
+def test_preference_vectors_equal_encoded_and_weighted_rows(spark, root):
+    from townscope.pipeline import day_pipeline
+    from townscope.sources.tables import Tables
+    t = Tables(spark, root)
+    p = day_pipeline(t)
+    anchors = model.anchor_values(p.anchors)
+    for weighted in (False, True):
+        long = (p.weighted.select("idx", "feature", "weighted") if weighted
+                else p.encoded.select("idx", "feature", "value"))
+        want = long.toPandas().pivot(index="idx", columns="feature",
+                                     values="weighted" if weighted else "value")[FEATURES].sort_index()
+        got = model.preference_vectors(t.preferences, anchors,
+                                       model.factor_values(t.weights) if weighted else None)
+        got = got.toPandas().set_index("idx").sort_index()[FEATURES]
+        np.testing.assert_allclose(got.to_numpy(), want.to_numpy(), rtol=1e-12, atol=0)

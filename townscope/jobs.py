@@ -555,11 +555,17 @@ def fit_recommender_model(spark: SparkSession, root: str) -> DataFrame:
                                  "std_day string, model_table string, rows bigint, path string")
 
 
+def _user_vectors(t: Tables, p, weighted: bool) -> DataFrame:
+    anchors = model.anchor_values(p.anchors)
+    factors = model.factor_values(t.weights) if weighted else None
+    return model.preference_vectors(t.preferences, anchors, factors)
+
+
 def assign_user_clusters(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     stored = _stored_model(t, p)
-    vecs = model.user_vectors(p.weighted, "weighted")
+    vecs = _user_vectors(t, p, weighted=True)
     return model.assign_clusters(vecs, stored).select(F.col("idx").cast("bigint"), "level1", "level2", "leaf")
 
 
@@ -568,7 +574,8 @@ def recommend_for_users(spark: SparkSession, root: str) -> DataFrame:
     p = day_pipeline(t)
     stored = _stored_model(t, p)
     _, _, rows2 = p.clusters
-    return model.recommend(p.encoded, p.weighted, p.features, rows2, stored, t.cluster_labels)
+    return model.recommend(_user_vectors(t, p, False), _user_vectors(t, p, True), p.features, rows2, stored,
+                           t.cluster_labels)
 
 
 def similar_dongs(spark: SparkSession, root: str) -> DataFrame:
@@ -580,8 +587,9 @@ def approx_similar_dongs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_dong_matches(spark: SparkSession, root: str) -> DataFrame:
-    p = day_pipeline(_tables(spark, root))
-    return model.user_dong_matches(model.user_vectors(p.encoded, "value"), p.features)
+    t = _tables(spark, root)
+    p = day_pipeline(t)
+    return model.user_dong_matches(_user_vectors(t, p, False), p.features)
 
 
 def category_ranking(spark: SparkSession, root: str) -> DataFrame:

@@ -141,6 +141,42 @@ def weight_preferences(encoded: DataFrame, weights: DataFrame) -> DataFrame:
                     F.when(F.col("selected"), F.col("value") * factor).otherwise(F.col("value")).alias("weighted"))
 
 
+def anchor_values(anchors: DataFrame) -> dict:
+    """The anchor table as {(feature, level): value}; at most 20 x 5 rows."""
+    return {(r["feature"], r["level"]): r["value"] for r in anchors.collect()}
+
+
+def factor_values(weights: DataFrame) -> dict:
+    """Weight factors as {feature: factor}; at most 20 rows."""
+    return {r["feature"]: r["factor"] for r in weight_factors(weights).collect()}
+
+
+def preference_vectors(prefs: DataFrame, anchors: dict, factors: dict | None = None) -> DataFrame:
+    """One row per submission with its 20-value vector, as column expressions.
+
+    Same values as ``encode_preferences`` (and ``weight_preferences`` when
+    ``factors`` is given), without unpivoting and pivoting the table: the
+    anchors and factors are a few dozen numbers applied as literals.
+    """
+    cols = []
+    for f in FEATURES:
+        a = F.col(f).cast("double")
+        if f in SCORE_FEATURES:
+            value = F.lit(0.0)
+            for s in range(5, 0, -1):
+                value = F.when(a == float(s), F.lit(anchors.get((f, s))).cast("double")).otherwise(value)
+            selected = F.coalesce(a.isin([1.0, 2.0, 3.0, 4.0, 5.0]), F.lit(False))
+        else:
+            selected = F.coalesce(a != 0, F.lit(False))
+            value = F.when(selected, F.lit(anchors.get((f, 2))).cast("double")).otherwise(
+                F.lit(anchors.get((f, 1))).cast("double"))
+        if factors is not None:
+            factor = float(factors.get(f, 1.0))
+            value = F.when(selected, value * F.lit(factor)).otherwise(value)
+        cols.append(value.alias(f))
+    return prefs.select(F.col("idx").cast("bigint").alias("idx"), *cols)
+
+
 def user_vectors(long: DataFrame, value_col: str) -> DataFrame:
     """Pivot (idx, feature, value) into one row per idx with the 20 features."""
     return (long.groupBy("idx").pivot("feature", FEATURES).agg(F.first(value_col))
@@ -370,14 +406,14 @@ def label_clusters(level2_rows: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col(ID).cast("bigint"), F.col("leaf").cast("int"), "title", "tags"))
 
 
-def recommend(prefs_encoded: DataFrame, prefs_weighted: DataFrame, features: DataFrame,
+def recommend(uvec: DataFrame, wvec: DataFrame, features: DataFrame,
               level2_rows: DataFrame, model: ClusterModel, labels: DataFrame, k: int = 3) -> DataFrame:
     """For each submission: the weighted vector picks a leaf cluster, the
     unweighted vector ranks that leaf's neighbourhoods; top k with the leaf's
-    label and the neighbourhood's min-max profile."""
-    wvec = user_vectors(prefs_weighted, "weighted")
+    label and the neighbourhood's min-max profile.  ``uvec`` and ``wvec`` are
+    the unweighted and weighted vectors (idx plus the 20 features)."""
     leaf = assign_clusters(wvec, model).select("idx", "leaf")
-    uvec = user_vectors(prefs_encoded, "value").join(leaf, "idx")
+    uvec = uvec.join(leaf, "idx")
     keyed = uvec.withColumn("_vk", _answer_key(FEATURES + ["leaf"]))
     distinct_vecs = keyed.drop("idx").dropDuplicates(["_vk"])
     items = features.join(level2_rows.select(ID, "leaf"), ID)
