@@ -218,3 +218,14 @@ def test_facility_changes_brute_force(spark):
         (d2, "CAFE", 1): (1, 0, 0), (d2, "CAFE", 2): (1, 0, 0), (d2, "GYM", 2): (1, 1, 1),
         (d3, "CAFE", 1): (1, 0, 0), (d3, "CAFE", 2): (0, 0, 1), (d3, "GYM", 2): (1, 0, 0),
     }
+
+
+def test_popularity_ranking_from_live_counts(spark, root):
+    live = jobs.live_dong_popularity(spark, root).toPandas()
+    got = jobs.popularity_ranking(spark, root).toPandas()
+    live["day"] = pd.to_datetime(live.window_start).dt.date
+    daily = live.groupby(["day", "gu", "dong"]).views.sum().reset_index()
+    for day, g in daily.groupby("day"):
+        want = g.sort_values(["views", "gu", "dong"], ascending=[False, True, True]).head(10)
+        mine = got[got.day == day].sort_values("rank")
+        assert list(zip(mine.gu, mine.dong, mine.views)) == list(zip(want.gu, want.dong, want.views))

@@ -713,6 +713,11 @@ def live_dong_popularity(spark: SparkSession, root: str) -> DataFrame:
     return rq.current_popularity(spark.read.parquet(path))
 
 
+def popularity_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most viewed neighbourhoods of each day, from the live counts."""
+    return rq.popularity_ranking(live_dong_popularity(spark, root))
+
+
 def daily_request_counts(spark: SparkSession, root: str) -> DataFrame:
     return logs.daily_request_counts(_tables(spark, root).request_log)
 

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files are removed once the DataFrames using them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Wide self-joins of feature vectors make constraint inference explode;
     # the jobs state their filters explicitly instead.
     "spark.sql.constraintPropagation.enabled": "false",
