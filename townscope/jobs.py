@@ -21,7 +21,7 @@ from townscope.functions.cleaning import valid_coordinate
 from townscope.operators import gazetteer as gz
 from townscope.operators import keys, quality, stats
 from townscope.operators.location import resolve_location
-from townscope.pipeline import day_pipeline, source_tag
+from townscope.pipeline import day_pipeline, source_tag, stage_days
 from townscope.plans import ingest, logs, matrix, model, serving, tags, warehouse
 from townscope.session import stream_checkpoint, table_path
 from townscope.sources import api, sinks
@@ -418,6 +418,7 @@ def _matrix_history_store(spark: SparkSession, root: str) -> tuple[str, list]:
         stored = {}
     stale = sorted(d for d, pr in current.items() if stored.get(d) != pr)
     if stale:
+        stage_days(t, stale)
         m = matrix.count_matrix(t, stale)
         full = m.join(matrix.matrix_history_view(m).select("std_day", "dong_code", "facility_rows"),
                       ["std_day", "dong_code"])
@@ -443,6 +444,7 @@ def facility_changes(spark: SparkSession, root: str) -> DataFrame:
     from townscope.plans.history import facility_changes as changes
     t = _tables(spark, root)
     days = sorted(r[0] for r in t.facilities.select("std_day").distinct().collect())
+    stage_days(t, days)
     return changes(ingest.facility_rows(t, days), days)
 
 

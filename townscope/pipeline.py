@@ -60,10 +60,8 @@ class DayPipeline:
 
     @cached_property
     def api_rows(self) -> DataFrame:
-        from townscope.session import table_path
-        self.t.stage_facility_day(self.day, table_path(
-            self.t.spark, f"{source_tag(self.t.root)}/staging/facilities/std_day={self.day}"))
-        return self.t.stage_api_day(self.day)
+        stage_days(self.t, [self.day])
+        return self.t.api_rows_for_day(self.day)
 
     @cached_property
     def hours_wide(self) -> DataFrame:
@@ -124,6 +122,13 @@ class DayPipeline:
         return warehouse.mz_population(self.t)
 
 
+def stage_days(t: Tables, days) -> None:
+    """Stage the days' distinct facility rows and parsed API pages once."""
+    from townscope.session import table_path
+    t.stage_facility_days(days, table_path(t.spark, f"{source_tag(t.root)}/staging/facilities"))
+    t.stage_api_days(days)
+
+
 _CACHE: dict = {}
 
 

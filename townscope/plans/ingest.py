@@ -29,7 +29,7 @@ from townscope.functions.cleaning import coordinate, empty_to_null, is_blank, no
 from townscope.operators.gazetteer import lookup, nearest_point, region_of_match
 from townscope.operators.keys import with_row_code
 from townscope.operators.location import resolve_location, resolve_location_left
-from townscope.sources.api import field, flatten_rows
+from townscope.sources.api import field
 from townscope.sources.tables import Tables
 
 
@@ -63,27 +63,14 @@ def day_lit(day) -> Column:
     return F.lit(str(day)).cast("date")
 
 
-def in_days(col: Column, day) -> Column:
-    """``col`` equals the day, or is one of the days when a list is given."""
-    if isinstance(day, (list, tuple, set)):
-        return col.isin([F.lit(str(d)).cast("date") for d in day])
-    return col == day_lit(day)
-
-
 def facility_source(t: Tables, kinds: list[str], day) -> DataFrame:
     """Raw facility rows of some kinds on one day (or days), exact duplicate rows once."""
-    if isinstance(day, (list, tuple, set)):
-        return (t.facilities.where(F.col("kind").isin(kinds) & in_days(F.col("std_day"), day))
-                .distinct())
     return t.facility_rows_for_day(day).where(F.col("kind").isin(kinds))
 
 
 def api_source(t: Tables, kinds: list[str], day) -> DataFrame:
     """Flattened API rows of the services publishing some kinds, on one day."""
     services = [SERVICE_OF_KIND[k] for k in kinds]
-    if isinstance(day, (list, tuple, set)):
-        pages = t.api_pages.where(F.col("service").isin(services) & in_days(F.col("std_day"), day))
-        return flatten_rows(pages).withColumn("kind", kind_of_service())
     rows = t.api_rows_for_day(day).where(F.col("service").isin(services))
     return rows.withColumn("kind", kind_of_service())
 

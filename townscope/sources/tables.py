@@ -54,50 +54,57 @@ class Tables:
         return self.facilities.agg(F.max("std_day")).first()[0]
 
     def api_rows_for_day(self, day) -> DataFrame:
-        """Flattened API rows of one snapshot day, all services.
+        """Flattened API rows of one snapshot day (or a list of days), all services.
 
-        Lazy unless the day was staged; a service filter on the lazy form is
+        Lazy unless the days were staged; a service filter on the lazy form is
         pushed down to the page scan.
         """
-        staged = self._api_days.get(str(day))
-        if staged is not None:
-            return staged
-        from townscope.sources.api import flatten_rows, pages_for
-        return flatten_rows(pages_for(self.api_pages, day=day))
-
-    def stage_api_day(self, day) -> DataFrame:
-        """Parse and flatten one day's API pages once, for reuse by every
-        dataset of the day (lineage cut in the shared checkpoint folder)."""
+        days = day if isinstance(day, (list, tuple, set)) else [day]
+        staged = [self._api_days.get(str(d)) for d in days]
+        if all(x is not None for x in staged) and len({id(x) for x in staged}) == 1:
+            return staged[0].where(F.col("std_day").isin([F.lit(str(d)).cast("date") for d in days]))
+        from townscope.sources.api import flatten_rows
+        pages = self.api_pages.where(F.col("std_day").isin([F.lit(str(d)).cast("date") for d in days]))
+        return flatten_rows(pages)
+
+    def stage_api_days(self, days) -> None:
+        """Parse and flatten the days' API pages once, for reuse by every
+        dataset (lineage cut in the shared checkpoint folder)."""
         from townscope.session import checkpoint_dir
-        key = str(day)
-        if key not in self._api_days:
-            rows = self.api_rows_for_day(day)
+        days = list(days) if isinstance(days, (list, tuple, set)) else [days]
+        todo = [d for d in days if str(d) not in self._api_days]
+        if todo:
             checkpoint_dir(self.spark)
-            self._api_days[key] = rows.checkpoint(eager=True)
-        return self._api_days[key]
+            rows = self.api_rows_for_day(todo).checkpoint(eager=True)
+            for d in todo:
+                self._api_days[str(d)] = rows
 
     def facility_rows_for_day(self, day) -> DataFrame:
-        """One day's raw facility rows, exact duplicates once.
+        """Raw facility rows of one day (or a list of days), exact duplicates once.
 
-        Read from the staged copy when the day was staged (partition pruning
-        by kind), else a lazy filtered scan with a distinct.
+        Read from the staged copy when every day was staged (partition pruning
+        by day and kind), else a lazy filtered scan with a distinct.
         """
-        staged = self._facility_days.get(str(day))
-        if staged is not None:
-            df = self.spark.read.parquet(staged)
+        days = day if isinstance(day, (list, tuple, set)) else [day]
+        cond = F.col("std_day").isin([F.lit(str(d)).cast("date") for d in days])
+        roots = {self._facility_days.get(str(d)) for d in days}
+        if len(roots) == 1 and None not in roots:
+            df = self.spark.read.parquet(roots.pop()).where(cond)
             return df.select(*self.facilities.columns)
-        return (self.facilities.where(F.col("std_day") == F.lit(str(day)).cast("date")).distinct())
-
-    def stage_facility_day(self, day, path: str) -> None:
-        """Write one day's distinct facility rows once, partitioned by kind,
-        so each dataset job reads only its kinds instead of rescanning and
-        re-deduplicating the whole day."""
-        from townscope.sources.sinks import overwrite_partitioned
-        key = str(day)
-        if key not in self._facility_days:
-            rows = self.facilities.where(F.col("std_day") == F.lit(key).cast("date")).distinct()
-            overwrite_partitioned(rows, path, ["kind"])
-            self._facility_days[key] = path
+        return self.facilities.where(cond).distinct()
+
+    def stage_facility_days(self, days, root: str) -> None:
+        """Write the days' distinct facility rows once, partitioned by day and
+        kind, so each dataset job reads only its days and kinds instead of
+        rescanning and re-deduplicating the table."""
+        from townscope.sources.sinks import replace_partitions
+        days = list(days) if isinstance(days, (list, tuple, set)) else [days]
+        todo = [d for d in days if self._facility_days.get(str(d)) != root]
+        if todo:
+            cond = F.col("std_day").isin([F.lit(str(d)).cast("date") for d in todo])
+            replace_partitions(self.facilities.where(cond).distinct(), root, ["std_day", "kind"])
+            for d in todo:
+                self._facility_days[str(d)] = root
 
     def snapshot_days(self) -> DataFrame:
         """Every snapshot day present in the facility files or API pages."""
