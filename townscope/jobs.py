@@ -532,7 +532,9 @@ def label_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored_model(t: Tables, p) -> model.ClusterModel:
     m, _, _ = p.clusters
-    _store_clusters(t, p, m)
+    if not getattr(p, "clusters_stored", False):
+        _store_clusters(t, p, m)
+        p.clusters_stored = True
     day = F.lit(str(p.day)).cast("date")
     read = lambda name: t.spark.read.parquet(out_path(t, f"model/{name}")).where(F.col("std_day") == day)
     return model.model_from_tables(read("cluster_means"), read("cluster_axes"), read("cluster_centroids"))

@@ -335,12 +335,23 @@ def coliving(t: Tables, day) -> DataFrame:
 
 
 def facility_rows(t: Tables, day, wide_hours: DataFrame | None = None) -> DataFrame:
-    """All located facility rows of one day, every dataset, in the shared schema."""
-    hours = wide_hours if wide_hours is not None else hours_facilities_wide(t, day)
+    """All located facility rows of one day (or days), every dataset, in the
+    shared schema.
+
+    Without a coded hours table, hospitals and pharmacies are located together
+    with the other coordinate-only kinds in one nearest-point join (their
+    facility codes are not needed for counting).
+    """
+    if wide_hours is not None:
+        by_coordinates = [coordinate_facilities(t, day), finish(wide_hours)]
+    else:
+        coord_cols = ["kind", "std_day", "src_key", "name", "add_str", "lat", "lon"]
+        src = coordinate_sources(t, day).unionByName(hours_sources(t, day).select(*coord_cols))
+        by_coordinates = [finish(locate_by_coordinates(src, t).where(F.col("reason").isNull()))]
     parts = [
         lot_address_facilities(t, day), geocoded_facilities(t, day), licensed_businesses(t, day),
-        academies(t, day), coordinate_facilities(t, day), road_address_facilities(t, day),
-        region_lookup_facilities(t, day), finish(hours),
+        academies(t, day), *by_coordinates, road_address_facilities(t, day),
+        region_lookup_facilities(t, day),
         finish(coliving(t, day).withColumn("add_str", null_str())
                .withColumn("lat", null_dbl()).withColumn("lon", null_dbl())),
     ]
