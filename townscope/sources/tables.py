@@ -93,18 +93,47 @@ class Tables:
             return df.select(*self.facilities.columns)
         return self.facilities.where(cond).distinct()
 
+    def day_fingerprints(self, days) -> dict:
+        """Row count and latest load time of each day's facility rows."""
+        cond = F.col("std_day").isin([F.lit(str(d)).cast("date") for d in days])
+        rows = (self.facilities.where(cond).groupBy("std_day")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last")).collect())
+        return {str(r["std_day"]): f"{r['n']}|{r['last']}" for r in rows}
+
     def stage_facility_days(self, days, root: str) -> None:
         """Write the days' distinct facility rows once, partitioned by day and
         kind, so each dataset job reads only its days and kinds instead of
-        rescanning and re-deduplicating the table."""
+        rescanning and re-deduplicating the table.
+
+        Days whose rows did not change since they were staged (same count and
+        latest load time, kept in a small manifest) are not rewritten.  Rows are
+        range-partitioned by (day, kind, key) before the write, so each task
+        writes a few contiguous partitions and a large kind is split over
+        several tasks.
+        """
         from townscope.sources.sinks import replace_partitions
         days = list(days) if isinstance(days, (list, tuple, set)) else [days]
         todo = [d for d in days if self._facility_days.get(str(d)) != root]
-        if todo:
-            cond = F.col("std_day").isin([F.lit(str(d)).cast("date") for d in todo])
-            replace_partitions(self.facilities.where(cond).distinct(), root, ["std_day", "kind"])
-            for d in todo:
-                self._facility_days[str(d)] = root
+        if not todo:
+            return
+        prints = self.day_fingerprints(todo)
+        manifest = root.rstrip("/") + "_manifest"
+        try:
+            stored = {str(r["std_day"]): r["print"] for r in self.spark.read.parquet(manifest).collect()}
+        except Exception:
+            stored = {}
+        stale = [d for d in todo if stored.get(str(d)) != prints.get(str(d))]
+        if stale:
+            cond = F.col("std_day").isin([F.lit(str(d)).cast("date") for d in stale])
+            parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            rows = (self.facilities.where(cond).distinct()
+                    .repartitionByRange(parts, "std_day", "kind", "src_key"))
+            replace_partitions(rows, root, ["std_day", "kind"])
+            stored.update({str(d): prints.get(str(d)) for d in stale})
+            (self.spark.createDataFrame(sorted(stored.items()), "std_day string, print string")
+             .write.mode("overwrite").parquet(manifest))
+        for d in todo:
+            self._facility_days[str(d)] = root
 
     def snapshot_days(self) -> DataFrame:
         """Every snapshot day present in the facility files or API pages."""
