@@ -229,3 +229,31 @@ def test_popularity_ranking_from_live_counts(spark, root):
         want = g.sort_values(["views", "gu", "dong"], ascending=[False, True, True]).head(10)
         mine = got[got.day == day].sort_values("rank")
         assert list(zip(mine.gu, mine.dong, mine.views)) == list(zip(want.gu, want.dong, want.views))
+
+
+def test_history_rebuilds_only_changed_days(spark, data_root):
+    import shutil
+    src = os.path.join(data_root, "sf0.001")
+    copy = tempfile.mkdtemp(prefix="tables-")
+    for name in os.listdir(src):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(src, name), os.path.join(copy, name))
+    before = jobs.count_matrix_history(spark, copy).toPandas()
+    fac = spark.read.parquet(os.path.join(copy, "facilities.parquet"))
+    first_day = before.std_day.min()
+    # A made-up late copy of one café row on the first day, with a new key.
+    extra = (fac.where((F.col("kind") == "CAFE") & (F.col("std_day") == F.lit(str(first_day)).cast("date")))
+             .limit(1).withColumn("src_key", F.lit("extra-cafe")))
+    changed = fac.unionByName(extra).toPandas()
+    out = os.path.join(copy, "facilities.parquet")
+    os.remove(out)
+    spark.createDataFrame(changed, fac.schema).coalesce(1).write.parquet(out + ".dir")
+    part = [f for f in os.listdir(out + ".dir") if f.endswith(".parquet")][0]
+    shutil.move(os.path.join(out + ".dir", part), out)
+    after = jobs.count_matrix_history(spark, copy).toPandas()
+    key = ["std_day", "dong_code"]
+    merged = before.merge(after, on=key, suffixes=("_b", "_a"))
+    assert len(merged) == len(before) == len(after)
+    diff = merged[merged.facility_rows_a != merged.facility_rows_b]
+    assert set(diff.std_day) <= {first_day}
+    assert (diff.facility_rows_a - diff.facility_rows_b).sum() in (0, 1)

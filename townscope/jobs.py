@@ -25,7 +25,7 @@ from townscope.pipeline import day_pipeline, source_tag, stage_days
 from townscope.plans import ingest, logs, matrix, model, serving, tags, warehouse
 from townscope.session import stream_checkpoint, table_path
 from townscope.sources import api, sinks
-from townscope.sources.tables import Tables, month_of
+from townscope.sources.tables import Tables, content_checksum, month_of
 from townscope.streaming import requests as rq
 
 
@@ -396,16 +396,16 @@ def build_dong_coords(spark: SparkSession, root: str) -> DataFrame:
 def _matrix_history_store(spark: SparkSession, root: str) -> tuple[str, list]:
     """Bring the all-days count-matrix store up to date; returns (path, days).
 
-    A per-day fingerprint (row count and latest load/fetch time of the day's
+    A per-day fingerprint (row counts and content checksums of the day's
     facility rows and API pages) is kept beside the table; days whose
     fingerprint differs, or that are missing, are rebuilt together in one plan
     and only their partitions replaced.
     """
     t = _tables(spark, root)
     fac = t.facilities.groupBy("std_day").agg(F.count(F.lit(1)).alias("f_rows"),
-                                              F.max("loaded_at").alias("f_last"))
+                                              content_checksum(t.facilities.columns).alias("f_last"))
     pages = t.api_pages.groupBy("std_day").agg(F.count(F.lit(1)).alias("p_rows"),
-                                               F.max("fetched_at").alias("p_last"))
+                                               content_checksum(t.api_pages.columns).alias("p_last"))
     prints = fac.join(pages, "std_day", "full").select(
         "std_day", F.sha2(F.to_json(F.struct("f_rows", "f_last", "p_rows", "p_last")), 256).alias("print"))
     current = {r["std_day"]: r["print"] for r in prints.collect()}

@@ -94,11 +94,14 @@ class Tables:
         return self.facilities.where(cond).distinct()
 
     def day_fingerprints(self, days) -> dict:
-        """Row count and latest load time of each day's facility rows."""
+        """Row count and an order-independent content checksum of each day's
+        facility rows (one aggregate; any added, removed or changed row
+        changes it)."""
         cond = F.col("std_day").isin([F.lit(str(d)).cast("date") for d in days])
-        rows = (self.facilities.where(cond).groupBy("std_day")
-                .agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last")).collect())
-        return {str(r["std_day"]): f"{r['n']}|{r['last']}" for r in rows}
+        fac = self.facilities
+        rows = (fac.where(cond).groupBy("std_day")
+                .agg(F.count(F.lit(1)).alias("n"), content_checksum(fac.columns).alias("sum")).collect())
+        return {str(r["std_day"]): f"{r['n']}|{r['sum']}" for r in rows}
 
     def stage_facility_days(self, days, root: str) -> None:
         """Write the days' distinct facility rows once, partitioned by day and
@@ -141,6 +144,11 @@ class Tables:
                 .unionByName(self.api_pages.select("std_day")).distinct())
 
 
+def content_checksum(columns: list[str]):
+    """Sum of per-row 64-bit hashes, as a decimal so it cannot overflow."""
+    return F.sum(F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)"))
+
+
 def as_day(day) -> dt.date:
     if isinstance(day, dt.datetime):
         return day.date()
