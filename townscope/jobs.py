@@ -14,15 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townscope.catalog import FACILITY_COLUMNS, FACILITY_OUT, FEATURES, MATRIX_MEASURES
+from townscope.catalog import FACILITY_COLUMNS, FACILITY_OUT, FEATURES, MATRIX_MEASURES, OPEN_LICENSED
 from townscope.functions import address
 from townscope.functions.cleaning import normalize_missing as normalize_missing_rows
 from townscope.functions.cleaning import valid_coordinate
 from townscope.operators import gazetteer as gz
 from townscope.operators import keys, quality, stats
 from townscope.operators.location import resolve_location
-from townscope.pipeline import day_pipeline, source_tag, stage_days
-from townscope.plans import ingest, logs, matrix, model, serving, tags, warehouse
+from townscope.pipeline import day_pipeline, fingerprint, source_tag, stage_days
+from townscope.plans import history, ingest, logs, matrix, model, serving, tags, warehouse
 from townscope.session import stream_checkpoint, table_path
 from townscope.sources import api, sinks
 from townscope.sources.tables import Tables, content_checksum, month_of
@@ -62,7 +62,6 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def facility_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw facility rows by cleaning fault, per snapshot and kind."""
-    from townscope.catalog import OPEN_LICENSED
     return quality.facility_reject_counts(_tables(spark, root).facilities, OPEN_LICENSED)
 
 
@@ -441,11 +440,10 @@ def count_matrix_history(spark: SparkSession, root: str) -> DataFrame:
 def facility_changes(spark: SparkSession, root: str) -> DataFrame:
     """Facilities present, opened and closed per snapshot day, kind and
     neighbourhood, against the previous snapshot day."""
-    from townscope.plans.history import facility_changes as changes
     t = _tables(spark, root)
     days = sorted(r[0] for r in t.facilities.select("std_day").distinct().collect())
     stage_days(t, days)
-    return changes(ingest.facility_rows(t, days), days)
+    return history.facility_changes(ingest.facility_rows(t, days), days)
 
 
 # --- features and statistics -------------------------------------------------------------
@@ -766,7 +764,6 @@ def refresh_facility_snapshot(spark: SparkSession, root: str) -> DataFrame:
     replaces (never appends to) the day's partitions, so a step interrupted
     midway is simply run again.  Returns the run log of the day.
     """
-    from townscope.pipeline import fingerprint
     t = _tables(spark, root)
     day = t.latest_day
     fp = fingerprint(t) or "remote"

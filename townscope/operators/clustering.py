@@ -171,11 +171,11 @@ def lloyd_refine(df: DataFrame, cols: list[str], centers: list[list[float]],
 
 
 def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 0, max_iter: int = 20,
-           id_col: str | None = None) -> KMeansFit:
-    """k-means: MLlib's k-means|| fit, then Lloyd refinement to a stable local minimum."""
+           id_col: str | None = None, init_mode: str = "k-means||") -> KMeansFit:
+    """k-means: an MLlib fit, then Lloyd refinement to a stable local minimum."""
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(df.select(*cols))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
-                   initMode="k-means||").fit(vec)
+                   initMode=init_mode).fit(vec)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(list(centers[-1]))
