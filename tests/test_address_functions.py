@@ -61,3 +61,12 @@ def test_repair_district(spark):
 def test_compose_address_skips_nulls(spark):
     df = spark.createDataFrame([("가람시", None, "다솜로", "12")], "a string, b string, c string, d string")
     assert df.select(address.compose_address("a", "b", "c", "d")).first()[0] == "가람시 다솜로 12"
+
+
+def test_drop_blank_keeps_textual_sentinels_unless_asked(spark):
+    from townscope.functions.cleaning import drop_blank
+    # Made-up values covering each missing-value form.
+    df = spark.createDataFrame([(v,) for v in [None, "", " ", "None", "NULL", "-", "가람"]], "a string")
+    assert sorted(r.a for r in drop_blank(df, ["a"]).collect()) == sorted([" ", "None", "NULL", "-", "가람"])
+    strict = drop_blank(df, ["a"], reject_tokens=("None", "NULL", "-"))
+    assert sorted(r.a for r in strict.collect()) == sorted([" ", "가람"])

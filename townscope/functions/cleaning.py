@@ -51,3 +51,18 @@ def normalize_missing(df: DataFrame) -> DataFrame:
         else:
             out.append(F.col(f.name))
     return df.select(*out)
+
+
+def drop_blank(df: DataFrame, cols: list[str], reject_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Keep rows whose columns are all non-null and not exactly ''.
+
+    White space is not trimmed, and textual sentinels such as 'None' or 'NULL'
+    are kept unless listed in ``reject_tokens``.
+    """
+    cond = None
+    for c in cols:
+        ok = ~is_blank(c)
+        if reject_tokens:
+            ok = ok & ~F.col(c).isin(list(reject_tokens))
+        cond = ok if cond is None else cond & ok
+    return df.where(cond) if cond is not None else df
