@@ -64,14 +64,19 @@ class DayPipeline:
         return self.t.api_rows_for_day(self.day)
 
     @cached_property
-    def hours_wide(self) -> DataFrame:
+    def located(self) -> DataFrame:
+        """Coordinate-only and hours kinds, located once (with reasons)."""
         _ = self.api_rows
-        return _materialize(ingest.hours_facilities_wide(self.t, self.day))
+        return _materialize(ingest.located_by_coordinates(self.t, self.day, coded=True))
+
+    @property
+    def hours_wide(self) -> DataFrame:
+        return self.located.where(F.col("reason").isNull() & F.col("kind").isin(ingest.HOURS_KINDS))
 
     @cached_property
     def facility_rows(self) -> DataFrame:
         _ = self.api_rows
-        return _materialize(ingest.facility_rows(self.t, self.day, self.hours_wide))
+        return _materialize(ingest.facility_rows(self.t, self.day, self.located))
 
     @cached_property
     def count_matrix(self) -> DataFrame:

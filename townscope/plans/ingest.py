@@ -334,20 +334,35 @@ def coliving(t: Tables, day) -> DataFrame:
                        F.col("loc_idx").cast("bigint"))
 
 
-def facility_rows(t: Tables, day, wide_hours: DataFrame | None = None) -> DataFrame:
+HOURS_KINDS = ["HOSPITAL", "PHARMACY"]
+COORD_COLUMNS = ["kind", "std_day", "src_key", "name", "add_str", "lat", "lon"]
+
+
+def located_by_coordinates(t: Tables, day, coded: bool = True) -> DataFrame:
+    """Coordinate-only kinds and hospitals/pharmacies located together, in one
+    nearest-point join; with ``coded`` the hours kinds carry their facility
+    code, sub-type and opening hours (null for the other kinds)."""
+    coord = coordinate_sources(t, day)
+    if not coded:
+        src = coord.unionByName(hours_sources(t, day).select(*COORD_COLUMNS))
+        return locate_by_coordinates(src, t)
+    hours = with_row_code(hours_sources(t, day), "facility_code")
+    extra = ["sub_type", "facility_code"] + HOUR_COLUMNS
+    coord = coord.select(*COORD_COLUMNS, *[null_str().alias(c) for c in extra])
+    return locate_by_coordinates(coord.unionByName(hours.select(*COORD_COLUMNS, *extra)), t)
+
+
+def facility_rows(t: Tables, day, located: DataFrame | None = None) -> DataFrame:
     """All located facility rows of one day (or days), every dataset, in the
     shared schema.
 
-    Without a coded hours table, hospitals and pharmacies are located together
-    with the other coordinate-only kinds in one nearest-point join (their
+    ``located`` may supply the output of ``located_by_coordinates``; without
+    it, coordinate-only and hours kinds are located together here (their
     facility codes are not needed for counting).
     """
-    if wide_hours is not None:
-        by_coordinates = [coordinate_facilities(t, day), finish(wide_hours)]
-    else:
-        coord_cols = ["kind", "std_day", "src_key", "name", "add_str", "lat", "lon"]
-        src = coordinate_sources(t, day).unionByName(hours_sources(t, day).select(*coord_cols))
-        by_coordinates = [finish(locate_by_coordinates(src, t).where(F.col("reason").isNull()))]
+    if located is None:
+        located = located_by_coordinates(t, day, coded=False)
+    by_coordinates = [finish(located.where(F.col("reason").isNull()))]
     parts = [
         lot_address_facilities(t, day), geocoded_facilities(t, day), licensed_businesses(t, day),
         academies(t, day), *by_coordinates, road_address_facilities(t, day),
