@@ -248,3 +248,16 @@ def test_preference_vectors_equal_encoded_and_weighted_rows(spark, root):
                                        model.factor_values(t.weights) if weighted else None)
         got = got.toPandas().set_index("idx").sort_index()[FEATURES]
         np.testing.assert_allclose(got.to_numpy(), want.to_numpy(), rtol=1e-12, atol=0)
+
+
+def test_inverted_features_are_negated(spark):
+    rows = [(i, *[float((i * (j + 3)) % 11) for j in range(len(FEATURES))], 1.0 + i % 3) for i in range(40)]
+    schema = "admin_code long, " + ", ".join(f"{f} double" for f in FEATURES) + ", area_km2 double"
+    comp = spark.createDataFrame(rows, schema)
+    plain, _ = model.feature_matrix(comp)
+    flipped, scaling = model.feature_matrix(comp, inverted=("noise_vibration_num",))
+    a = plain.toPandas().set_index("admin_code").sort_index()
+    b = flipped.toPandas().set_index("admin_code").sort_index()
+    np.testing.assert_allclose(b.noise_vibration_num, -a.noise_vibration_num)
+    np.testing.assert_allclose(b.transportation, a.transportation)
+    assert scaling.inverted == ("noise_vibration_num",)

@@ -32,11 +32,16 @@ def per_area(composites: DataFrame) -> DataFrame:
 
 @dataclass
 class Scaling:
-    """Per-feature caps (95th percentile), log flags, medians and IQRs."""
+    """Per-feature caps (95th percentile), log flags, medians and IQRs.
+
+    ``inverted`` lists features whose scaled value is negated, for measures
+    where less is better (for example complaints); none by default.
+    """
     caps: dict
     logged: list
     medians: dict
     iqrs: dict
+    inverted: tuple = ()
 
     def table(self, spark: SparkSession) -> DataFrame:
         rows = [(f, self.caps.get(f), f in self.logged, self.medians[f], self.iqrs[f]) for f in FEATURES]
@@ -45,11 +50,11 @@ class Scaling:
     def apply(self, pa: DataFrame) -> DataFrame:
         capped = stats.cap_upper(pa, self.caps)
         logged = capped.withColumns({c: F.log1p(F.col(c)) for c in self.logged})
-        return logged.select(ID, *[((F.col(c) - F.lit(self.medians[c])) / F.lit(self.iqrs[c])).alias(c)
-                                   for c in FEATURES])
+        scaled = {c: (F.col(c) - F.lit(self.medians[c])) / F.lit(self.iqrs[c]) for c in FEATURES}
+        return logged.select(ID, *[(-scaled[c] if c in self.inverted else scaled[c]).alias(c) for c in FEATURES])
 
 
-def fit_scaling(pa: DataFrame) -> Scaling:
+def fit_scaling(pa: DataFrame, inverted: tuple = ()) -> Scaling:
     """Two statistics passes: the caps on per-area values, then the robust
     scaling statistics on capped (and logged) values."""
     capped_cols = CAP_AND_LOG + CAP_ONLY
@@ -63,7 +68,7 @@ def fit_scaling(pa: DataFrame) -> Scaling:
         medians[c] = q50 if q50 is not None else 0.0
         iqr = (q75 - q25) if q75 is not None and q25 is not None else 0.0
         iqrs[c] = iqr if iqr != 0 else 1.0
-    return Scaling(caps, list(CAP_AND_LOG), medians, iqrs)
+    return Scaling(caps, list(CAP_AND_LOG), medians, iqrs, tuple(inverted))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -72,9 +77,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def feature_matrix(composites: DataFrame) -> tuple[DataFrame, Scaling]:
+def feature_matrix(composites: DataFrame, inverted: tuple = ()) -> tuple[DataFrame, Scaling]:
     pa = materialize(per_area(composites))
-    scaling = fit_scaling(pa)
+    scaling = fit_scaling(pa, inverted)
     return scaling.apply(pa), scaling
 
 
