@@ -785,6 +785,9 @@ def refresh_facility_snapshot(spark: SparkSession, root: str) -> DataFrame:
                               "std_day string, step string, inputs string, started timestamp, finished timestamp"
                               ).withColumn("std_day", F.col("std_day").cast("date")) \
             .write.mode("append").parquet(log_path)
-    return (spark.read.parquet(log_path).where(F.col("std_day") == F.lit(str(day)).cast("date"))
-            .select("std_day", "step", "inputs", "started", "finished"))
+    log = (spark.read.parquet(log_path)
+           .where((F.col("std_day") == F.lit(str(day)).cast("date")) & (F.col("inputs") == fp)))
+    latest = F.max_by(F.struct("started", "finished"), F.col("finished"))
+    return (log.groupBy("std_day", "step", "inputs").agg(latest.alias("t"))
+            .select("std_day", "step", "inputs", "t.started", "t.finished"))
 
