@@ -23,6 +23,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,8 @@ from townscope.llm.frames import stored
 MARK = b"TSWM"
 HEAD = struct.Struct("<4s9Q")
 STRETCH = 4096
-SHARD_IDS = 1 << 22
-GROUP_BYTES = 1 << 21
+SHARD_IDS = 1 << 20
+GROUP_BYTES = 1 << 22
 CACHED_WORDS = 1 << 20
 
 
@@ -50,10 +51,10 @@ class WaveletMatrix:
     def build(cls, symbols: np.ndarray, alphabet: int) -> WaveletMatrix:
         planes, ranks = [], []
         for level in reversed(range(max(1, int(alphabet - 1).bit_length()))):
-            bits = (symbols >> level & 1).astype(bool)
+            bits = symbols & symbols.dtype.type(1 << level) != 0
             planes.append(np.packbits(bits))
             ranks.append(cls.stretches(planes[-1]))
-            symbols = np.concatenate((symbols[~bits], symbols[bits]))
+            symbols = np.concatenate((symbols.take(np.flatnonzero(~bits)), symbols.take(np.flatnonzero(bits))))
         return cls(len(symbols), planes, ranks)
 
     @staticmethod
@@ -116,12 +117,13 @@ class WaveletMatrix:
 
     def symbols(self) -> np.ndarray:
         """The whole sequence."""
-        values = np.zeros(self.size, dtype=np.uint32)
+        values = np.zeros(self.size, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
-            bits = np.unpackbits(self.planes[level], count=self.size).astype(bool)
+            bits = np.unpackbits(self.planes[level], count=self.size).view(bool)
+            values[self.zeros[level] :] |= values.dtype.type(1 << (len(self.planes) - 1 - level))
             above = np.empty_like(values)
-            above[~bits] = values[: self.zeros[level]]
-            above[bits] = values[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~bits)] = values[: self.zeros[level]]
+            above[np.flatnonzero(bits)] = values[self.zeros[level] :]
             values = above
         return values
 
@@ -189,11 +191,11 @@ class WordTokenizer:
     """Encodes texts word by word with a tokenizer that drops white space, each distinct word only once.
 
     Words end at ASCII white space, where the tokenizer itself splits. A word of plain lower-case letters, with or
-    without a comma or full stop behind it, goes straight to the tokenizer's model, because its other steps would
-    change nothing; every other word takes all steps. The cache is emptied once it has ``CACHED_WORDS`` words.
+    without marks behind it, goes straight to the tokenizer's model, because the other steps would only part the
+    letters from the marks; every other word takes all steps. The cache is emptied once it has ``CACHED_WORDS`` words.
     """
 
-    PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+    PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -201,48 +203,55 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.end_id = end_id
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
         self.letters = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(ord("ß"), ord("ÿ") + 1)}
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[bytes | None, int] = {None: 0}
-        self.ids, self.starts, self.lengths = array("I", [self.end_id]), array("q", [0]), array("q", [1])
+        self.place: dict[str, int] = {"": 0}
+        self.marks: dict[str, list[int]] = {"": []}
+        self.ids, self.starts, self.lengths = array("I"), array("q", [0]), array("q", [0])
 
     def _word(self, word: str) -> list[int]:
         plain = self.PLAIN.fullmatch(word)
         if not plain:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        letters, mark = plain.groups()
-        ids = [t.id for t in self.tokenizer.model.tokenize(letters.translate(self.letters))]
-        return ids + [t.id for t in self.tokenizer.model.tokenize(mark)] if mark else ids
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of UTF-8 texts in a row, each with the end id, and the number of each text's ids."""
-        words: list[bytes | None] = []
-        ends = []
-        for text in texts:
-            words += (text if b"<|" in text else text.lower()).split()
-            words.append(None)
-            ends.append(len(words))
+        letters, marks = plain.groups()
+        if not letters.isascii():
+            letters = letters.translate(self.letters)
+        ids = [t.id for t in self.model.tokenize(letters)]
+        if marks not in self.marks:
+            self.marks[marks] = [t.id for t in self.model.tokenize(marks)]
+        return ids + self.marks[marks]
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of texts in a row, each with the end id, and the number of each text's ids.
+
+        Null counts as empty. Arrow finds the distinct words, so each is looked up once for all texts.
+        """
+        texts = texts.fill_null("")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
         if len(self.place) > CACHED_WORDS:
             self.clear()
-        place = np.fromiter(map(self.place.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        place = np.fromiter(map(self.place.get, distinct, repeat(-1)), dtype=np.int64, count=len(distinct))
         for i in np.flatnonzero(place < 0).tolist():
-            word = words[i]
-            if word not in self.place:
-                found = self._word(word.decode())
-                self.place[word] = len(self.starts)
-                self.starts.append(len(self.ids))
-                self.lengths.append(len(found))
-                self.ids.extend(found)
-            place[i] = self.place[word]
-        lengths = np.frombuffer(self.lengths, dtype=np.int64)[place]
-        before = np.cumsum(lengths) - lengths
-        at = np.repeat(np.frombuffer(self.starts, dtype=np.int64)[place] - before, lengths)
-        at += np.arange(len(at))
-        last = np.array(ends, dtype=np.int64) - 1
-        totals = before[last] + 1
-        return np.frombuffer(self.ids, dtype=np.uint32)[at], np.diff(totals, prepend=0)
+            found = self._word(distinct[i])
+            place[i] = self.place[distinct[i]] = len(self.starts)
+            self.starts.append(len(self.ids))
+            self.lengths.append(len(found))
+            self.ids.extend(found)
+        at = words.indices.to_numpy()
+        lengths = np.frombuffer(self.lengths, dtype=np.int64)[place][at]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        places = np.repeat(np.frombuffer(self.starts, dtype=np.int64)[place][at] - ends[:-1], lengths)
+        places += np.arange(len(places))
+        ids = np.frombuffer(self.ids, dtype=np.uint32)[places] if len(places) else np.zeros(0, np.uint32)
+        last = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return np.insert(ids, last[1:], self.end_id), np.diff(last) + 1
 
 
 @cache
@@ -250,19 +259,16 @@ def _tokenizer(definition: str, end_id: int) -> WordTokenizer:
     return WordTokenizer(definition, end_id)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[bytes]]]:
-    """Keys and texts of the rows, about ``GROUP_BYTES`` of text at a time."""
-    keys, texts, size = [], [], 0
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in groups of about ``GROUP_BYTES`` of text."""
     for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            keys.append(key)
-            texts.append(text.as_py() or b"")
-            size += len(texts[-1])
-            if size >= GROUP_BYTES:
-                yield keys, texts
-                keys, texts, size = [], [], 0
-    if keys:
-        yield keys, texts
+        ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64))
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + GROUP_BYTES)))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def _one(shard: bytes) -> pa.RecordBatch:
@@ -283,9 +289,9 @@ def write_token_shards(documents: DataFrame, path: str, definition: str, end_id:
         encoder = _tokenizer(shared.value, end_id)
         partition, sequence = TaskContext.get().partitionId(), 0
         keys, lengths, ids = [], [], []
-        for number, texts in _groups(batches):
-            found, counts = encoder.encode(texts)
-            keys += number
+        for group in _groups(batches):
+            found, counts = encoder.encode(group.column(1))
+            keys += group.column(0).to_pylist()
             lengths.append(counts)
             ids.append(found)
             if sum(map(len, ids)) >= SHARD_IDS:
@@ -294,7 +300,7 @@ def write_token_shards(documents: DataFrame, path: str, definition: str, end_id:
         if keys:
             yield _one(pack_shard(partition, sequence, keys, np.concatenate(lengths), np.concatenate(ids)))
 
-    ordered = (documents.select(F.col(key).cast("long").alias("k"), F.col(text).cast("binary").alias("t"))
+    ordered = (documents.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"))
                .repartitionByRange(F.col("k")).sortWithinPartitions("k", "t"))
     (ordered.mapInArrow(run, "shard binary").select(F.col("shard").cast("string"))
      .write.option("maxRecordsPerFile", 1).option("lineSep", "\n").text(path))
