@@ -38,14 +38,17 @@ class ArcRecord:
     block: bytes
 
 
+def _plain(content: bytes) -> bytes:
+    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+
+
 def parse_arc(content: bytes) -> Iterator[ArcRecord]:
     """The records of an ARC file of version 1 or 2, plain or gzipped, without its version block.
 
     A line that is no header, as after a wrong length, is skipped until a header line follows. A record that is cut
     off at the end of the file gives the bytes that are there.
     """
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
+    content = _plain(content)
     names = FIELDS[1].lower().split()
     at = 0
     while at < len(content):
@@ -112,7 +115,8 @@ def _header(*lines: tuple[str, Column]) -> Column:
                     F.lit("\r\n\r\n"))
 
 
-def write_warc(records: DataFrame, path: str, priority: Column, revisit_bytes: int = 1000) -> None:
+def write_warc(records: DataFrame, path: str, priority: Column, revisit_bytes: int = 1000,
+               compression: str = "gzip") -> None:
     """Write ``converted`` records as WARC files under ``path``, each payload of ``revisit_bytes`` or more once.
 
     Of records with equal payloads the one with the highest ``priority`` is the response, ties going to the higher
@@ -148,12 +152,12 @@ def write_warc(records: DataFrame, path: str, priority: Column, revisit_bytes: i
     )
     placed = records.repartition(files, "record_id").join(repeats, "record_id", "left")
     (placed.select(F.concat(header.cast("binary"), block).cast("string"))
-     .write.option("lineSep", END_OF_RECORD).text(path))
+     .write.option("lineSep", END_OF_RECORD).option("compression", compression).text(path))
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields, names in lower case, and block of each record of a WARC file."""
-    at = 0
+    """Header fields, names in lower case, and block of each record of a WARC file, plain or gzipped."""
+    content, at = _plain(content), 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
         lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]

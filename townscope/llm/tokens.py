@@ -294,6 +294,7 @@ def write_token_shards(documents: DataFrame, path: str, definition: str, end_id:
             keys += group.column(0).to_pylist()
             lengths.append(counts)
             ids.append(found)
+            pa.default_memory_pool().release_unused()
             if sum(map(len, ids)) >= SHARD_IDS:
                 yield _one(pack_shard(partition, sequence, keys, np.concatenate(lengths), np.concatenate(ids)))
                 keys, lengths, ids, sequence = [], [], [], sequence + 1
