@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from townscope.catalog import FACILITY_COLUMNS, FACILITY_OUT, FEATURES, MATRIX_MEASURES, OPEN_LICENSED
 from townscope.functions import address
@@ -38,17 +39,16 @@ def out_path(t: Tables, name: str) -> str:
     return table_path(t.spark, f"{source_tag(t.root)}/{name}")
 
 
-def _day_rows(t: Tables, name: str, day, columns: list[str]) -> DataFrame:
-    return (t.spark.read.parquet(out_path(t, name))
-            .where(F.col("std_day") == F.lit(str(day)).cast("date")).select(*columns))
+def _write(t: Tables, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a warehouse table and return the rows just stored."""
+    run = sinks.publish(df, out_path(t, name), partition_by)
+    return t.spark.read.schema(df.schema).parquet(run).select(df.columns)
 
 
-def _write_day(t: Tables, name: str, df: DataFrame, day, columns: list[str],
-               extra_partitions: list[str] | None = None, leading: list[str] | None = None) -> DataFrame:
-    """Replace the day's partitions of a warehouse table and return its rows."""
-    parts = (leading or []) + ["std_day"] + (extra_partitions or [])
-    sinks.replace_partitions(df, out_path(t, name), parts)
-    return _day_rows(t, name, day, columns)
+def _write_day(t: Tables, name: str, df: DataFrame, day, columns: list[str] | None = None,
+               partition_by: list[str] | None = None) -> DataFrame:
+    """Replace all that a warehouse table holds for the day and return the day's rows."""
+    return _write(t, f"{name}/std_day={day}", df, partition_by).select(columns or df.columns)
 
 
 # --- source quality ------------------------------------------------------------
@@ -72,8 +72,7 @@ def split_unresolved_rows(spark: SparkSession, root: str) -> DataFrame:
     day = t.latest_day
     rows = ingest.unresolved_rows(t, day)
     cols = ["kind", "std_day", "src_key", "name", "lat", "lon", "reason"]
-    sinks.replace_partitions(rows.where(F.col("reason").isNotNull()), out_path(t, "quarantine_coordinates"),
-                             ["std_day"])
+    _write_day(t, "quarantine_coordinates", rows.where(F.col("reason").isNotNull()).select(cols), day)
     return rows.select(*cols)
 
 
@@ -217,9 +216,8 @@ def ingest_coordinate_facilities(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     day = t.latest_day
     rows = ingest.coordinate_facilities_with_reasons(t, day)
-    sinks.replace_partitions(rows.where(F.col("reason").isNotNull())
-                             .select("kind", "std_day", "src_key", "name", "lat", "lon", "reason"),
-                             out_path(t, "quarantine_coordinates"), ["std_day"])
+    _write_day(t, "quarantine_coordinates", rows.where(F.col("reason").isNotNull())
+               .select("kind", "std_day", "src_key", "name", "lat", "lon", "reason"), day)
     kept = ingest.finish(rows.where(F.col("reason").isNull()))
     return _write_day(t, "facility/coordinates", kept, day, FACILITY_OUT, ["kind"])
 
@@ -229,10 +227,8 @@ def ingest_road_address_facilities(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     day = t.latest_day
     rows = ingest.road_address_with_reasons(t, day)
-    sinks.replace_partitions(rows.where(F.col("reason").isNotNull())
-                             .select("kind", "std_day", "src_key", "name", F.col("_addr").alias("add_str"),
-                                     "reason"),
-                             out_path(t, "quarantine_road_address"), ["std_day"])
+    _write_day(t, "quarantine_road_address", rows.where(F.col("reason").isNotNull())
+               .select("kind", "std_day", "src_key", "name", F.col("_addr").alias("add_str"), "reason"), day)
     kept = ingest.finish(rows.where(F.col("reason").isNull()))
     return _write_day(t, "facility/road_address", kept, day, FACILITY_OUT, ["kind"])
 
@@ -241,14 +237,18 @@ def ingest_region_lookup_facilities(spark: SparkSession, root: str) -> DataFrame
     return _ingest_job(spark, root, "region_lookup", ingest.region_lookup_facilities)
 
 
+def _store_hours(t: Tables, day) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the day's core, weekday and weekend-holiday tables and return them."""
+    wide = day_pipeline(t, day).hours_wide
+    return (_write_day(t, "hours/core", ingest.hours_core(wide), day),
+            _write_day(t, "hours/weekday", ingest.hours_weekday(wide), day),
+            _write_day(t, "hours/weekend", ingest.hours_weekend(wide), day))
+
+
 def ingest_hours_facilities(spark: SparkSession, root: str) -> DataFrame:
     """Hospitals and pharmacies: core, weekday and weekend-holiday tables."""
     t = _tables(spark, root)
-    day = t.latest_day
-    wide = day_pipeline(t, day).hours_wide
-    sinks.replace_partitions(ingest.hours_weekday(wide), out_path(t, "hours/weekday"), ["std_day"])
-    sinks.replace_partitions(ingest.hours_weekend(wide), out_path(t, "hours/weekend"), ["std_day"])
-    return _write_day(t, "hours/core", ingest.hours_core(wide), day, ingest.HOURS_CORE)
+    return _store_hours(t, t.latest_day)[0].select(ingest.HOURS_CORE)
 
 
 COLIVING_COLUMNS = ["kind", "cate_code", "std_day", "src_key", "name", "gu", "dong", "dong_code", "loc_idx"]
@@ -265,7 +265,7 @@ def build_facility_marts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     marts = matrix.facility_marts(p.facility_rows, t.dongs)
-    return _write_day(t, "mart/facility", marts, p.day, matrix.MART_COLUMNS, leading=["kind"])
+    return _write_day(t, "mart/facility", marts, p.day, matrix.MART_COLUMNS, ["kind"])
 
 
 HOURS_MART = (["kind", "std_day", "facility_code", "name", "sub_type", "lat", "lon", "gu", "dong_code", "dong"]
@@ -276,13 +276,8 @@ def build_hours_mart(spark: SparkSession, root: str) -> DataFrame:
     """Hospitals and pharmacies with all opening hours, rejoined from the three
     stored tables."""
     t = _tables(spark, root)
-    ingest_hours_facilities(spark, root)
     day = t.latest_day
-    core = _day_rows(t, "hours/core", day, ingest.HOURS_CORE)
-    wk = _day_rows(t, "hours/weekday", day, ["facility_code", "std_day"]
-                   + [f"{e}_{d}" for d in ingest.HOUR_DAYS[:5] for e in ("start", "end")])
-    we = _day_rows(t, "hours/weekend", day, ["facility_code", "std_day"]
-                   + [f"{e}_{d}" for d in ingest.HOUR_DAYS[5:] for e in ("start", "end")])
+    core, wk, we = _store_hours(t, day)
     dim = t.dongs.select(F.col("dong_code").alias("_code"), F.col("gu").alias("gu"), "dong")
     mart = (core.drop("gu", "dong").join(wk, ["facility_code", "std_day"]).join(we, ["facility_code", "std_day"])
             .join(dim, F.col("dong_code") == F.col("_code"), "left"))
@@ -295,22 +290,19 @@ def load_location_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Validate the neighbourhood dimension's keys, then write it."""
     t = _tables(spark, root)
     dim = warehouse.validated_location_dimension(t.dongs)
-    sinks.overwrite_table(dim, out_path(t, "dim/location"))
-    return spark.read.parquet(out_path(t, "dim/location")).select(*warehouse.DONG_COLUMNS)
+    return _write(t, "dim/location", dim).select(*warehouse.DONG_COLUMNS)
 
 
 def ingest_district_stats(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     df = warehouse.district_stats(t)
-    sinks.overwrite_table(df, out_path(t, "stats/district"))
-    return spark.read.parquet(out_path(t, "stats/district")).select(*df.columns)
+    return _write(t, "stats/district", df).select(*df.columns)
 
 
 def ingest_dong_stats(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     df = warehouse.dong_stats(t)
-    sinks.overwrite_table(df, out_path(t, "stats/dong"))
-    return spark.read.parquet(out_path(t, "stats/dong")).select(*df.columns)
+    return _write(t, "stats/dong", df).select(*df.columns)
 
 
 def mz_population(spark: SparkSession, root: str) -> DataFrame:
@@ -320,8 +312,7 @@ def mz_population(spark: SparkSession, root: str) -> DataFrame:
 def build_noise_mart(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     df = warehouse.noise_mart(t)
-    sinks.overwrite_table(df, out_path(t, "mart/noise"))
-    return spark.read.parquet(out_path(t, "mart/noise")).select(*df.columns)
+    return _write(t, "mart/noise", df).select(*df.columns)
 
 
 # --- count matrix and model input ------------------------------------------------------
@@ -369,72 +360,63 @@ def build_serving_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     rows = serving.serving_counts(p.composites, p.day)
-    sinks.replace_partitions(rows, out_path(t, "serving/dong_cnt"), ["std_day"])
-    return (spark.read.parquet(out_path(t, "serving/dong_cnt"))
-            .where(F.col("std_day") == str(p.day)).select(*rows.columns)
-            .withColumn("std_day", F.col("std_day").cast("string")))
+    return _write_day(t, "serving/dong_cnt", rows, p.day).withColumn("std_day", F.col("std_day").cast("string"))
 
 
 def build_serving_facilities(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     rows = serving.serving_facilities(matrix.facility_marts(p.facility_rows, t.dongs), p.day)
-    sinks.replace_partitions(rows, out_path(t, "serving/infra_admin"), ["std_day"])
-    return (spark.read.parquet(out_path(t, "serving/infra_admin"))
-            .where(F.col("std_day") == str(p.day)).select(*rows.columns)
-            .withColumn("std_day", F.col("std_day").cast("string")))
+    return _write_day(t, "serving/infra_admin", rows, p.day).withColumn("std_day", F.col("std_day").cast("string"))
 
 
 def build_dong_coords(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     rows = serving.dong_coords(t.dongs)
-    sinks.overwrite_table(rows, out_path(t, "serving/dong_coord"))
-    return spark.read.parquet(out_path(t, "serving/dong_coord"))
+    return _write(t, "serving/dong_coord", rows)
 
 
-def _matrix_history_store(spark: SparkSession, root: str) -> tuple[str, list]:
-    """Bring the all-days count-matrix store up to date; returns (path, days).
+def _matrix_history(spark: SparkSession, root: str) -> DataFrame:
+    """The count matrix of all days, after rebuilding the days whose inputs changed.
 
-    A per-day fingerprint (row counts and content checksums of the day's
-    facility rows and API pages) is kept beside the table; days whose
-    fingerprint differs, or that are missing, are rebuilt together in one plan
-    and only their partitions replaced.
+    When no input file changed since the last run, nothing is read.  Otherwise each
+    day's fingerprint covers its facility rows, its API pages and the dimension
+    tables; the days that differ are rebuilt together in one plan.
     """
     t = _tables(spark, root)
-    fac = t.facilities.groupBy("std_day").agg(F.count(F.lit(1)).alias("f_rows"),
-                                              content_checksum(t.facilities.columns).alias("f_last"))
-    pages = t.api_pages.groupBy("std_day").agg(F.count(F.lit(1)).alias("p_rows"),
-                                               content_checksum(t.api_pages.columns).alias("p_last"))
-    prints = fac.join(pages, "std_day", "full").select(
-        "std_day", F.sha2(F.to_json(F.struct("f_rows", "f_last", "p_rows", "p_last")), 256).alias("print"))
-    current = {r["std_day"]: r["print"] for r in prints.collect()}
-    manifest_path = out_path(t, "count_matrix_history/_manifest")
-    history_path = out_path(t, "count_matrix_history/data")
-    try:
-        stored = {r["std_day"]: r["print"] for r in spark.read.parquet(manifest_path).collect()}
-        spark.read.parquet(history_path).limit(1).count()
-    except Exception:
-        stored = {}
-    stale = sorted(d for d, pr in current.items() if stored.get(d) != pr)
+    store = sinks.DayStore(spark, out_path(t, "count_matrix_history"))
+    seen_path = out_path(t, "count_matrix_history/inputs")
+    seen = sinks.latest_run(spark, seen_path)
+    now = fingerprint(t)
+    seen_rows = spark.read.schema("inputs string, day string").parquet(seen).collect() if seen else []
+    schema = T.StructType([T.StructField("std_day", T.DateType()), T.StructField("dong_code", T.LongType()),
+                           T.StructField("gu", T.StringType()), T.StructField("dong", T.StringType()),
+                           *[T.StructField(m, T.LongType()) for m in MATRIX_MEASURES],
+                           T.StructField("facility_rows", T.LongType())])
+    if seen_rows and seen_rows[0]["inputs"] == now:
+        return store.read([r["day"] for r in seen_rows], schema)
+    shared = [str(x.agg(content_checksum(x.columns)).first()[0]) for x in (t.gazetteer, t.dongs, t.district_stats)]
+    fac, pages = (x.groupBy("std_day").agg(F.count(F.lit(1)).alias(f"{n}_rows"), content_checksum(x.columns).alias(n))
+                  for n, x in (("f", t.facilities), ("p", t.api_pages)))
+    prints = fac.join(pages, "std_day", "full").select("std_day", F.sha2(F.concat_ws(
+        "|", F.to_json(F.struct("f_rows", "f", "p_rows", "p")), *map(F.lit, shared)), 256).alias("print"))
+    current = {str(r["std_day"]): r["print"] for r in prints.collect()}
+    stale = store.stale(current)
     if stale:
         stage_days(t, stale)
         m = matrix.count_matrix(t, stale)
         full = m.join(matrix.matrix_history_view(m).select("std_day", "dong_code", "facility_rows"),
                       ["std_day", "dong_code"])
-        sinks.replace_partitions(full, history_path, ["std_day"])
-        spark.createDataFrame(sorted(current.items()), "std_day date, print string") \
-            .write.mode("overwrite").parquet(manifest_path)
-    return history_path, sorted(current)
+        store.put(full.select([F.col(f.name).cast(f.dataType) for f in schema]), {d: current[d] for d in stale}, ["std_day"])
+    sinks.publish(spark.createDataFrame([(now, d) for d in sorted(current)], "inputs string, day string"), seen_path)
+    return store.read(sorted(current), schema)
 
 
 def count_matrix_history(spark: SparkSession, root: str) -> DataFrame:
     """The count matrix of every snapshot day side by side; rebuilding only
     days whose inputs changed or arrived since the last run."""
-    path, days = _matrix_history_store(spark, root)
-    hist = spark.read.parquet(path)
-    return (hist.where(F.col("std_day").isin([F.lit(str(d)).cast("date") for d in days]))
-            .select("std_day", "dong_code", "facility_rows", "cafe_num", "con_num", "cctv_num", "bus_num",
-                    "academy_num"))
+    return _matrix_history(spark, root).select(
+        "std_day", "dong_code", "facility_rows", "cafe_num", "con_num", "cctv_num", "bus_num", "academy_num")
 
 
 def facility_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -443,7 +425,7 @@ def facility_changes(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     days = sorted(r[0] for r in t.facilities.select("std_day").distinct().collect())
     stage_days(t, days)
-    return history.facility_changes(ingest.facility_rows(t, days), days)
+    return history.facility_changes(history.keyed_by_content(ingest.facility_rows(t, days)), days)
 
 
 # --- features and statistics -------------------------------------------------------------
@@ -452,8 +434,7 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The 20 scaled features; the caps, medians and IQRs used are stored."""
     t = _tables(spark, root)
     p = day_pipeline(t)
-    sinks.replace_partitions(p.scaling.table(spark).withColumn("std_day", F.lit(str(p.day)).cast("date")),
-                             out_path(t, "model/scaling"), ["std_day"])
+    _write_day(t, "model/scaling", p.scaling.table(spark), p.day)
     return p.features.select(F.col(model.ID).cast("bigint"), *FEATURES)
 
 
@@ -468,10 +449,7 @@ def column_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_column_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of every measure over all snapshot days at once,
     read from the incrementally maintained all-days matrix store."""
-    t = _tables(spark, root)
-    path, _ = _matrix_history_store(spark, root)
-    fac_days = [F.lit(str(r[0])).cast("date") for r in t.facilities.select("std_day").distinct().collect()]
-    m = spark.read.parquet(path).where(F.col("std_day").isin(fac_days))
+    m = _matrix_history(spark, root)
     return stats.long_quantiles(m, MATRIX_MEASURES, [0.05, 0.25, 0.5, 0.75, 0.95], approx=True)
 
 
@@ -500,25 +478,27 @@ def elbow_curve(spark: SparkSession, root: str) -> DataFrame:
 
 # --- clustering and recommendation ----------------------------------------------------------
 
-def _store_clusters(t: Tables, p, model_: model.ClusterModel) -> None:
-    for name, df in model.model_tables(t.spark, model_).items():
-        sinks.replace_partitions(df.withColumn("std_day", F.lit(str(p.day)).cast("date")),
-                                 out_path(t, f"model/{name}"), ["std_day"])
+def _store_clusters(t: Tables, p) -> dict[str, DataFrame]:
+    """Store the day's cluster model, once per session and day, and return its tables as stored."""
+    if not hasattr(p, "stored_clusters"):
+        p.stored_clusters = {name: _write_day(t, f"model/{name}", df, p.day)
+                             for name, df in model.model_tables(t.spark, p.clusters[0]).items()}
+    return p.stored_clusters
 
 
 def cluster_level1(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
-    m, rows1, _ = p.clusters
-    _store_clusters(t, p, m)
+    _, rows1, _ = p.clusters
+    _store_clusters(t, p)
     return rows1.select(F.col(model.ID).cast("bigint"), "pc1", "pc2", F.col("cluster").cast("int"))
 
 
 def cluster_level2(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
-    m, _, rows2 = p.clusters
-    _store_clusters(t, p, m)
+    _, _, rows2 = p.clusters
+    _store_clusters(t, p)
     return rows2
 
 
@@ -529,31 +509,19 @@ def label_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_model(t: Tables, p) -> model.ClusterModel:
-    m, _, _ = p.clusters
-    if not getattr(p, "clusters_stored", False):
-        _store_clusters(t, p, m)
-        p.clusters_stored = True
-    day = F.lit(str(p.day)).cast("date")
-    read = lambda name: t.spark.read.parquet(out_path(t, f"model/{name}")).where(F.col("std_day") == day)
-    return model.model_from_tables(read("cluster_means"), read("cluster_axes"), read("cluster_centroids"))
+    stored = _store_clusters(t, p)
+    return model.model_from_tables(stored["cluster_means"], stored["cluster_axes"], stored["cluster_centroids"])
 
 
 def fit_recommender_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and store every model table of the day; returns the table index."""
     t = _tables(spark, root)
     p = day_pipeline(t)
-    day = F.lit(str(p.day)).cast("date")
-    sinks.replace_partitions(p.scaling.table(spark).withColumn("std_day", day), out_path(t, "model/scaling"),
-                             ["std_day"])
-    sinks.replace_partitions(p.anchors.withColumn("std_day", day), out_path(t, "model/anchors"), ["std_day"])
-    m, _, rows2 = p.clusters
-    _store_clusters(t, p, m)
-    labels = model.label_clusters(rows2, t.cluster_labels)
-    sinks.replace_partitions(labels.withColumn("std_day", day), out_path(t, "model/leaf_labels"), ["std_day"])
-    names = ["scaling", "anchors", "cluster_means", "cluster_axes", "cluster_centroids", "leaf_labels"]
-    counts = [(n, spark.read.parquet(out_path(t, f"model/{n}")).where(F.col("std_day") == day).count())
-              for n in names]
-    return spark.createDataFrame([(str(p.day), n, c, out_path(t, f"model/{n}")) for n, c in counts],
+    labels = model.label_clusters(p.clusters[2], t.cluster_labels)
+    stored = {"scaling": _write_day(t, "model/scaling", p.scaling.table(spark), p.day),
+              "anchors": _write_day(t, "model/anchors", p.anchors, p.day), **_store_clusters(t, p),
+              "leaf_labels": _write_day(t, "model/leaf_labels", labels, p.day)}
+    return spark.createDataFrame([(str(p.day), n, df.count(), out_path(t, f"model/{n}")) for n, df in stored.items()],
                                  "std_day string, model_table string, rows bigint, path string")
 
 
@@ -622,10 +590,9 @@ def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
     day = t.latest_day
     parsed = api.parse_pages(api.pages_for(t.api_pages, day=day))
     chosen = api.choose_pages(parsed, ["n_rows", "list_total_count", "body"])
-    path = out_path(t, "landing/api_pages")
-    sinks.replace_partitions(chosen.select("portal", "service", "std_day", "page_no", "page_id", "n_rows",
-                                           "list_total_count", "body"), path, ["service", "std_day"])
-    landed = spark.read.parquet(path).where(F.col("std_day") == F.lit(str(day)).cast("date"))
+    landed = _write_day(t, "landing/api_pages", chosen.select(
+        "portal", "service", "std_day", "page_no", "page_id", "n_rows", "list_total_count", "body"), day,
+        partition_by=["service"])
     return landed.select("portal", "service", F.col("std_day").cast("date"), F.col("page_no").cast("int"),
                          F.col("page_id").cast("bigint"), F.col("n_rows").cast("int"),
                          F.col("list_total_count").cast("bigint"))
@@ -667,29 +634,35 @@ def _log_stream(t: Tables):
     return rq.file_log_stream(t.spark, t.path("request_log"))
 
 
-def archive_request_log(spark: SparkSession, root: str) -> DataFrame:
+def _run_stream(spark: SparkSession, root: str, name: str, start, stream: DataFrame) -> str:
+    """Run a stream over all available rows and return its output folder.
+
+    Each job has an output and a checkpoint under its own name, because one
+    checkpoint can't serve two queries at the same time.
+    """
+    path = out_path(_tables(spark, root), f"streams/{name}")
+    start(stream, path, stream_checkpoint(spark, f"{source_tag(root)}/{name}"), once=True).awaitTermination()
+    return path
+
+
+def archive_request_log(spark: SparkSession, root: str, name: str = "log_archive") -> DataFrame:
     """Archive the request stream (all available rows, then stop) and return
     the archived rows."""
-    t = _tables(spark, root)
-    path = out_path(t, "log_archive/data")
-    q = rq.archive_stream(_log_stream(t), path, stream_checkpoint(spark, f"{source_tag(root)}/archive"),
-                          once=True)
-    q.awaitTermination()
+    path = _run_stream(spark, root, name, rq.archive_stream, _log_stream(_tables(spark, root)))
     return spark.read.schema(logs.ARCHIVE_SCHEMA).json(path)
 
 
 def read_log_archive(spark: SparkSession, root: str) -> DataFrame:
-    archived = archive_request_log(spark, root)
-    return logs.read_log_archive(archived)
+    return logs.read_log_archive(archive_request_log(spark, root, "typed_log_archive"))
+
+
+def _publish_events(spark: SparkSession, root: str, name: str) -> str:
+    return _run_stream(spark, root, name, rq.publish_stream, rq.session_events(_log_stream(_tables(spark, root))))
 
 
 def session_events(spark: SparkSession, root: str) -> DataFrame:
     """Publish session events (all available rows, then stop) and return them."""
-    t = _tables(spark, root)
-    topic = out_path(t, "topics/session_events")
-    q = rq.publish_stream(rq.session_events(_log_stream(t)), topic,
-                          stream_checkpoint(spark, f"{source_tag(root)}/session_events"), once=True)
-    q.awaitTermination()
+    topic = _publish_events(spark, root, "session_events")
     raw = spark.read.schema("key STRING, value STRING").json(topic)
     e = F.from_json(F.col("value"), rq.EVENT_SCHEMA)
     part_off = F.split(F.col("key"), ":")
@@ -701,23 +674,17 @@ def session_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_session_events(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    session_events(spark, root)
-    return rq.replay_events(spark, out_path(t, "topics/session_events"))
+    return rq.replay_events(spark, _publish_events(spark, root, "replayed_session_events"))
 
 
-def live_dong_popularity(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    path = out_path(t, "live/dong_popularity_updates")
-    q = rq.popularity_stream(_log_stream(t), path, stream_checkpoint(spark, f"{source_tag(root)}/popularity"),
-                             once=True)
-    q.awaitTermination()
+def live_dong_popularity(spark: SparkSession, root: str, name: str = "dong_popularity") -> DataFrame:
+    path = _run_stream(spark, root, name, rq.popularity_stream, _log_stream(_tables(spark, root)))
     return rq.current_popularity(spark.read.parquet(path))
 
 
 def popularity_ranking(spark: SparkSession, root: str) -> DataFrame:
     """The ten most viewed neighbourhoods of each day, from the live counts."""
-    return rq.popularity_ranking(live_dong_popularity(spark, root))
+    return rq.popularity_ranking(live_dong_popularity(spark, root, "ranked_popularity"))
 
 
 def daily_request_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -766,15 +733,14 @@ def refresh_facility_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """
     t = _tables(spark, root)
     day = t.latest_day
-    fp = fingerprint(t) or "remote"
+    fp = fingerprint(t)
     log_path = out_path(t, "refresh_log")
+    schema = "std_day date, step string, inputs string, started timestamp, finished timestamp"
     done = set()
-    try:
-        done = {r["step"] for r in spark.read.parquet(log_path)
+    if sinks.file_states(spark, log_path):
+        done = {r["step"] for r in spark.read.schema(schema).parquet(log_path)
                 .where((F.col("std_day") == F.lit(str(day)).cast("date")) & (F.col("inputs") == fp))
                 .select("step").collect()}
-    except Exception:
-        done = set()
     for name, fn in REFRESH_STEPS:
         if name in done:
             continue

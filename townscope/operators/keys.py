@@ -20,7 +20,9 @@ CHUNK_ROWS = 10000
 
 
 def content_hash(columns: list[str]):
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """Hash of the exact values; times count to the microsecond."""
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), exact), 256)
 
 
 def with_row_code(df: DataFrame, name: str = "facility_code", columns: list[str] | None = None,

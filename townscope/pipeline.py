@@ -11,36 +11,24 @@ fingerprint, so changed inputs are rebuilt.
 from __future__ import annotations
 
 import hashlib
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townscope.plans import ingest, matrix, model, warehouse
-from townscope.session import checkpoint_dir, local_path
+from townscope.session import checkpoint_dir
+from townscope.sources.sinks import file_states
 from townscope.sources.tables import Tables, as_day
 
 INPUTS = ["dongs", "admin_map", "dong_stats", "district_stats", "gazetteer", "facilities",
           "api_pages", "preferences", "weights", "cluster_labels"]
 
 
-def fingerprint(t: Tables) -> str | None:
-    """Sizes and modification times of the local input files; None for remote storage."""
-    parts = []
-    for name in INPUTS:
-        p = local_path(t.path(name))
-        if p is None:
-            return None
-        if os.path.isdir(p):
-            for root, _, files in sorted(os.walk(p)):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    parts.append(f"{root}/{f}:{st.st_size}:{st.st_mtime_ns}")
-        elif os.path.exists(p):
-            st = os.stat(p)
-            parts.append(f"{p}:{st.st_size}:{st.st_mtime_ns}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()
+def fingerprint(t: Tables) -> str:
+    """Changes whenever an input file is added, removed or rewritten, on any storage."""
+    states = [state for name in INPUTS for state in file_states(t.spark, t.path(name))]
+    return hashlib.sha1("|".join(states).encode()).hexdigest()
 
 
 def source_tag(root: str) -> str:
@@ -143,9 +131,8 @@ def day_pipeline(t: Tables, day=None) -> DayPipeline:
     fp = fingerprint(t)
     key = (t.spark.sparkContext.applicationId, t.root, str(d))
     hit = _CACHE.get(key)
-    if hit is not None and fp is not None and hit[0] == fp:
+    if hit is not None and hit[0] == fp:
         return hit[1]
     p = DayPipeline(t, d)
-    if fp is not None:
-        _CACHE[key] = (fp, p)
+    _CACHE[key] = (fp, p)
     return p

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def keyed_by_content(rows: DataFrame) -> DataFrame:
+    """Give rows whose source has no record numbers a key made of name and place."""
+    place = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("name", "lat", "lon", "dong_code")]
+    return rows.withColumn("src_key", F.coalesce("src_key", F.sha2(F.concat_ws("|", *place), 256)))
+
+
 def facility_changes(rows: DataFrame, days: list) -> DataFrame:
     """Per (std_day, kind, dong_code): facilities present, opened and closed.
 
     A facility is a (kind, src_key) pair; it opened on day d when present on d
     but not on the previous snapshot day, and closed on d when present on the
-    previous day but not on d (counted in its previous neighbourhood).  The
+    previous day but not on d (counted in its previous neighbourhood).  A key with
+    rows in several neighbourhoods counts in the one with the smallest code.  The
     first day has no previous day, so its opened and closed are null.  Both
     comparisons are anti-joins on (kind, src_key, day), so no facility's
     history is ever gathered in one task.
@@ -19,8 +26,8 @@ def facility_changes(rows: DataFrame, days: list) -> DataFrame:
     days = sorted(days)
     nxt = F.create_map(*[x for a, b in zip(days, days[1:]) for x in (F.lit(str(a)).cast("date"),
                                                                      F.lit(str(b)).cast("date"))])
-    present = (rows.where(F.col("src_key").isNotNull())
-               .select("std_day", "kind", "src_key", "dong_code").dropDuplicates(["std_day", "kind", "src_key"]))
+    present = (rows.where(F.col("src_key").isNotNull()).groupBy("std_day", "kind", "src_key")
+               .agg(F.min("dong_code").alias("dong_code")))
     shifted = (present.withColumn("std_day", F.element_at(nxt, F.col("std_day")))
                .where(F.col("std_day").isNotNull()))
     key = ["std_day", "kind", "src_key"]

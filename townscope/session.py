@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for.  AQE re-plans joins from runtime
@@ -94,16 +91,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """Checkpoint location for a named streaming query, under the shared folder."""
     return table_path(spark, "_stream_checkpoints/" + name)
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -1,24 +1,90 @@
 """Writers for warehouse tables.
 
-Snapshot tables are partitioned by ``std_day``; a rerun of a day overwrites
-only that day's partitions (dynamic partition overwrite), so reruns never
-duplicate a snapshot.
+Every run writes its rows to a folder of its own, which counts once its job has
+committed.  The latest committed run is the table's content, so a rerun replaces
+everything an earlier one stored, an empty result included, and runs at the same
+time never touch each other's files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; leave the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
 
+def _folder(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
-def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace a whole table, written partitioned by the given columns."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a new run of the table at ``path`` and return the run's folder."""
+    run = f"{path}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by or []).parquet(run)
+    return run
+
+
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest committed run of a table; None when there is none."""
+    fs, folder = _folder(spark, path)
+    if not fs.exists(folder):
+        return None
+    names = sorted((f.getPath().getName() for f in fs.listStatus(folder)), reverse=True)
+    return next((f"{path}/{n}" for n in names if n.startswith("run-") and
+                 fs.exists(_folder(spark, f"{path}/{n}/_SUCCESS")[1])), None)
+
+
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file at ``path``, on any storage."""
+    fs, folder = _folder(spark, path)
+    found = []
+    if fs.exists(folder):
+        files = fs.listFiles(folder, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return sorted(found)
+
+
+class DayStore:
+    """Rows per day, each day kept in the run that last built it.
+
+    An index names, for every day, that run and a fingerprint of the inputs it was
+    built from.  Days are rebuilt together; a rebuilt day replaces its old rows whole.
+    """
+
+    INDEX = "day string, print string, run string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        index = latest_run(spark, f"{path}/index")
+        rows = spark.read.schema(self.INDEX).parquet(index).collect() if index else []
+        self.days = {r["day"]: (r["print"], r["run"]) for r in rows}
+
+    def stale(self, prints: dict[str, str]) -> list[str]:
+        """Days whose fingerprint differs from the stored one."""
+        return sorted(d for d, p in prints.items() if self.days.get(d, ("", ""))[0] != p)
+
+    def put(self, df: DataFrame, prints: dict[str, str], partition_by: list[str]) -> None:
+        run = publish(df, f"{self.path}/data", partition_by)
+        self.days.update({d: (p, run) for d, p in prints.items()})
+        publish(self.spark.createDataFrame([(d, p, r) for d, (p, r) in sorted(self.days.items())], self.INDEX),
+                f"{self.path}/index")
+
+    def read(self, days: list[str], schema) -> DataFrame:
+        """The stored rows of ``days``; a day filter reaches each run's scan."""
+        from pyspark.sql import functions as F
+        runs: dict[str, list[str]] = {}
+        for d in days:
+            runs.setdefault(self.days[d][1], []).append(d)
+        parts = [self.spark.read.schema(schema).parquet(run)
+                 .where(F.col("std_day").isin([F.lit(d).cast("date") for d in own])) for run, own in runs.items()]
+        out = parts[0] if parts else self.spark.createDataFrame([], schema)
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -29,11 +95,6 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     w.parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a CSV dataset with a header line in every part file.
 

@@ -22,7 +22,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self._api_days: dict[str, DataFrame] = {}
-        self._facility_days: dict[str, str] = {}
+        self._staged = None
         apply_job_conf(spark)
 
     def path(self, name: str) -> str:
@@ -87,10 +87,8 @@ class Tables:
         """
         days = day if isinstance(day, (list, tuple, set)) else [day]
         cond = F.col("std_day").isin([F.lit(str(d)).cast("date") for d in days])
-        roots = {self._facility_days.get(str(d)) for d in days}
-        if len(roots) == 1 and None not in roots:
-            df = self.spark.read.parquet(roots.pop()).where(cond)
-            return df.select(*self.facilities.columns)
+        if self._staged is not None and all(str(d) in self._staged.days for d in days):
+            return self._staged.read([str(d) for d in days], self.facilities.schema)
         return self.facilities.where(cond).distinct()
 
     def day_fingerprints(self, days) -> dict:
@@ -108,40 +106,25 @@ class Tables:
         kind, so each dataset job reads only its days and kinds instead of
         rescanning and re-deduplicating the table.
 
-        Days whose rows did not change since they were staged (same count and
-        latest load time, kept in a small manifest) are not rewritten.  Rows are
-        range-partitioned by (day, kind, key) before the write, so each task
-        writes a few contiguous partitions and a large kind is split over
+        Days whose rows did not change since they were staged are not rewritten.
+        Rows are range-partitioned by (day, kind, key) before the write, so each
+        task writes a few contiguous partitions and a large kind is split over
         several tasks.
         """
-        from townscope.sources.sinks import replace_partitions
+        from townscope.sources.sinks import DayStore
         days = list(days) if isinstance(days, (list, tuple, set)) else [days]
-        todo = [d for d in days if self._facility_days.get(str(d)) != root]
-        if not todo:
+        if self._staged is not None and all(str(d) in self._staged.days for d in days):
             return
-        prints = self.day_fingerprints(todo)
-        manifest = root.rstrip("/") + "_manifest"
-        try:
-            stored = {str(r["std_day"]): r["print"] for r in self.spark.read.parquet(manifest).collect()}
-        except Exception:
-            stored = {}
-        stale = [d for d in todo if stored.get(str(d)) != prints.get(str(d))]
+        store = DayStore(self.spark, root)
+        prints = {str(d): "" for d in days} | self.day_fingerprints(days)
+        stale = store.stale(prints) + [d for d in prints if d not in store.days and not prints[d]]
         if stale:
-            cond = F.col("std_day").isin([F.lit(str(d)).cast("date") for d in stale])
+            cond = F.col("std_day").isin([F.lit(d).cast("date") for d in stale])
             parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
             rows = (self.facilities.where(cond).distinct()
                     .repartitionByRange(parts, "std_day", "kind", "src_key"))
-            replace_partitions(rows, root, ["std_day", "kind"])
-            stored.update({str(d): prints.get(str(d)) for d in stale})
-            (self.spark.createDataFrame(sorted(stored.items()), "std_day string, print string")
-             .write.mode("overwrite").parquet(manifest))
-        for d in todo:
-            self._facility_days[str(d)] = root
-
-    def snapshot_days(self) -> DataFrame:
-        """Every snapshot day present in the facility files or API pages."""
-        return (self.facilities.select("std_day")
-                .unionByName(self.api_pages.select("std_day")).distinct())
+            store.put(rows, {d: prints[d] for d in stale}, ["std_day", "kind"])
+        self._staged = store
 
 
 def content_checksum(columns: list[str]):
