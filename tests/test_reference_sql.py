@@ -26,6 +26,8 @@ JOBS = {
     "address_region": jobs.address_region,
     "reverse_geocode": jobs.reverse_geocode,
     "build_noise_mart": jobs.build_noise_mart,
+    "build_district_marts": jobs.build_district_marts,
+    "build_dong_marts": jobs.build_dong_marts,
     "ingest_district_stats": jobs.ingest_district_stats,
     "ingest_dong_stats": jobs.ingest_dong_stats,
     "mz_population": jobs.mz_population,

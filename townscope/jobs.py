@@ -315,6 +315,28 @@ def build_noise_mart(spark: SparkSession, root: str) -> DataFrame:
     return _write(t, "mart/noise", df).select(*df.columns)
 
 
+def build_district_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the month's district population and area marts."""
+    t = _tables(spark, root)
+    month = month_of(t.latest_day)
+    rows = _write_day(t, "mart/district", warehouse.district_marts(t, month), month)
+    _write_day(t, "mart/district_population", rows.drop("area_km2").distinct(), month)
+    _write_day(t, "mart/district_area", rows.drop("num_popu").distinct(), month)
+    return rows
+
+
+def build_dong_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the month's neighbourhood population, area and young-adult marts."""
+    t = _tables(spark, root)
+    month = month_of(t.latest_day)
+    rows = _write_day(t, "mart/dong", warehouse.dong_marts(t, month), month)
+    _write_day(t, "mart/dong_population", rows.drop("area_km2").distinct(), month)
+    _write_day(t, "mart/dong_area", rows.drop("num_popu").distinct(), month)
+    young = warehouse.mz_population(t).where(F.trunc("std_day", "month") == F.lit(str(month)).cast("date"))
+    _write_day(t, "mart/dong_young_adults", young, month)
+    return rows
+
+
 # --- count matrix and model input ------------------------------------------------------
 
 MATRIX_COLUMNS = ["std_day", "dong_code", "gu", "dong"] + MATRIX_MEASURES
@@ -713,6 +735,8 @@ REFRESH_STEPS = [
     ("ingest_hours_facilities", ingest_hours_facilities),
     ("ingest_coliving", ingest_coliving),
     ("build_noise_mart", build_noise_mart),
+    ("build_district_marts", build_district_marts),
+    ("build_dong_marts", build_dong_marts),
     ("build_facility_marts", build_facility_marts),
     ("build_hours_mart", build_hours_mart),
     ("build_count_matrix", build_count_matrix),

@@ -101,3 +101,25 @@ def noise_mart(t: Tables) -> DataFrame:
     return spread.select("std_day", F.lit(CATE_CODES["NOISE_VIBRATION"]).alias("cate_code"),
                          F.col("dong_code").cast("bigint"), F.col("dong_gu").alias("gu"), "dong",
                          F.col("noise_vibr").cast("bigint"))
+
+
+def _in_month(stats: DataFrame, month) -> DataFrame:
+    return stats.where(F.trunc("std_day", "month") == F.lit(str(month)).cast("date"))
+
+
+def district_marts(t: Tables, month) -> DataFrame:
+    """One month's district population and area, with the names and codes of the
+    dimension; districts that it doesn't know are left out."""
+    place = t.dongs.select(F.col("loc_idx").alias("anchor_loc_idx"), "si_do_code", "si_do", "gu_code", "gu")
+    stats = _in_month(district_stats(t), month).select("std_day", "anchor_loc_idx", "num_popu", "area_km2")
+    return stats.join(place, "anchor_loc_idx").select(
+        "std_day", "si_do_code", "si_do", "gu_code", "gu", "num_popu", "area_km2").distinct()
+
+
+def dong_marts(t: Tables, month) -> DataFrame:
+    """One month's neighbourhood population and area, with the names and codes of
+    the dimension; neighbourhoods that it doesn't know are left out."""
+    place = t.dongs.select("loc_idx", "si_do_code", "si_do", "gu_code", "gu", "dong_code", "dong")
+    stats = _in_month(dong_stats(t), month).select("std_day", "loc_idx", "num_popu", "area_km2")
+    return stats.join(place, "loc_idx").select(
+        "std_day", "si_do_code", "si_do", "gu_code", "gu", "dong_code", "dong", "num_popu", "area_km2").distinct()
