@@ -66,3 +66,8 @@ def drop_blank(df: DataFrame, cols: list[str], reject_tokens: tuple[str, ...] =
             ok = ok & ~F.col(c).isin(list(reject_tokens))
         cond = ok if cond is None else cond & ok
     return df.where(cond) if cond is not None else df
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from townscope.catalog import FACILITY_COLUMNS, FACILITY_OUT, FEATURES, MATRIX_MEASURES, OPEN_LICENSED
+from townscope.catalog import FACILITY_COLUMNS, FEATURES, MATRIX_MEASURES, OPEN_LICENSED
 from townscope.functions import address
 from townscope.functions.cleaning import normalize_missing as normalize_missing_rows
 from townscope.functions.cleaning import valid_coordinate
 from townscope.operators import gazetteer as gz
 from townscope.operators import keys, quality, stats
 from townscope.operators.location import resolve_location
-from townscope.pipeline import day_pipeline, fingerprint, source_tag, stage_days
+from townscope.pipeline import day_pipeline, fingerprint, out_path, source_tag, stage_days, write_day, write_table
 from townscope.plans import history, ingest, logs, matrix, model, serving, tags, warehouse
-from townscope.session import stream_checkpoint, table_path
+from townscope.session import stream_checkpoint
 from townscope.sources import api, sinks
 from townscope.sources.tables import Tables, content_checksum, month_of
 from townscope.streaming import requests as rq
@@ -34,23 +34,6 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def out_path(t: Tables, name: str) -> str:
-    """Warehouse path of a table written from the inputs under ``t.root``."""
-    return table_path(t.spark, f"{source_tag(t.root)}/{name}")
-
-
-def _write(t: Tables, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace a warehouse table and return the rows just stored."""
-    run = sinks.publish(df, out_path(t, name), partition_by)
-    return t.spark.read.schema(df.schema).parquet(run).select(df.columns)
-
-
-def _write_day(t: Tables, name: str, df: DataFrame, day, columns: list[str] | None = None,
-               partition_by: list[str] | None = None) -> DataFrame:
-    """Replace all that a warehouse table holds for the day and return the day's rows."""
-    return _write(t, f"{name}/std_day={day}", df, partition_by).select(columns or df.columns)
-
-
 # --- source quality ------------------------------------------------------------
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -68,12 +51,9 @@ def facility_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 def split_unresolved_rows(spark: SparkSession, root: str) -> DataFrame:
     """Coordinate-located rows of the day with a reject reason; rejects are
     written to the quarantine table."""
-    t = _tables(spark, root)
-    day = t.latest_day
-    rows = ingest.unresolved_rows(t, day)
-    cols = ["kind", "std_day", "src_key", "name", "lat", "lon", "reason"]
-    _write_day(t, "quarantine_coordinates", rows.where(F.col("reason").isNotNull()).select(cols), day)
-    return rows.select(*cols)
+    p = day_pipeline(_tables(spark, root))
+    p.ingested("coordinates")
+    return p.by_coordinates.select("kind", "std_day", "src_key", "name", "lat", "lon", "reason")
 
 
 def normalize_missing(spark: SparkSession, root: str) -> DataFrame:
@@ -189,75 +169,47 @@ def reverse_geocode(spark: SparkSession, root: str) -> DataFrame:
 
 # --- facility ingest ----------------------------------------------------------------
 
-def _ingest_job(spark, root, name, fn) -> DataFrame:
-    t = _tables(spark, root)
-    day = t.latest_day
-    return _write_day(t, f"facility/{name}", fn(t, day), day, FACILITY_OUT, ["kind"])
+def _ingested(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return day_pipeline(_tables(spark, root)).ingested(name)
 
 
 def ingest_lot_address_facilities(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest_job(spark, root, "lot_address", ingest.lot_address_facilities)
+    return _ingested(spark, root, "lot_address")
 
 
 def ingest_geocoded_facilities(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest_job(spark, root, "geocoded", ingest.geocoded_facilities)
+    return _ingested(spark, root, "geocoded")
 
 
 def ingest_licensed_businesses(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest_job(spark, root, "licensed", ingest.licensed_businesses)
+    return _ingested(spark, root, "licensed")
 
 
 def ingest_academies(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest_job(spark, root, "academy", ingest.academies)
+    return _ingested(spark, root, "academy")
 
 
 def ingest_coordinate_facilities(spark: SparkSession, root: str) -> DataFrame:
     """Coordinate-only kinds; rows with no point or neighbourhood are quarantined."""
-    t = _tables(spark, root)
-    day = t.latest_day
-    rows = ingest.coordinate_facilities_with_reasons(t, day)
-    _write_day(t, "quarantine_coordinates", rows.where(F.col("reason").isNotNull())
-               .select("kind", "std_day", "src_key", "name", "lat", "lon", "reason"), day)
-    kept = ingest.finish(rows.where(F.col("reason").isNull()))
-    return _write_day(t, "facility/coordinates", kept, day, FACILITY_OUT, ["kind"])
+    return _ingested(spark, root, "coordinates")
 
 
 def ingest_road_address_facilities(spark: SparkSession, root: str) -> DataFrame:
     """Road-address kinds; rows with no lot record are quarantined."""
-    t = _tables(spark, root)
-    day = t.latest_day
-    rows = ingest.road_address_with_reasons(t, day)
-    _write_day(t, "quarantine_road_address", rows.where(F.col("reason").isNotNull())
-               .select("kind", "std_day", "src_key", "name", F.col("_addr").alias("add_str"), "reason"), day)
-    kept = ingest.finish(rows.where(F.col("reason").isNull()))
-    return _write_day(t, "facility/road_address", kept, day, FACILITY_OUT, ["kind"])
+    return _ingested(spark, root, "road_address")
 
 
 def ingest_region_lookup_facilities(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest_job(spark, root, "region_lookup", ingest.region_lookup_facilities)
-
-
-def _store_hours(t: Tables, day) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store the day's core, weekday and weekend-holiday tables and return them."""
-    wide = day_pipeline(t, day).hours_wide
-    return (_write_day(t, "hours/core", ingest.hours_core(wide), day),
-            _write_day(t, "hours/weekday", ingest.hours_weekday(wide), day),
-            _write_day(t, "hours/weekend", ingest.hours_weekend(wide), day))
+    return _ingested(spark, root, "region_lookup")
 
 
 def ingest_hours_facilities(spark: SparkSession, root: str) -> DataFrame:
     """Hospitals and pharmacies: core, weekday and weekend-holiday tables."""
-    t = _tables(spark, root)
-    return _store_hours(t, t.latest_day)[0].select(ingest.HOURS_CORE)
-
-
-COLIVING_COLUMNS = ["kind", "cate_code", "std_day", "src_key", "name", "gu", "dong", "dong_code", "loc_idx"]
+    return day_pipeline(_tables(spark, root)).hours_tables[0].select(ingest.HOURS_CORE)
 
 
 def ingest_coliving(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    day = t.latest_day
-    return _write_day(t, "facility/coliving", ingest.coliving(t, day), day, COLIVING_COLUMNS)
+    return _ingested(spark, root, "coliving")
 
 
 def build_facility_marts(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +217,7 @@ def build_facility_marts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     marts = matrix.facility_marts(p.facility_rows, t.dongs)
-    return _write_day(t, "mart/facility", marts, p.day, matrix.MART_COLUMNS, ["kind"])
+    return write_day(t, "mart/facility", marts, p.day, matrix.MART_COLUMNS, ["kind"])
 
 
 HOURS_MART = (["kind", "std_day", "facility_code", "name", "sub_type", "lat", "lon", "gu", "dong_code", "dong"]
@@ -276,12 +228,12 @@ def build_hours_mart(spark: SparkSession, root: str) -> DataFrame:
     """Hospitals and pharmacies with all opening hours, rejoined from the three
     stored tables."""
     t = _tables(spark, root)
-    day = t.latest_day
-    core, wk, we = _store_hours(t, day)
+    p = day_pipeline(t)
+    core, wk, we = p.hours_tables
     dim = t.dongs.select(F.col("dong_code").alias("_code"), F.col("gu").alias("gu"), "dong")
     mart = (core.drop("gu", "dong").join(wk, ["facility_code", "std_day"]).join(we, ["facility_code", "std_day"])
             .join(dim, F.col("dong_code") == F.col("_code"), "left"))
-    return _write_day(t, "mart/hours", mart.select(*HOURS_MART), day, HOURS_MART)
+    return write_day(t, "mart/hours", mart.select(*HOURS_MART), p.day, HOURS_MART)
 
 
 # --- statistics tables --------------------------------------------------------------
@@ -290,19 +242,19 @@ def load_location_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Validate the neighbourhood dimension's keys, then write it."""
     t = _tables(spark, root)
     dim = warehouse.validated_location_dimension(t.dongs)
-    return _write(t, "dim/location", dim).select(*warehouse.DONG_COLUMNS)
+    return write_table(t, "dim/location", dim).select(*warehouse.DONG_COLUMNS)
 
 
 def ingest_district_stats(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     df = warehouse.district_stats(t)
-    return _write(t, "stats/district", df).select(*df.columns)
+    return write_table(t, "stats/district", df).select(*df.columns)
 
 
 def ingest_dong_stats(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     df = warehouse.dong_stats(t)
-    return _write(t, "stats/dong", df).select(*df.columns)
+    return write_table(t, "stats/dong", df).select(*df.columns)
 
 
 def mz_population(spark: SparkSession, root: str) -> DataFrame:
@@ -312,16 +264,16 @@ def mz_population(spark: SparkSession, root: str) -> DataFrame:
 def build_noise_mart(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     df = warehouse.noise_mart(t)
-    return _write(t, "mart/noise", df).select(*df.columns)
+    return write_table(t, "mart/noise", df).select(*df.columns)
 
 
 def build_district_marts(spark: SparkSession, root: str) -> DataFrame:
     """Publish the month's district population and area marts."""
     t = _tables(spark, root)
     month = month_of(t.latest_day)
-    rows = _write_day(t, "mart/district", warehouse.district_marts(t, month), month)
-    _write_day(t, "mart/district_population", rows.drop("area_km2").distinct(), month)
-    _write_day(t, "mart/district_area", rows.drop("num_popu").distinct(), month)
+    rows = write_day(t, "mart/district", warehouse.district_marts(t, month), month)
+    write_day(t, "mart/district_population", rows.drop("area_km2").distinct(), month)
+    write_day(t, "mart/district_area", rows.drop("num_popu").distinct(), month)
     return rows
 
 
@@ -329,11 +281,11 @@ def build_dong_marts(spark: SparkSession, root: str) -> DataFrame:
     """Publish the month's neighbourhood population, area and young-adult marts."""
     t = _tables(spark, root)
     month = month_of(t.latest_day)
-    rows = _write_day(t, "mart/dong", warehouse.dong_marts(t, month), month)
-    _write_day(t, "mart/dong_population", rows.drop("area_km2").distinct(), month)
-    _write_day(t, "mart/dong_area", rows.drop("num_popu").distinct(), month)
+    rows = write_day(t, "mart/dong", warehouse.dong_marts(t, month), month)
+    write_day(t, "mart/dong_population", rows.drop("area_km2").distinct(), month)
+    write_day(t, "mart/dong_area", rows.drop("num_popu").distinct(), month)
     young = warehouse.mz_population(t).where(F.trunc("std_day", "month") == F.lit(str(month)).cast("date"))
-    _write_day(t, "mart/dong_young_adults", young, month)
+    write_day(t, "mart/dong_young_adults", young, month)
     return rows
 
 
@@ -347,7 +299,7 @@ def build_count_matrix(spark: SparkSession, root: str) -> DataFrame:
     and exported as a dated CSV with a header."""
     t = _tables(spark, root)
     p = day_pipeline(t)
-    out = _write_day(t, "count_matrix", p.count_matrix, p.day, MATRIX_COLUMNS)
+    out = write_day(t, "count_matrix", p.count_matrix, p.day, MATRIX_COLUMNS)
     sinks.export_csv(p.count_matrix, out_path(t, f"export/count_matrix_{p.day:%Y%m%d}.csv"))
     return out
 
@@ -363,7 +315,7 @@ def build_model_input(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     cols = p.model_input.columns
-    return _write_day(t, "model_input", p.model_input, p.day, cols)
+    return write_day(t, "model_input", p.model_input, p.day, cols)
 
 
 def per_capita(spark: SparkSession, root: str) -> DataFrame:
@@ -382,20 +334,20 @@ def build_serving_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     rows = serving.serving_counts(p.composites, p.day)
-    return _write_day(t, "serving/dong_cnt", rows, p.day).withColumn("std_day", F.col("std_day").cast("string"))
+    return write_day(t, "serving/dong_cnt", rows, p.day).withColumn("std_day", F.col("std_day").cast("string"))
 
 
 def build_serving_facilities(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     rows = serving.serving_facilities(matrix.facility_marts(p.facility_rows, t.dongs), p.day)
-    return _write_day(t, "serving/infra_admin", rows, p.day).withColumn("std_day", F.col("std_day").cast("string"))
+    return write_day(t, "serving/infra_admin", rows, p.day).withColumn("std_day", F.col("std_day").cast("string"))
 
 
 def build_dong_coords(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     rows = serving.dong_coords(t.dongs)
-    return _write(t, "serving/dong_coord", rows)
+    return write_table(t, "serving/dong_coord", rows)
 
 
 def _matrix_history(spark: SparkSession, root: str) -> DataFrame:
@@ -456,7 +408,7 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The 20 scaled features; the caps, medians and IQRs used are stored."""
     t = _tables(spark, root)
     p = day_pipeline(t)
-    _write_day(t, "model/scaling", p.scaling.table(spark), p.day)
+    write_day(t, "model/scaling", p.scaling.table(spark), p.day)
     return p.features.select(F.col(model.ID).cast("bigint"), *FEATURES)
 
 
@@ -503,7 +455,7 @@ def elbow_curve(spark: SparkSession, root: str) -> DataFrame:
 def _store_clusters(t: Tables, p) -> dict[str, DataFrame]:
     """Store the day's cluster model, once per session and day, and return its tables as stored."""
     if not hasattr(p, "stored_clusters"):
-        p.stored_clusters = {name: _write_day(t, f"model/{name}", df, p.day)
+        p.stored_clusters = {name: write_day(t, f"model/{name}", df, p.day)
                              for name, df in model.model_tables(t.spark, p.clusters[0]).items()}
     return p.stored_clusters
 
@@ -540,9 +492,9 @@ def fit_recommender_model(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     p = day_pipeline(t)
     labels = model.label_clusters(p.clusters[2], t.cluster_labels)
-    stored = {"scaling": _write_day(t, "model/scaling", p.scaling.table(spark), p.day),
-              "anchors": _write_day(t, "model/anchors", p.anchors, p.day), **_store_clusters(t, p),
-              "leaf_labels": _write_day(t, "model/leaf_labels", labels, p.day)}
+    stored = {"scaling": write_day(t, "model/scaling", p.scaling.table(spark), p.day),
+              "anchors": write_day(t, "model/anchors", p.anchors, p.day), **_store_clusters(t, p),
+              "leaf_labels": write_day(t, "model/leaf_labels", labels, p.day)}
     return spark.createDataFrame([(str(p.day), n, df.count(), out_path(t, f"model/{n}")) for n, df in stored.items()],
                                  "std_day string, model_table string, rows bigint, path string")
 
@@ -612,7 +564,7 @@ def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
     day = t.latest_day
     parsed = api.parse_pages(api.pages_for(t.api_pages, day=day))
     chosen = api.choose_pages(parsed, ["n_rows", "list_total_count", "body"])
-    landed = _write_day(t, "landing/api_pages", chosen.select(
+    landed = write_day(t, "landing/api_pages", chosen.select(
         "portal", "service", "std_day", "page_no", "page_id", "n_rows", "list_total_count", "body"), day,
         partition_by=["service"])
     return landed.select("portal", "service", F.col("std_day").cast("date"), F.col("page_no").cast("int"),

@@ -10,6 +10,7 @@ number of rows is a narrow, code-generated projection.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MLLIB_STEPS = 20
+
 
 def _linear(cols: list[str], weights, offset=None) -> Column:
     out = None
@@ -117,19 +120,20 @@ class KMeansFit:
     first_ids: list = field(default_factory=list)
 
 
-def lloyd_refine(df: DataFrame, cols: list[str], centers: list[list[float]],
-                 max_iter: int = 100, id_col: str | None = None) -> KMeansFit:
+def lloyd_refine(df: DataFrame, cols: list[str], centers: list[list[float]], id_col: str | None = None) -> KMeansFit:
     """Lloyd steps until no row changes cluster: then every row is at least as
     close to its own cluster mean as to any other (a local minimum).
 
     One aggregate per step computes, for the current centres, each cluster's
     size, mean, cost and smallest id, and how many rows changed cluster since
     the previous centres.  An empty cluster is re-seeded at the row farthest
-    from its centre.
+    from its centre; with fewer distinct rows than clusters some stay empty.
+    Every step that changes anything lowers the cost, so the steps end by
+    themselves, at the latest when the cost has no smaller double.
     """
     k = len(centers)
-    previous = None
-    for _ in range(max_iter):
+    previous, last_cost = None, math.inf
+    while True:
         a = with_nearest(df, cols, centers, "_c", "_d")
         if previous is not None:
             a = with_nearest(a, cols, previous, "_p")
@@ -141,40 +145,28 @@ def lloyd_refine(df: DataFrame, cols: list[str], centers: list[list[float]],
         if id_col:
             aggs.append(F.min(id_col).alias("first"))
         stats = {r["_c"]: r for r in a.groupBy("_c").agg(*aggs).collect()}
-        moved = sum(int(r["changed"]) for r in stats.values())
-        if previous is not None and moved == 0 and len(stats) == k:
-            sizes = [int(stats[j]["n"]) for j in range(k)]
-            cost = sum(float(stats[j]["cost"] or 0.0) for j in range(k))
-            firsts = [stats[j]["first"] for j in range(k)] if id_col else []
+        cost = math.fsum(r["cost"] or 0.0 for r in stats.values())
+        settled = len(stats) == k and not any(r["changed"] for r in stats.values())
+        if settled or cost >= last_cost or cost == 0:
+            sizes = [int(stats[j]["n"]) if j in stats else 0 for j in range(k)]
+            firsts = [stats[j]["first"] if j in stats else None for j in range(k)] if id_col else []
             return KMeansFit(list(cols), centers, sizes, cost, firsts)
-        new = []
-        for j in range(k):
-            r = stats.get(j)
-            new.append([float(r[f"m{i}"]) for i in range(len(cols))] if r else None)
-        if any(c is None for c in new):
-            far = a.orderBy(F.desc("_d")).limit(k).select(*cols).collect()
-            taken = 0
-            for j in range(k):
-                if new[j] is None:
-                    new[j] = [float(far[taken][c]) for c in cols]
-                    taken += 1
-        previous, centers = centers, new
-    a = with_nearest(df, cols, centers, "_c", "_d")
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost")]
-    if id_col:
-        aggs.append(F.min(id_col).alias("first"))
-    rows = {r["_c"]: r for r in a.groupBy("_c").agg(*aggs).collect()}
-    sizes = [int(rows[j]["n"]) if j in rows else 0 for j in range(k)]
-    cost = sum(float(r["cost"] or 0.0) for r in rows.values())
-    firsts = [rows[j]["first"] if j in rows else None for j in range(k)] if id_col else []
-    return KMeansFit(list(cols), centers, sizes, cost, firsts)
-
-
-def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 0, max_iter: int = 20,
-           id_col: str | None = None, init_mode: str = "k-means||") -> KMeansFit:
-    """k-means: an MLlib fit, then Lloyd refinement to a stable local minimum."""
+        new = [[float(stats[j][f"m{i}"]) for i in range(len(cols))] if j in stats else None for j in range(k)]
+        if None in new:
+            far = iter(a.orderBy(F.desc("_d")).limit(k).select(*cols).collect())
+            new = [c or [float(x) for x in next(far)] for c in new]
+        previous, centers, last_cost = centers, new, cost
+
+
+def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 0, id_col: str | None = None,
+           init_mode: str = "k-means||") -> KMeansFit:
+    """k-means to a local minimum.
+
+    MLlib finds good centres in at most ``MLLIB_STEPS`` steps; the steps after it go
+    on to the minimum and measure the clusters.
+    """
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(df.select(*cols))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
+    model = KMeans(k=k, seed=seed, maxIter=MLLIB_STEPS, featuresCol="_features",
                    initMode=init_mode).fit(vec)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     while len(centers) < k:

@@ -17,12 +17,14 @@ def resolve_location(df: DataFrame, dongs: DataFrame, gu: str = "gu", dong: str
     """Inner join on exact (gu, dong): adds loc_idx and dong_code, drops misses.
 
     Names are compared as stored; a row matching several dimension rows
-    yields one row per match.
+    yields one row per match.  Rows without a name leave before the join, where
+    they would all meet in one task.
     """
     keep = keep or ["loc_idx", "dong_code"]
     dim = dongs.select(F.col("gu").alias("_d_gu"), F.col("dong").alias("_d_dong"), *keep)
     cond = (F.col(gu) == F.col("_d_gu")) & (F.col(dong) == F.col("_d_dong"))
-    return df.join(dim, cond, "inner").drop("_d_gu", "_d_dong")
+    named = df.where(F.col(gu).isNotNull() & F.col(dong).isNotNull())
+    return named.join(dim, cond, "inner").drop("_d_gu", "_d_dong")
 
 
 def resolve_location_left(df: DataFrame, dongs: DataFrame, gu: str = "gu", dong: str = "dong",

@@ -11,14 +11,16 @@ fingerprint, so changed inputs are rebuilt.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townscope.catalog import FACILITY_OUT
 from townscope.plans import ingest, matrix, model, warehouse
-from townscope.session import checkpoint_dir
-from townscope.sources.sinks import file_states
+from townscope.session import checkpoint_dir, table_path
+from townscope.sources.sinks import file_states, publish
 from townscope.sources.tables import Tables, as_day
 
 INPUTS = ["dongs", "admin_map", "dong_stats", "district_stats", "gazetteer", "facilities",
@@ -41,10 +43,41 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def out_path(t: Tables, name: str) -> str:
+    """Warehouse path of a table written from the inputs under ``t.root``."""
+    return table_path(t.spark, f"{source_tag(t.root)}/{name}")
+
+
+def write_table(t: Tables, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a warehouse table and return the rows just stored."""
+    run = publish(df, out_path(t, name), partition_by)
+    return t.spark.read.schema(df.schema).parquet(run).select(df.columns)
+
+
+def write_day(t: Tables, name: str, df: DataFrame, day, columns: list[str] | None = None,
+              partition_by: list[str] | None = None) -> DataFrame:
+    """Replace all that a warehouse table holds for the day and return the day's rows."""
+    return write_table(t, f"{name}/std_day={day}", df, partition_by).select(columns or df.columns)
+
+
+# Facility tables by the way their rows are located.
+RECIPES = {
+    "lot_address": ingest.lot_address_facilities,
+    "geocoded": ingest.geocoded_facilities,
+    "licensed": ingest.licensed_businesses,
+    "academy": ingest.academies,
+    "region_lookup": ingest.region_lookup_facilities,
+    "coliving": ingest.coliving,
+    "coordinates": None,
+    "road_address": None,
+}
+
+
 class DayPipeline:
     def __init__(self, t: Tables, day):
         self.t = t
         self.day = as_day(day)
+        self._ingested: dict[str, DataFrame] = {}
 
     @cached_property
     def api_rows(self) -> DataFrame:
@@ -57,14 +90,52 @@ class DayPipeline:
         _ = self.api_rows
         return _materialize(ingest.located_by_coordinates(self.t, self.day, coded=True))
 
+    @property
+    def by_coordinates(self) -> DataFrame:
+        """Rows of the coordinate-only kinds, with the reason for those not located."""
+        return self.located.where(~F.col("kind").isin(ingest.HOURS_KINDS)).select(
+            "kind", F.col("std_day").cast("date").alias("std_day"), "src_key", "name", "add_str",
+            F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"), "loc_idx", "dong_code",
+            "reason")
+
     @property
     def hours_wide(self) -> DataFrame:
         return self.located.where(F.col("reason").isNull() & F.col("kind").isin(ingest.HOURS_KINDS))
 
+    @cached_property
+    def hours_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The stored core, weekday and weekend-holiday tables of the kinds with opening hours."""
+        return (write_day(self.t, "hours/core", ingest.hours_core(self.hours_wide), self.day),
+                write_day(self.t, "hours/weekday", ingest.hours_weekday(self.hours_wide), self.day),
+                write_day(self.t, "hours/weekend", ingest.hours_weekend(self.hours_wide), self.day))
+
+    def _kept(self, name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+        """Located rows; the others go to the quarantine table with their reason."""
+        rejects = rows.where(F.col("reason").isNotNull()).select("kind", "std_day", "src_key", "name", *columns, "reason")
+        write_day(self.t, f"quarantine_{name}", rejects, self.day)
+        return ingest.finish(rows.where(F.col("reason").isNull()))
+
+    def ingested(self, name: str) -> DataFrame:
+        """The facility table of one recipe, ingested on first use and then read as stored."""
+        if name not in self._ingested:
+            _ = self.api_rows
+            if name == "coordinates":
+                rows = self._kept(name, self.by_coordinates, ["lat", "lon"])
+            elif name == "road_address":
+                rows = self._kept(name, _materialize(ingest.road_address_with_reasons(self.t, self.day)), ["add_str"])
+            else:
+                rows = RECIPES[name](self.t, self.day)
+            self._ingested[name] = write_day(self.t, f"facility/{name}", rows, self.day, partition_by=["kind"])
+        return self._ingested[name]
+
     @cached_property
     def facility_rows(self) -> DataFrame:
-        _ = self.api_rows
-        return _materialize(ingest.facility_rows(self.t, self.day, self.located))
+        """All facility tables of the day, as stored; their ingests are independent and run side by side."""
+        rows = ingest.finish(self.hours_wide)
+        with ThreadPoolExecutor(len(RECIPES)) as pool:
+            for stored in pool.map(self.ingested, RECIPES):
+                rows = rows.unionByName(stored, allowMissingColumns=True)
+        return rows.select(FACILITY_OUT)
 
     @cached_property
     def count_matrix(self) -> DataFrame:
@@ -117,8 +188,7 @@ class DayPipeline:
 
 def stage_days(t: Tables, days) -> None:
     """Stage the days' distinct facility rows and parsed API pages once."""
-    from townscope.session import table_path
-    t.stage_facility_days(days, table_path(t.spark, f"{source_tag(t.root)}/staging/facilities"))
+    t.stage_facility_days(days, out_path(t, "staging/facilities"))
     t.stage_api_days(days)
 
 

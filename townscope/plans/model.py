@@ -182,12 +182,6 @@ def preference_vectors(prefs: DataFrame, anchors: dict, factors: dict | None = N
     return prefs.select(F.col("idx").cast("bigint").alias("idx"), *cols)
 
 
-def user_vectors(long: DataFrame, value_col: str) -> DataFrame:
-    """Pivot (idx, feature, value) into one row per idx with the 20 features."""
-    return (long.groupBy("idx").pivot("feature", FEATURES).agg(F.first(value_col))
-            .select("idx", *[F.col(f).cast("double") for f in FEATURES]))
-
-
 # --- clustering ------------------------------------------------------------------
 
 @dataclass
@@ -215,7 +209,7 @@ def _fit_level(df: DataFrame, k: int, seed: int = 0) -> tuple[Level, DataFrame]:
         pts = ordered.orderBy("cluster").select("pc1", "pc2").collect()
         return Level(axes, [[float(p[0]), float(p[1])] for p in pts], [1] * n), ordered
     fit = clustering.kmeans(proj, ["pc1", "pc2"], k, seed=seed, id_col=ID)
-    order = sorted(range(k), key=lambda j: (-fit.sizes[j], fit.first_ids[j]))
+    order = sorted(range(k), key=lambda j: (-fit.sizes[j], fit.first_ids[j] or 0))
     mapping = {raw: num for num, raw in enumerate(order, start=1)}
     m = F.create_map(*[x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     out = (clustering.with_nearest(proj, ["pc1", "pc2"], fit.centers, "_raw")
@@ -374,8 +368,15 @@ def approx_similar_dongs(features: DataFrame, k: int = 3) -> DataFrame:
         F.col(ID).cast("bigint"), "rank", F.col("other_code").cast("bigint"), "cosine")
 
 
-def _answer_key(cols: list[str]):
-    return F.sha2(F.to_json(F.array(*[F.col(c) for c in cols])), 256)
+def _by_answers(vectors: DataFrame, leaf: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Submissions with a key of their vector (and leaf cluster), and each such vector once."""
+    keyed, keep = vectors.select("idx", F.array(*FEATURES).alias("_v")), []
+    if leaf is not None:
+        keyed, keep = keyed.join(leaf, "idx"), ["leaf"]
+    keyed = keyed.withColumn("_vk", F.sha2(F.to_json(F.struct("_v", *keep)), 256))
+    distinct = keyed.drop("idx").dropDuplicates(["_vk"]).select(
+        "_vk", *keep, *[F.col("_v")[i].alias(f) for i, f in enumerate(FEATURES)])
+    return keyed.select("idx", "_vk", *keep), distinct
 
 
 def user_dong_matches(user_vecs: DataFrame, features: DataFrame, k: int = 3) -> DataFrame:
@@ -384,12 +385,11 @@ def user_dong_matches(user_vecs: DataFrame, features: DataFrame, k: int = 3) ->
     Submissions with the same answers share one vector, so vectors are
     deduplicated before ranking and joined back to submissions after.
     """
-    keyed = user_vecs.withColumn("_vk", _answer_key(FEATURES))
-    distinct_vecs = keyed.drop("idx").dropDuplicates(["_vk"])
+    keyed, distinct_vecs = _by_answers(user_vecs)
     top = similarity.cosine_top_k(distinct_vecs, "_vk", FEATURES, features, ID, FEATURES, k)
-    out = keyed.select("idx", "_vk").join(top, "_vk")
-    return out.select(F.col("idx").cast("bigint"), "rank", F.col(ID).cast("bigint"), "cosine",
-                      similarity.score_expr(F.col("cosine")).alias("score"))
+    return keyed.join(top, "_vk").select(
+        F.col("idx").cast("bigint"), "rank", F.col(ID).cast("bigint"), "cosine",
+        similarity.score_expr(F.col("cosine")).alias("score"))
 
 
 def dong_profile(features: DataFrame, k: int = 6) -> DataFrame:
@@ -417,16 +417,14 @@ def recommend(uvec: DataFrame, wvec: DataFrame, features: DataFrame,
     unweighted vector ranks that leaf's neighbourhoods; top k with the leaf's
     label and the neighbourhood's min-max profile.  ``uvec`` and ``wvec`` are
     the unweighted and weighted vectors (idx plus the 20 features)."""
-    leaf = assign_clusters(wvec, model).select("idx", "leaf")
-    uvec = uvec.join(leaf, "idx")
-    keyed = uvec.withColumn("_vk", _answer_key(FEATURES + ["leaf"]))
-    distinct_vecs = keyed.drop("idx").dropDuplicates(["_vk"])
+    leaf = materialize(assign_clusters(wvec, model).select("idx", "leaf"))
+    keyed, distinct_vecs = _by_answers(uvec, leaf)
     items = features.join(level2_rows.select(ID, "leaf"), ID)
     top = similarity.cosine_top_k(distinct_vecs, "_vk", FEATURES, items, ID, FEATURES, k, group="leaf")
     scaled = stats.minmax_scale(features, FEATURES).select(
         ID, F.struct(*[F.col(f) for f in FEATURES]).alias("profile"))
     lab = labels.select(F.col("km_cluster").alias("leaf"), "title", "tags")
-    out = (keyed.select("idx", "_vk", "leaf").join(top, "_vk")
+    out = (keyed.join(top, "_vk")
            .join(scaled, ID, "left").join(lab, "leaf", "left"))
     return out.select(F.col("idx").cast("bigint"), F.col("rank").cast("int"), F.col(ID).cast("bigint"),
                       F.col("leaf").cast("int"), "cosine", similarity.score_expr(F.col("cosine")).alias("score"),
