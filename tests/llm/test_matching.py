@@ -123,3 +123,12 @@ def test_secret_spans_equal_regular_expressions(spark):
         assert [s for s in row["s"].split(",") if s and "random" not in s] == [s[2] for s in sorted(spans)]
     extra = {r["doc_id"]: re.findall(r"random:(\d+):(\d+)", r["s"]) for r in found}
     assert extra[8] == [("6", "38")] and not any(extra[i] for i in range(8))
+
+
+def test_random_key_right_after_an_equals_sign(spark):
+    """The key is made up for the test."""
+    name, key = "STORAGE_ACCESS_KEY=", "kX9fQ2mZ7rT4wB8vN3cY6hJ1pL5sD0gAuE7iRz2W"
+    frame = spark.createDataFrame([(1, f"export {name}{key}")], "doc_id long, text string")
+    start = len("export ") + len(name)
+    found = secret_scan.find_secrets(frame).select(secret_scan.spans_text(F.col("spans")).alias("s")).first()
+    assert found["s"] == f"random:{start}:{start + len(key)}"

@@ -28,7 +28,7 @@ PATTERNS = {
 LEAST_VALUE = 6
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 
 #: Inferred encodings: pattern, characters in order, and the sum of squared character shares of prose written in them.
 ENCODINGS = (
