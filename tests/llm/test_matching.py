@@ -75,13 +75,15 @@ def test_leaks_with_other_numbers_and_names(spark):
     broken = swapped.replace("after 7", "after 9")
     filler = " ".join(words(1, 200))
     rows = [(1, f"{filler}. {question} {filler}"), (2, f"{filler}. {swapped} {filler}"), (3, filler), (4, None), (5, ""),
-            (6, f"{filler}. {broken} {filler}"), (7, question.upper()), (1, filler), (8, "so it is")]
+            (6, f"{filler}. {broken} {filler}"), (7, question.upper()), (1, filler), (8, "so it is"),
+            (9, question.lower()), (10, question.title()), (11, swapped.replace(" ", "\n  "))]
     documents = spark.createDataFrame([(*r, "s", None) for r in rows], DOCUMENTS)
     benchmark = spark.createDataFrame([(1, question), (2, None), (3, ""), (4, "tiny little question here")],
                                       "item_id long, text string")
     found = {r["doc_id"]: r["share"] for r in decontamination.leaked_questions(documents, benchmark).collect()}
     assert {1, 2} <= set(found) and not {3, 4, 5, 8} & set(found)
     assert found[1] == found[2] == 1.0 and found.get(6, 0) < 1
+    assert [found.get(i) for i in (7, 9, 10, 11)] == [1.0] * 4
     clean = decontamination.keep_clean(documents, benchmark)
     assert clean.columns == documents.columns and {3, 4, 5, 8} <= {r["doc_id"] for r in clean.collect()}
     assert decontamination.leaked_questions(documents, benchmark.limit(0)).count() == 0

@@ -4,6 +4,9 @@ Texts become templates: numbers, units and names turn into typed slots, all else
 each benchmark template are looked up by hash among the windows of all documents. A question that was given new
 parameters keeps its template, but must swap them consistently: where the question repeats a value, the document has
 to repeat its own. The windows that pass tell how much of a question a document holds.
+
+Capitals tell names from words, so copies in other capitals have other templates. Each window is therefore looked up in
+a second form too, in which names are plain words.
 """
 
 from __future__ import annotations
@@ -20,10 +23,12 @@ UNITS = ("km", "cm", "mm", "m", "miles?", "feet", "inch(?:es)?", "kg", "mg", "g"
          "years?", "dollars?", "euros?", "cents?", "percent", "mph", "kmh", "degrees?")
 #: Slot type, pattern and what to put in place of each match, applied in this order.
 SLOTS = (
-    (r"(?<=[\p{Ll},;]\x20)\p{Lu}\p{Ll}+", f" {NAME}$0{CLOSE} "),
+    (r"(?<=[\p{Ll},;]\x20)\p{Lu}\p{M}*\p{Ll}[\p{L}\p{M}]*+(?!\d)", f" {NAME}$0{CLOSE} "),
     (r"(?<=\d\x20?)(?i:" + "|".join(UNITS) + r")(?![\p{L}\p{N}])", f" {UNIT}$0{CLOSE} "),
     (r"(?<![-\p{L}])\d+(?:[.,:]\d+)*", f" {NUMBER}$0{CLOSE} "),
 )
+#: White space other than a single plain space.
+WIDE_SPACE = r"[\s\p{Z}&&[^\x20]][\s\p{Z}]*|\x20[\s\p{Z}]+"
 TOKEN = f"[{NUMBER}-{NAME}][^{CLOSE}]*" + r"|[\p{L}\p{M}]+"
 
 WINDOW = 8
@@ -33,8 +38,10 @@ BROADCAST_ROWS = 1_000_000
 def template(text: Column) -> Column:
     """The words and slots of a text in order; slots keep their values. Null gives an empty array.
 
-    A name is a capitalised word that follows a lower-case one, so the first word of a sentence is none.
+    A name is a capitalised word that follows a lower-case one, so the first word of a sentence is none. Any white
+    space counts as one space.
     """
+    text = F.regexp_replace(text, WIDE_SPACE, " ")
     for pattern, slot in SLOTS:
         text = F.regexp_replace(text, pattern, slot)
     return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), F.array().cast("array<string>"))
@@ -49,6 +56,11 @@ def word_hashes(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: F.xxhash64(F.when(is_slot(t), F.substring(t, 1, 1)).otherwise(F.lower(t))))
 
 
+def plain_hashes(tokens: Column) -> Column:
+    """Like ``word_hashes``, but names are words."""
+    return word_hashes(F.transform(tokens, lambda t: F.ltrim(t, F.lit(NAME))))
+
+
 def window_hashes(hashes: Column, length: int) -> Column:
     """A hash for each window of ``length`` tokens; an empty array when there are fewer."""
     starts = F.when(F.size(hashes) >= length, F.sequence(F.lit(1), F.size(hashes) - length + 1)).otherwise(
@@ -60,25 +72,41 @@ def question_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     """Windows of the benchmark: ``item``, ``length``, ``of`` (the item's windows), ``item_at``, ``window``, ``slots``.
 
     A window is left out if more than half of it are slots. Items shorter than a window are one window; items without
-    words give none. ``slots`` holds place and value of the window's slots.
+    words give none. A window with names has two rows, the second with names as words. ``slots`` holds place and value
+    of the window's slots.
     """
     whole = benchmark.select(F.col(item).alias("item"), template(F.col(text)).alias("tokens")).where("size(tokens) > 0")
     whole = whole.withColumn("length", F.least(F.lit(WINDOW), F.size("tokens"))).withColumn(
         "start", F.explode(F.sequence(F.lit(1), F.size("tokens") - F.col("length") + 1)))
     part = F.slice("tokens", F.col("start"), F.col("length"))
-    slots = F.filter(F.transform(part, lambda t, i: F.struct(i.alias("place"), t.alias("value"))),
+    slots = F.filter(F.transform(part, lambda t, i: F.struct(i.alias("place"), F.lower(t).alias("value"))),
                      lambda s: is_slot(s["value"]))
-    cut = (whole.select("item", "length", (F.col("start") - 1).alias("item_at"),
-                        F.xxhash64(word_hashes(part)).alias("window"), slots.alias("slots"))
+    unnamed = F.filter("slots", lambda s: ~s["value"].startswith(NAME))
+    cut = (whole.select("item", "length", (F.col("start") - 1).alias("item_at"), part.alias("part"), slots.alias("slots"))
            .where("size(slots) * 2 <= length"))
+    forms = F.array(F.struct(F.xxhash64(word_hashes(F.col("part"))).alias("window"), F.col("slots")),
+                    F.struct(F.xxhash64(plain_hashes(F.col("part"))).alias("window"), unnamed.alias("slots")))
+    cut = cut.select("item", "length", "item_at", F.inline(F.array_distinct(forms)))
     return cut.join(cut.groupBy("item").agg(F.count_distinct("item_at").alias("of")), "item")
 
 
+def document_windows(documents: DataFrame, key: str, text: str, length: int) -> DataFrame:
+    """``key``, ``doc_at`` and ``window`` of the documents; windows with names have a second row with names as words."""
+    tokens = documents.select(F.col(key).alias("key"), template(F.col(text)).alias("tokens"))
+    plain = F.when(F.exists("tokens", lambda t: t.startswith(NAME)), window_hashes(plain_hashes(F.col("tokens")), length))
+    both = F.arrays_zip(window_hashes(word_hashes(F.col("tokens")), length).alias("slotted"),
+                        F.coalesce(plain, F.array().cast("array<bigint>")).alias("plain"))
+    placed = tokens.select("key", F.posexplode(both).alias("doc_at", "forms"))
+    forms = F.when(F.col("forms.plain") != F.col("forms.slotted"), F.array("forms.slotted", "forms.plain"))
+    return placed.select("key", "doc_at", F.explode(F.coalesce(forms, F.array("forms.slotted"))).alias("window"))
+
+
 def inconsistent(found: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
     """``key``, ``item`` and ``shift`` of the matches that give one value of a question two different ones."""
     keys = found.select("key").distinct()
     values = (documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(keys, "key", "left_semi")
-              .select("key", F.posexplode(template(F.col("text"))).alias("at", "here")).where(is_slot(F.col("here"))))
+              .select("key", F.posexplode(template(F.col("text"))).alias("at", "here")).where(is_slot(F.col("here")))
+              .withColumn("here", F.lower("here")))
     asked = (found.select("key", "item", "shift", "doc_at", F.explode("slots").alias("slot"))
              .select("key", "item", "shift", (F.col("doc_at") + F.col("slot.place")).alias("at"), "slot.value"))
     return (asked.join(values, ["key", "at"]).groupBy("key", "item", "shift", "value")
@@ -102,8 +130,7 @@ def leaked_questions(documents: DataFrame, benchmark: DataFrame, least_share: fl
     small = asked.count() <= BROADCAST_ROWS
     parts = []
     for length, own in asked_by_length:
-        held = (documents.select(F.col(key).alias("key"), word_hashes(template(F.col(text))).alias("hashes"))
-                .select("key", F.posexplode(window_hashes(F.col("hashes"), length)).alias("doc_at", "window")))
+        held = document_windows(documents, key, text, length)
         parts.append(held.join(F.broadcast(own) if small else own, "window"))
     found = parts[0]
     for part in parts[1:]:
