@@ -89,6 +89,17 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.leaked_questions(documents, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_questions_made_mostly_of_numbers(spark):
+    sums, order = "What is 12 * 7 + 5?", "Sort 12, 7, 5, 31, 8."
+    long = "Add 3, 14, 15, 92, 65, 35, 89, 79, 32 and then give the sum of them all as one number"
+    texts = [f"so {sums} yes", f"so {order.upper()} yes", "What is 13 * 7 + 5?", "Sort 12, 7, 5, 31, 9.", "12, 7, 5, 31, 8",
+             long, long.replace("3", "4")]
+    documents = spark.createDataFrame([(i, t, "s", None) for i, t in enumerate(texts)], DOCUMENTS)
+    benchmark = spark.createDataFrame([(1, sums), (2, order), (3, long)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["share"] for r in decontamination.leaked_questions(documents, benchmark).collect()}
+    assert found == {(0, 1): 1.0, (1, 2): 1.0, (5, 3): 1.0, (6, 3): 1.0}
+
+
 def test_top_k_equals_brute_force_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 256]) for i in range(300)]

@@ -6,11 +6,16 @@ parameters keeps its template, but must swap them consistently: where the questi
 to repeat its own. The windows that pass tell how much of a question a document holds.
 
 Capitals tell names from words, so copies in other capitals have other templates. Each window is therefore looked up in
-a second form too, in which names are plain words.
+a second form too, in which names are plain words. Windows made mostly of slots would match any list of numbers, so they
+count only where the slots hold the same values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +66,11 @@ def plain_hashes(tokens: Column) -> Column:
     return word_hashes(F.transform(tokens, lambda t: F.ltrim(t, F.lit(NAME))))
 
 
+def exact_hashes(tokens: Column) -> Column:
+    """Like ``plain_hashes``, but numbers and units keep their values."""
+    return F.transform(tokens, lambda t: F.xxhash64(F.lower(F.ltrim(t, F.lit(NAME)))))
+
+
 def window_hashes(hashes: Column, length: int) -> Column:
     """A hash for each window of ``length`` tokens; an empty array when there are fewer."""
     starts = F.when(F.size(hashes) >= length, F.sequence(F.lit(1), F.size(hashes) - length + 1)).otherwise(
@@ -69,11 +79,11 @@ def window_hashes(hashes: Column, length: int) -> Column:
 
 
 def question_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """Windows of the benchmark: ``item``, ``length``, ``of`` (the item's windows), ``item_at``, ``window``, ``slots``.
+    """Windows of the benchmark: ``item``, ``length``, ``item_at``, ``exact``, ``window``, ``slots``, ``of``, ``loose_of``.
 
-    A window is left out if more than half of it are slots. Items shorter than a window are one window; items without
-    words give none. A window with names has two rows, the second with names as words. ``slots`` holds place and value
-    of the window's slots.
+    Items shorter than a window are one window; items without words or slots give none. ``exact`` windows are more than
+    half slots and match only with the same values. The others have a second row with names as words if they hold any;
+    their ``slots`` are place and value of each slot. ``of`` counts the item's windows, ``loose_of`` those not exact.
     """
     whole = benchmark.select(F.col(item).alias("item"), template(F.col(text)).alias("tokens")).where("size(tokens) > 0")
     whole = whole.withColumn("length", F.least(F.lit(WINDOW), F.size("tokens"))).withColumn(
@@ -81,24 +91,42 @@ def question_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     part = F.slice("tokens", F.col("start"), F.col("length"))
     slots = F.filter(F.transform(part, lambda t, i: F.struct(i.alias("place"), F.lower(t).alias("value"))),
                      lambda s: is_slot(s["value"]))
-    unnamed = F.filter("slots", lambda s: ~s["value"].startswith(NAME))
     cut = (whole.select("item", "length", (F.col("start") - 1).alias("item_at"), part.alias("part"), slots.alias("slots"))
-           .where("size(slots) * 2 <= length"))
-    forms = F.array(F.struct(F.xxhash64(word_hashes(F.col("part"))).alias("window"), F.col("slots")),
-                    F.struct(F.xxhash64(plain_hashes(F.col("part"))).alias("window"), unnamed.alias("slots")))
-    cut = cut.select("item", "length", "item_at", F.inline(F.array_distinct(forms)))
-    return cut.join(cut.groupBy("item").agg(F.count_distinct("item_at").alias("of")), "item")
+           .withColumn("exact", F.expr("size(slots) * 2 > length")))
+
+    def form(hashes: Column, kept: Column) -> Column:
+        return F.struct(F.xxhash64(hashes).alias("window"), kept.alias("slots"))
+
+    loose = F.array(form(word_hashes(F.col("part")), F.col("slots")),
+                    form(plain_hashes(F.col("part")), F.filter("slots", lambda s: ~s["value"].startswith(NAME))))
+    same = F.array(form(exact_hashes(F.col("part")), F.filter("slots", lambda s: F.lit(False))))
+    cut = cut.select("item", "length", "item_at", "exact", F.inline(F.when(F.col("exact"), same).otherwise(
+        F.array_distinct(loose))))
+    totals = cut.groupBy("item").agg(F.count_distinct("item_at").alias("of"), F.count_distinct(
+        F.when(~F.col("exact"), F.col("item_at"))).alias("loose_of"))
+    return cut.join(totals, "item")
 
 
-def document_windows(documents: DataFrame, key: str, text: str, length: int) -> DataFrame:
-    """``key``, ``doc_at`` and ``window`` of the documents; windows with names have a second row with names as words."""
+def document_windows(documents: DataFrame, key: str, text: str, length: int, exact: bool) -> DataFrame:
+    """``key``, ``doc_at`` and ``window`` of the documents, a row for each different form of a window.
+
+    Names are slots in the first form and words in the second. With ``exact`` there is a third, which keeps all values.
+    """
     tokens = documents.select(F.col(key).alias("key"), template(F.col(text)).alias("tokens"))
-    plain = F.when(F.exists("tokens", lambda t: t.startswith(NAME)), window_hashes(plain_hashes(F.col("tokens")), length))
-    both = F.arrays_zip(window_hashes(word_hashes(F.col("tokens")), length).alias("slotted"),
-                        F.coalesce(plain, F.array().cast("array<bigint>")).alias("plain"))
-    placed = tokens.select("key", F.posexplode(both).alias("doc_at", "forms"))
-    forms = F.when(F.col("forms.plain") != F.col("forms.slotted"), F.array("forms.slotted", "forms.plain"))
-    return placed.select("key", "doc_at", F.explode(F.coalesce(forms, F.array("forms.slotted"))).alias("window"))
+
+    def where_any(has: Callable[[Column], Column], hashes: Column) -> Column:
+        return F.when(F.exists("tokens", has), window_hashes(hashes, length)).otherwise(F.array().cast("array<bigint>"))
+
+    forms = [window_hashes(word_hashes(F.col("tokens")), length),
+             where_any(lambda t: t.startswith(NAME), plain_hashes(F.col("tokens")))]
+    if exact:
+        forms.append(where_any(is_slot, exact_hashes(F.col("tokens"))))
+    names = [f"form{i}" for i in range(len(forms))]
+    placed = tokens.select("key", F.posexplode(F.arrays_zip(*[f.alias(n) for f, n in zip(forms, names)])).alias("doc_at", "at"))
+    first, others = F.col("at.form0"), [F.col(f"at.{n}") for n in names[1:]]
+    differs = reduce(or_, [~o.eqNullSafe(first) & o.isNotNull() for o in others])
+    window = F.explode(F.when(differs, F.array_compact(F.array_distinct(F.array(first, *others)))).otherwise(F.array(first)))
+    return placed.select("key", "doc_at", window.alias("window"))
 
 
 def inconsistent(found: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -118,19 +146,18 @@ def leaked_questions(documents: DataFrame, benchmark: DataFrame, least_share: fl
                      text: str = "text", item: str = "item_id") -> DataFrame:
     """``key``, ``item`` and ``share`` for each document that holds ``least_share`` of a question's windows or more.
 
+    The share is that of all windows or of those that may hold other values, whichever is larger, so a question with
+    many numbers is found as a plain copy and with new numbers.
     The benchmark's windows are broadcast up to ``BROADCAST_ROWS`` of them; beyond that they are joined by shuffle.
     Null and empty texts match nothing. Rows that repeat a key count as one document.
     """
     asked = stored(question_windows(benchmark, item, text), "question-windows")
-    lengths = [row["length"] for row in asked.select("length").distinct().collect()]
-    if not lengths:
-        asked_by_length = [(WINDOW, asked)]
-    else:
-        asked_by_length = [(n, asked.where(F.col("length") == n)) for n in sorted(lengths)]
+    lengths = {row["length"]: row["exact"] for row in asked.groupBy("length").agg(F.max("exact").alias("exact")).collect()}
     small = asked.count() <= BROADCAST_ROWS
     parts = []
-    for length, own in asked_by_length:
-        held = document_windows(documents, key, text, length)
+    for length, exact in sorted(lengths.items()) or [(WINDOW, False)]:
+        own = asked.where(F.col("length") == length)
+        held = document_windows(documents, key, text, length, exact)
         parts.append(held.join(F.broadcast(own) if small else own, "window"))
     found = parts[0]
     for part in parts[1:]:
@@ -141,8 +168,11 @@ def leaked_questions(documents: DataFrame, benchmark: DataFrame, least_share: fl
         wrong = stored(inconsistent(slotted, documents, key, text), "inconsistent-leaks")
         found = found.where("size(slots) = 0").unionByName(
             slotted.join(wrong, ["key", "item", "shift"], "left_anti").select(found.columns))
-    return (found.select("key", "item", "item_at", "of").distinct().groupBy("key", "item")
-            .agg((F.count(F.lit(1)) / F.max("of")).alias("share")).where(F.col("share") >= least_share)
+    held = (found.select("key", "item", "item_at", "exact", "of", "loose_of").distinct().groupBy("key", "item")
+            .agg(F.count(F.lit(1)).alias("all"), F.count_if(~F.col("exact")).alias("loose"),
+                 F.max("of").alias("of"), F.max("loose_of").alias("loose_of")))
+    share = F.greatest(F.col("all") / F.col("of"), F.try_divide("loose", "loose_of"))
+    return (held.withColumn("share", share).where(F.col("share") >= least_share)
             .select(F.col("key").alias(key), F.col("item").alias(item), "share"))
 
 
