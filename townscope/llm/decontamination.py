@@ -115,14 +115,16 @@ def document_windows(documents: DataFrame, key: str, text: str, length: int, exa
     tokens = documents.select(F.col(key).alias("key"), template(F.col(text)).alias("tokens"))
 
     def where_any(has: Callable[[Column], Column], hashes: Column) -> Column:
-        return F.when(F.exists("tokens", has), window_hashes(hashes, length)).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.exists("tokens", has), hashes).otherwise(F.array().cast("array<bigint>"))
 
-    forms = [window_hashes(word_hashes(F.col("tokens")), length),
-             where_any(lambda t: t.startswith(NAME), plain_hashes(F.col("tokens")))]
+    forms = [word_hashes(F.col("tokens")), where_any(lambda t: t.startswith(NAME), plain_hashes(F.col("tokens")))]
     if exact:
         forms.append(where_any(is_slot, exact_hashes(F.col("tokens"))))
     names = [f"form{i}" for i in range(len(forms))]
-    placed = tokens.select("key", F.posexplode(F.arrays_zip(*[f.alias(n) for f, n in zip(forms, names)])).alias("doc_at", "at"))
+    # The hashes are columns of their own, or they would be computed again for each window.
+    hashed = tokens.select("key", *[f.alias(n) for f, n in zip(forms, names)])
+    windows = F.arrays_zip(*[window_hashes(F.col(n), length).alias(n) for n in names])
+    placed = hashed.select("key", F.posexplode(windows).alias("doc_at", "at"))
     first, others = F.col("at.form0"), [F.col(f"at.{n}") for n in names[1:]]
     differs = reduce(or_, [~o.eqNullSafe(first) & o.isNotNull() for o in others])
     window = F.explode(F.when(differs, F.array_compact(F.array_distinct(F.array(first, *others)))).otherwise(F.array(first)))
