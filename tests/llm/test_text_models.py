@@ -92,6 +92,12 @@ LONG = "The people of the town went to the market and bought the bread that they
     (f"<div class='content'><p>{LONG}</p><p>And so.</p></div><div class='cookie-notice'>{LONG}</div><form>Name</form>"
      f"<script>var a = '<p>no</p>';</script><!-- <p>no</p> --><aside>{LONG}</aside>", f"{LONG}\nAnd so."),
     ("<article><p>Only this.</p></article></div></section>", "Only this."),
+    (f"<div class='layout has-sidebar'><aside><article>Teaser</article></aside><article><p>{LONG}</article></div>", LONG),
+    (f"<nav><a href=a>Home</a></nav><main class='has-sidebar'><p>{LONG}</p><div id=comments><article>Nice</article></div></main>",
+     LONG),
+    (f"<form action=x><div><p>{LONG}</p></div><div class=footer>Foot</div></form>", LONG),
+    (f"<article class='category-social'><p>{LONG}</p></article><div class=related>More</div>", LONG),
+    (f"<svg class='a>b' /><p>{LONG}</p><svg-icon name=x></svg-icon><p>{LONG}</p><svg><text>No</text></svg>", f"{LONG}\n{LONG}"),
     (f"<body><header>Site</header><ul><li><a href=a>One link</a><li><a href=b>Two link</a></ul><p>{LONG}", LONG),
 ])
 def test_main_text(page, text):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -48,7 +49,8 @@ social sponsor sponsored subscribe toolbar widget
 """.split())
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?!svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*/>)"""
+    r"(script|style|template|noscript|svg|iframe|textarea|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 SPLIT_NAME = re.compile(r"[^a-z]+")
@@ -56,11 +58,16 @@ SPLIT_NAME = re.compile(r"[^a-z]+")
 SHORT_BLOCK = 70
 MOST_LINKS = 0.5
 FEWEST_STOP_WORDS = 0.2
+#: Share of a page's text outside links that an element must hold to count as the page itself.
+NEARLY_ALL = 0.9
 
 
 @dataclass
 class Block:
-    """Text between two block-level tags. ``part`` numbers the article or page it stands in."""
+    """Text between two block-level tags. ``part`` numbers the article or page it stands in.
+
+    ``sides`` are the places of the enclosing tags that mark a side part.
+    """
 
     part: int
     in_main: bool
@@ -68,6 +75,7 @@ class Block:
     text: str = ""
     link_chars: int = 0
     keep: bool | None = None
+    sides: tuple[int, ...] = ()
 
 
 @dataclass
@@ -77,7 +85,7 @@ class _Place:
     tag: str
     part: int
     in_main: bool
-    aside: bool
+    sides: tuple[int, ...] = ()
 
 
 @dataclass
@@ -89,9 +97,9 @@ class _Page:
     def close(self, place: _Place, aside: bool) -> None:
         """End the current block; entities are decoded and white space runs become one space."""
         text = " ".join(html.unescape("".join(self.pieces)).split())
-        if text:
+        if text and place.tag != "title":
             links = " ".join(html.unescape(" ".join(self.links)).split())
-            self.blocks.append(Block(place.part, place.in_main, place.aside or aside, text, len(links)))
+            self.blocks.append(Block(place.part, place.in_main, aside, text, len(links), sides=place.sides))
         self.pieces, self.links = [], []
 
 
@@ -100,10 +108,37 @@ def _named_aside(attributes: str) -> bool:
     return not SIDE_NAMES.isdisjoint(SPLIT_NAME.split(names))
 
 
+def _around_main_part(blocks: list[Block], mains: list[_Place]) -> set[int]:
+    """The side marks on elements that enclose the page's main part, and so say nothing about it.
+
+    That part is nearly all the text, the first ``main`` and the first article. An article in a side part does not count
+    if the text outside of side parts is longer, as with comments or teasers that are articles.
+    """
+
+    def size(some: list[Block]) -> int:
+        return sum(len(b.text) - b.link_chars for b in some)
+
+    articles = [m for m in mains if m.tag == "article"]
+    held: Counter[int] = Counter()
+    for block in blocks:
+        for side in block.sides:
+            held[side] += size([block])
+    around = set(held).intersection(*[a.sides for a in articles])
+    least = NEARLY_ALL * size(blocks)
+    free = {side for side in around if held[side] >= least > 0}
+    free.update(next((m.sides for m in mains if m.tag == "main"), ()))
+    if articles and not free.issuperset(articles[0].sides):
+        own = size([b for b in blocks if b.part == articles[0].part])
+        if own >= size([b for b in blocks if not b.aside and free.issuperset(b.sides)]):
+            free.update(articles[0].sides)
+    return free
+
+
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page in page order. Tags that never close or never opened do no harm."""
     found, parts = _Page(), 0
-    places = [_Place("", 0, False, False)]
+    places = [_Place("", 0, False)]
+    mains: list[_Place] = []
     in_link = own_aside = False
     at = 0
     for mark in MARKUP.finditer(page):
@@ -134,11 +169,18 @@ def blocks_of(page: str) -> list[Block]:
                 main = tag in MAIN_TAGS
                 parts += main
                 aside = aside or tag in SIDE_TAGS or (tag == "header" and not outer.in_main)
-                places.append(_Place(tag, parts if main else outer.part, outer.in_main or main, outer.aside or aside))
+                sides = (*outer.sides, mark.start()) if aside and tag != "title" else outer.sides
+                places.append(_Place(tag, parts if main else outer.part, outer.in_main or main, sides))
+                if main:
+                    mains.append(places[-1])
             else:
                 own_aside = aside
     found.pieces.append(page[at:])
     found.close(places[-1], own_aside)
+    if any(b.sides for b in found.blocks):
+        free = _around_main_part(found.blocks, mains)
+        for block in found.blocks:
+            block.aside = block.aside or not free.issuperset(block.sides)
     return found.blocks
 
 
