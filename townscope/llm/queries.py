@@ -11,18 +11,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townscope.llm import decontamination, html_text, language, mixing, quality, secret_scan, simhash, tokens, topk
+from townscope.llm import (decontamination, html_text, language, mixing, packing, quality, secret_scan, simhash, tokens,
+                           topk)
 from townscope.llm.frames import held_out, new_folder
 
 END_ID = 2
 QUERY_STEP = 50
 VOCABULARY = "word_bpe_49k.json"
+PACKED_VOCABULARY = "byte_bpe_50k.json"
+PACKED_END_ID = 0
+SEQUENCE_TOKENS = 2048
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def vocabulary(name: str, tokenizer_dir: str | None = None) -> str:
+    """Content of a tokenizer file in ``tokenizer_dir``, or in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels of four fifths of them."""
     scores = quality.score_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"),
@@ -91,8 +101,14 @@ def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenised(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token shards of ``documents`` with the vocabulary in ``tokenizer_dir``, or in the folder TOKENIZER_DIR names."""
     spark = documents.sparkSession
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
-        definition = file.read()
     path = new_folder(spark, "token-shards")
-    tokens.write_token_shards(documents, path, definition, END_ID)
+    tokens.write_token_shards(documents, path, vocabulary(VOCABULARY, tokenizer_dir), END_ID)
     return tokens.read_token_shards(spark, path)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    sequences = packing.pack_documents(table(spark, tables_dir, "documents"), vocabulary(PACKED_VOCABULARY), PACKED_END_ID,
+                                       SEQUENCE_TOKENS)
+    return packing.packed_pieces(sequences).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
