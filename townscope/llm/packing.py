@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain, combinations_with_replacement
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from townscope.llm.frames import stored
 
 POOL_TOKENS = 1 << 23
 BADLY_FILLED = 15 / 16
-CACHED_CHARS = 1 << 22
+CACHED_CHUNKS = 1 << 19
+LONGEST_CACHED = 64
 SECOND_ROUND = 1 << 62
 
 PIECE = pa.struct([("key", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -35,30 +36,38 @@ SEQUENCES = ("sequence_id long, ids array<int>, "
 class ChunkTokenizer(dict):
     """Token ids of chunks of text, each distinct chunk encoded once while it is remembered.
 
-    A chunk is a word with the white space before it. The byte-level pre-tokenizer always parts texts there, so the
-    ids of the chunks in a row are those of the text. The memory is emptied when its chunks reach ``CACHED_CHARS``.
+    Chunks end where the byte-level pre-tokenizer parts every text: before white space, after a word's letters and
+    after a line feed before them. So the ids of the chunks in a row are those of the text. Latin words go straight to
+    the tokenizer's model, other chunks take all its steps. The memory is emptied when it holds ``CACHED_CHUNKS``.
     """
 
-    CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+    LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+    WORD = re.compile(f" ?{LETTERS}+")
+    CHUNK = re.compile(rf"\n(?={LETTERS})| ?{LETTERS}+(?!\w)|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
-        self.tokenizer, self.chars = Tokenizer.from_str(definition), 0
-
-    def __missing__(self, chunk: str) -> list[int]:
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        if len(chunk) <= 64:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in [ord(" "), *range(ord("À"), ord("ÿ") + 1)]}
+
+    def __missing__(self, chunk: str) -> bytes:
+        if self.WORD.fullmatch(chunk):
+            found = [t.id for t in self.model.tokenize(chunk.translate(self.as_bytes))]
+        else:
+            found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        ids = np.array(found, dtype=np.int32).tobytes()
+        if len(chunk) <= LONGEST_CACHED:
             self[chunk] = ids
-            self.chars += len(chunk) + 16
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        if self.chars > CACHED_CHARS:
+        if len(self) > CACHED_CHUNKS:
             self.clear()
-            self.chars = 0
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.CHUNK.findall(text))), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.CHUNK.findall(text))), dtype=np.int32)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
