@@ -51,12 +51,13 @@ def test_packed_documents_are_whole_and_few(spark, definition, monkeypatch):
     found, parts = Counter(), []
     assert len({s["sequence_id"] for s in sequences}) == len(sequences)
     for s in sequences:
-        assert len(s["ids"]) <= CAPACITY and sum(p["length"] for p in s["pieces"]) == len(s["ids"])
+        ids = np.frombuffer(s["ids"], "<i4").tolist()
+        assert len(ids) == s["tokens"] <= CAPACITY and sum(p["length"] for p in s["pieces"]) == len(ids)
         at = 0
         for p in s["pieces"]:
             assert p["offset"] == at
             at += p["length"]
-            parts.append((p["key"] is None, p["key"] or 0, p["piece"], p["start"], s["ids"][p["offset"] : at]))
+            parts.append((p["key"] is None, p["key"] or 0, p["piece"], p["start"], ids[p["offset"] : at]))
     for missing, key, piece, start, ids in parts:
         assert piece == 0 or len(ids) == CAPACITY
         if piece == 0 and ids[-1] == 7:
@@ -68,7 +69,7 @@ def test_packed_documents_are_whole_and_few(spark, definition, monkeypatch):
     long = {d for d in expected if len(d[1]) > CAPACITY} - {d for d in expected if d[0] in (902, 903)}
     assert {d: n for d, n in found.items() if d not in long} == {d: n for d, n in expected.items() if d not in long}
     tokens = sum(len(d[1]) * n for d, n in expected.items())
-    assert sum(len(s["ids"]) for s in sequences) == tokens
+    assert sum(s["tokens"] for s in sequences) == tokens
     assert len(sequences) <= ceil(tokens / CAPACITY) * 1.02 + 2
     pieces = packing.packed_pieces(packing.pack_documents(documents, definition, 7, CAPACITY)).where("doc_id = 900").collect()
     assert [(p["start"], p["length"], p["ids_crc32"]) for p in pieces] == [(0, 1, zlib.crc32(b"\7\0\0\0"))]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
@@ -21,15 +22,15 @@ from pyspark.sql import functions as F
 
 from townscope.llm.frames import stored
 
-POOL_TOKENS = 1 << 23
+POOL_TOKENS = 1 << 22
 BADLY_FILLED = 15 / 16
-CACHED_CHUNKS = 1 << 19
+CACHED_CHUNKS = 1 << 18
 LONGEST_CACHED = 64
 SECOND_ROUND = 1 << 62
 
 PIECE = pa.struct([("key", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                    ("offset", pa.int64())])
-SEQUENCES = ("sequence_id long, ids array<int>, "
+SEQUENCES = ("sequence_id long, tokens int, ids binary, "
              "pieces array<struct<key: long, piece: int, start: long, length: long, offset: long>>")
 
 
@@ -56,10 +57,10 @@ class ChunkTokenizer(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         if self.WORD.fullmatch(chunk):
-            found = [t.id for t in self.model.tokenize(chunk.translate(self.as_bytes))]
+            letters = chunk.replace(" ", self.as_bytes[32]) if chunk.isascii() else chunk.translate(self.as_bytes)
+            ids = array("i", [t.id for t in self.model.tokenize(letters)]).tobytes()
         else:
-            found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        ids = np.array(found, dtype=np.int32).tobytes()
+            ids = array("i", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
         if len(chunk) <= LONGEST_CACHED:
             self[chunk] = ids
         return ids
@@ -181,19 +182,22 @@ class Pool:
             pieces = pa.StructArray.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), pa.array(begins, pa.int64()),
                  pa.array(lengths[order]), pa.array(starts[:-1] - first)], fields=list(PIECE))
-            ids = np.concatenate([self.ids[i] for i in order])
+            ids = np.concatenate([self.ids[i] for i in order]).astype("<i4", copy=False)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(self.next_id, self.next_id + len(some))),
-                 pa.ListArray.from_arrays(pa.array(starts[ends], pa.int32()), pa.array(ids, pa.int32())),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)], ["sequence_id", "ids", "pieces"])
+                [pa.array(np.arange(self.next_id, self.next_id + len(some))), pa.array(np.diff(starts[ends]), pa.int32()),
+                 pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer((starts[ends] * 4).astype(np.int32)),
+                                                                pa.py_buffer(ids)]),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)], ["sequence_id", "tokens", "ids", "pieces"])
             self.next_id += len(some)
         self.clear()
+        pa.default_memory_pool().release_unused()
 
 
 def pack_documents(documents: DataFrame, definition: str, end_id: int, capacity: int, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """All documents as sequences of at most ``capacity`` tokens: ``sequence_id``, ``ids`` and ``pieces``.
+    """All documents as sequences of at most ``capacity`` tokens: ``sequence_id``, ``tokens``, ``ids``, ``pieces``.
 
+    ``tokens`` counts the ids, which are stored as little-endian 32-bit numbers.
     ``definition`` is the content of a byte-level tokenizer's file. ``end_id`` ends every document; a null or empty
     text has only that. A longer document is cut into whole sequences and one shorter first piece. ``pieces`` tells
     for each piece its document's key, its number and first token there, its length and its place in the sequence.
@@ -218,7 +222,7 @@ def pack_documents(documents: DataFrame, definition: str, end_id: int, capacity:
         pool = Pool(capacity, SECOND_ROUND + (TaskContext.get().partitionId() << 32))
         for batch in batches:
             for all_ids, pieces in zip(*batch.columns, strict=True):
-                ids = all_ids.values.to_numpy()
+                ids = np.frombuffer(all_ids.as_py(), dtype=np.int32)
                 for p in pieces.as_py():
                     pool.add(p["key"], p["piece"], p["start"], ids[p["offset"] : p["offset"] + p["length"]])
             if pool.tokens >= POOL_TOKENS:
@@ -227,9 +231,9 @@ def pack_documents(documents: DataFrame, definition: str, end_id: int, capacity:
 
     texts = documents.select(F.col(key).cast("long").alias("k"), F.col(text).cast("string").alias("t"))
     sequences = stored(texts.mapInArrow(tokenise, SEQUENCES), "sequences")
-    full = F.size("ids") >= BADLY_FILLED * capacity
+    full = F.col("tokens") >= BADLY_FILLED * capacity
     rest = sequences.where(~full)
-    tokens = rest.agg(F.sum(F.size("ids"))).first()[0] or 0
+    tokens = rest.agg(F.sum("tokens")).first()[0] or 0
     groups = 1 + tokens // POOL_TOKENS
     spread = rest.repartition(groups, F.pmod(F.xxhash64("sequence_id"), F.lit(groups))).select("ids", "pieces")
     return sequences.where(full).unionByName(stored(spread.mapInArrow(repack, SEQUENCES), "repacked-sequences"))
@@ -241,16 +245,18 @@ def packed_pieces(sequences: DataFrame, key: str = "doc_id") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             number, ids, pieces = batch.columns
-            content = memoryview(ids.values.to_numpy().astype("<i4", copy=False)).cast("B")
-            counts = pieces.value_lengths().to_numpy()
             columns = dict(zip(PIECE.names, pieces.flatten().flatten(), strict=True))
-            start = np.repeat(ids.offsets.to_numpy()[:-1].astype(np.int64), counts) + columns["offset"].to_numpy()
-            sums = [zlib.crc32(content[a * 4 : b * 4]) for a, b in zip(
-                start.tolist(), (start + columns["length"].to_numpy()).tolist(), strict=True)]
+            ends = np.cumsum([0, *pieces.value_lengths().to_pylist()]).tolist()
+            starts = (columns["offset"].to_numpy() * 4).tolist()
+            stops = ((columns["offset"].to_numpy() + columns["length"].to_numpy()) * 4).tolist()
+            sums = []
+            for content, a, b in zip(ids, ends, ends[1:], strict=False):
+                view = memoryview(content.as_buffer())
+                sums += [zlib.crc32(view[i:j]) for i, j in zip(starts[a:b], stops[a:b], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [columns["key"], columns["piece"], columns["start"], columns["length"], pa.array(sums, pa.int64()),
-                 pa.array(np.repeat(number.to_numpy(), counts)), columns["offset"]],
+                 pa.array(np.repeat(number.to_numpy(), np.diff(ends))), columns["offset"]],
                 ["k", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
-    return sequences.mapInArrow(run, "k long, piece int, start long, length long, ids_crc32 long, sequence_id long, "
-                                     "offset long").withColumnRenamed("k", key)
+    columns = "k long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return sequences.select("sequence_id", "ids", "pieces").mapInArrow(run, columns).withColumnRenamed("k", key)

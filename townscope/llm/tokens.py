@@ -37,7 +37,8 @@ HEAD = struct.Struct("<4s9Q")
 STRETCH = 4096
 SHARD_IDS = 1 << 20
 GROUP_BYTES = 1 << 22
-CACHED_WORDS = 1 << 20
+CACHED_BYTES = 1 << 25
+BYTES_A_WORD = 160
 
 
 class WaveletMatrix:
@@ -192,7 +193,7 @@ class WordTokenizer:
 
     Words end at ASCII white space, where the tokenizer itself splits. A word of plain lower-case letters, with or
     without marks behind it, goes straight to the tokenizer's model, because the other steps would only part the
-    letters from the marks; every other word takes all steps. The cache is emptied once it has ``CACHED_WORDS`` words.
+    letters from the marks; every other word takes all steps. The cache is emptied once it takes about ``CACHED_BYTES``.
     """
 
     PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
@@ -211,6 +212,7 @@ class WordTokenizer:
         self.place: dict[str, int] = {"": 0}
         self.marks: dict[str, list[int]] = {"": []}
         self.ids, self.starts, self.lengths = array("I"), array("q", [0]), array("q", [0])
+        self.cached = 0
 
     def _word(self, word: str) -> list[int]:
         plain = self.PLAIN.fullmatch(word)
@@ -234,7 +236,7 @@ class WordTokenizer:
             texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        if len(self.place) > CACHED_WORDS:
+        if self.cached > CACHED_BYTES:
             self.clear()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         place = np.fromiter(map(self.place.get, distinct, repeat(-1)), dtype=np.int64, count=len(distinct))
@@ -244,6 +246,7 @@ class WordTokenizer:
             self.starts.append(len(self.ids))
             self.lengths.append(len(found))
             self.ids.extend(found)
+            self.cached += BYTES_A_WORD + len(distinct[i])
         at = words.indices.to_numpy()
         lengths = np.frombuffer(self.lengths, dtype=np.int64)[place][at]
         ends = np.concatenate(([0], np.cumsum(lengths)))
@@ -298,6 +301,8 @@ def write_token_shards(documents: DataFrame, path: str, definition: str, end_id:
             if sum(map(len, ids)) >= SHARD_IDS:
                 yield _one(pack_shard(partition, sequence, keys, np.concatenate(lengths), np.concatenate(ids)))
                 keys, lengths, ids, sequence = [], [], [], sequence + 1
+        # The worker process outlives the task.
+        encoder.clear()
         if keys:
             yield _one(pack_shard(partition, sequence, keys, np.concatenate(lengths), np.concatenate(ids)))
 
