@@ -12,6 +12,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -24,7 +25,7 @@ from townscope.llm.frames import stored
 
 POOL_TOKENS = 1 << 22
 BADLY_FILLED = 15 / 16
-CACHED_CHUNKS = 1 << 18
+CACHED_CHUNKS = 1 << 19
 LONGEST_CACHED = 64
 SECOND_ROUND = 1 << 62
 
@@ -71,6 +72,12 @@ class ChunkTokenizer(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, self.CHUNK.findall(text))), dtype=np.int32)
 
 
+@cache
+def worker_tokenizer(definition: str) -> ChunkTokenizer:
+    """One tokenizer for all tasks of a worker process, so later tasks find the common chunks remembered."""
+    return ChunkTokenizer(definition)
+
+
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Item numbers per bin: each item, the longest first, goes where it leaves the least room."""
     bins: list[list[int]] = []
@@ -206,7 +213,7 @@ def pack_documents(documents: DataFrame, definition: str, end_id: int, capacity:
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(shared.value)
+        tokenizer = worker_tokenizer(shared.value)
         pool = Pool(capacity, TaskContext.get().partitionId() << 32)
         for batch in batches:
             for k, t in zip(*batch.columns, strict=True):
