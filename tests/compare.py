@@ -11,7 +11,7 @@ import os
 import duckdb
 
 TABLES = ["dongs", "admin_map", "dong_stats", "district_stats", "gazetteer", "facilities", "api_pages",
-          "preferences", "request_log", "posts", "weights", "cluster_labels"]
+          "preferences", "request_log", "served_recommendations", "posts", "weights", "cluster_labels"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -59,6 +59,8 @@ JOBS = {
     "category_ranking": jobs.category_ranking,
     "per_capita": jobs.per_capita,
     "column_quantiles": jobs.column_quantiles,
+    "recommendation_feedback": jobs.recommendation_feedback,
+    "view_based_recommendations": jobs.view_based_recommendations,
 }
 
 SQL = reference_sql()

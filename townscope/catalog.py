@@ -107,3 +107,5 @@ FACILITY_COLUMNS = ["src_key", "kind", "std_day", "loaded_at", "name", "sub_type
 # Output schema shared by all facility ingest jobs.
 FACILITY_OUT = ["kind", "cate_code", "std_day", "src_key", "name", "add_str",
                 "lat", "lon", "loc_idx", "dong_code"]
+FACILITY_SCHEMA = ("kind string, cate_code string, std_day date, src_key string, name string, add_str string, "
+                   "lat double, lon double, loc_idx bigint, dong_code bigint")

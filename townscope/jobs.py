@@ -20,10 +20,10 @@ from townscope.functions import address
 from townscope.functions.cleaning import normalize_missing as normalize_missing_rows
 from townscope.functions.cleaning import valid_coordinate
 from townscope.operators import gazetteer as gz
-from townscope.operators import keys, quality, stats
+from townscope.operators import keys, quality, stats, typos
 from townscope.operators.location import resolve_location
 from townscope.pipeline import day_pipeline, fingerprint, out_path, source_tag, stage_days, write_day, write_table
-from townscope.plans import history, ingest, logs, matrix, model, serving, tags, warehouse
+from townscope.plans import access, history, ingest, logs, matrix, model, serving, tags, views, warehouse
 from townscope.session import stream_checkpoint
 from townscope.sources import api, sinks
 from townscope.sources.tables import Tables, content_checksum, month_of
@@ -140,6 +140,12 @@ def geocode_addresses(spark: SparkSession, root: str) -> DataFrame:
                     F.col("m_lat").alias("lat"), F.col("m_lon").alias("lon"))
 
 
+def correct_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """The address that was meant by each distinct road-address key, typing errors allowed."""
+    t = _tables(spark, root)
+    return typos.correct_addresses(_facility_keys(t).distinct(), t.gazetteer)
+
+
 def road_to_lot(spark: SparkSession, root: str) -> DataFrame:
     """Road-address keys translated to lot addresses and so to neighbourhoods."""
     t = _tables(spark, root)
@@ -224,16 +230,32 @@ HOURS_MART = (["kind", "std_day", "facility_code", "name", "sub_type", "lat", "l
               + [f"{e}_{d}" for d in ingest.HOUR_DAYS for e in ("start", "end")])
 
 
-def build_hours_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Hospitals and pharmacies with all opening hours, rejoined from the three
-    stored tables."""
+def nearest_facilities(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from every neighbourhood's centre to the nearest facility of each kind."""
     t = _tables(spark, root)
-    p = day_pipeline(t)
+    return access.nearest_facilities(t.dongs, matrix.facility_marts(day_pipeline(t).facility_rows, t.dongs))
+
+
+def open_medical_care(spark: SparkSession, root: str) -> DataFrame:
+    """Open hospitals and pharmacies per neighbourhood and hour of the week."""
+    t = _tables(spark, root)
+    return access.open_medical_care(t.dongs, _hours_mart(t, day_pipeline(t)))
+
+
+def _hours_mart(t: Tables, p) -> DataFrame:
     core, wk, we = p.hours_tables
     dim = t.dongs.select(F.col("dong_code").alias("_code"), F.col("gu").alias("gu"), "dong")
     mart = (core.drop("gu", "dong").join(wk, ["facility_code", "std_day"]).join(we, ["facility_code", "std_day"])
             .join(dim, F.col("dong_code") == F.col("_code"), "left"))
-    return write_day(t, "mart/hours", mart.select(*HOURS_MART), p.day, HOURS_MART)
+    return mart.select(*HOURS_MART)
+
+
+def build_hours_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Hospitals and pharmacies with all opening hours, rejoined from the three
+    stored tables."""
+    t = _tables(spark, root)
+    p = day_pipeline(t)
+    return write_day(t, "mart/hours", _hours_mart(t, p), p.day, HOURS_MART)
 
 
 # --- statistics tables --------------------------------------------------------------
@@ -350,6 +372,27 @@ def build_dong_coords(spark: SparkSession, root: str) -> DataFrame:
     return write_table(t, "serving/dong_coord", rows)
 
 
+def publish_serving_day(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the day's served counts, facilities, centres and recommendations in one switch.
+
+    Read them with ``served_tables``.  One row per table, with its number of entries; for the recommendations these
+    are the submissions that got any.
+    """
+    t = _tables(spark, root)
+    p = day_pipeline(t)
+    tables = {"counts": serving.serving_counts(p.composites, p.day),
+              "facilities": serving.serving_facilities(matrix.facility_marts(p.facility_rows, t.dongs), p.day),
+              "centres": serving.dong_coords(t.dongs),
+              "recommendations": recommend_for_users(spark, root)}
+    return (served_tables(spark, root).switch(p.day, tables, {"recommendations": "idx"}, {"counts", "facilities"})
+            .select("published_table", "std_day", "entries"))
+
+
+def served_tables(spark: SparkSession, root: str) -> sinks.Publication:
+    """The tables that the web pages read."""
+    return sinks.Publication(spark, out_path(_tables(spark, root), "published"))
+
+
 def _matrix_history(spark: SparkSession, root: str) -> DataFrame:
     """The count matrix of all days, after rebuilding the days whose inputs changed.
 
@@ -670,6 +713,23 @@ def dong_centre(spark: SparkSession, root: str) -> DataFrame:
     return logs.dong_centre(t.request_log, t.dongs)
 
 
+def view_based_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Three neighbourhoods per signed-in user that users with similar page views opened."""
+    return views.recommend_from_views(views.detail_views(_tables(spark, root).request_log))
+
+
+def recommendation_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """How often the neighbourhoods recommended from each leaf cluster were opened afterwards."""
+    t = _tables(spark, root)
+    return views.feedback(t.served_recommendations, views.detail_views(t.request_log), t.cluster_labels)
+
+
+def tune_preference_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The preference weight matrix, adjusted to the recommendations that users opened."""
+    t = _tables(spark, root)
+    return views.tune_weights(t.preferences, t.weights, t.served_recommendations, views.detail_views(t.request_log))
+
+
 # --- whole refresh ---------------------------------------------------------------------------------
 
 REFRESH_STEPS = [

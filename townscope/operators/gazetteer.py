@@ -45,7 +45,7 @@ def region_of_match(prefix: str = "m_") -> tuple:
     return gu, dong, source
 
 
-def _lon_width(band, r_deg: float):
+def lon_width(band, r_deg: float):
     """Longitude cell width for a latitude band, wide enough for the radius
     at every latitude of the band and its two neighbours."""
     lo = F.abs((band - 1) * F.lit(r_deg))
@@ -70,13 +70,13 @@ def nearest_point(points: DataFrame, gazetteer: DataFrame, radius_m: float = 200
 
     q = (points.select(F.col(lat).alias("q_lat"), F.col(lon).alias("q_lon")).distinct()
          .withColumn("band", F.floor(F.col("q_lat") / r_deg))
-         .withColumn("cell", F.floor(F.col("q_lon") / _lon_width(F.col("band"), r_deg))))
+         .withColumn("cell", F.floor(F.col("q_lon") / lon_width(F.col("band"), r_deg))))
 
     g_band = F.floor(F.col("lat") / r_deg)
     cells = []
     for db in (-1, 0, 1):
         b = g_band + db
-        c = F.floor(F.col("lon") / _lon_width(b, r_deg))
+        c = F.floor(F.col("lon") / lon_width(b, r_deg))
         for dc in (-1, 0, 1):
             cells.append(F.struct(b.alias("band"), (c + dc).alias("cell")))
     gu, dong, _ = region_of_match("")

@@ -11,25 +11,31 @@ fingerprint, so changed inputs are rebuilt.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townscope.catalog import FACILITY_OUT
+from townscope.catalog import FACILITY_OUT, FACILITY_SCHEMA
 from townscope.plans import ingest, matrix, model, warehouse
 from townscope.session import checkpoint_dir, table_path
-from townscope.sources.sinks import file_states, publish
+from townscope.sources.sinks import file_states, latest_run, publish
 from townscope.sources.tables import Tables, as_day
 
 INPUTS = ["dongs", "admin_map", "dong_stats", "district_stats", "gazetteer", "facilities",
           "api_pages", "preferences", "weights", "cluster_labels"]
 
 
-def fingerprint(t: Tables) -> str:
+# What the facility tables are built from, and the form they are stored in.
+INGEST_INPUTS = ["dongs", "gazetteer", "facilities", "api_pages"]
+INGEST_FORM = "1"
+
+
+def fingerprint(t: Tables, tables: list[str] | None = None) -> str:
     """Changes whenever an input file is added, removed or rewritten, on any storage."""
-    states = [state for name in INPUTS for state in file_states(t.spark, t.path(name))]
+    states = [state for name in tables or INPUTS for state in file_states(t.spark, t.path(name))]
     return hashlib.sha1("|".join(states).encode()).hexdigest()
 
 
@@ -70,6 +76,7 @@ RECIPES = {
     "coliving": ingest.coliving,
     "coordinates": None,
     "road_address": None,
+    "hours": None,
 }
 
 
@@ -79,6 +86,17 @@ class DayPipeline:
         self.day = as_day(day)
         self._ingested: dict[str, DataFrame] = {}
 
+    @cached_property
+    def inputs(self) -> str:
+        """Name of the state of all that the facility tables are built from."""
+        return hashlib.sha1((INGEST_FORM + fingerprint(self.t, INGEST_INPUTS)).encode()).hexdigest()[:16]
+
+    def _facility_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The day's stored facility table ``name``; built only when no session has stored it from these inputs."""
+        path = out_path(self.t, f"facility/{name}/std_day={self.day}")
+        run = latest_run(self.t.spark, path, self.inputs) or publish(build(), path, ["kind"], self.inputs)
+        return self.t.spark.read.schema(FACILITY_SCHEMA).parquet(run).select(FACILITY_OUT)
+
     @cached_property
     def api_rows(self) -> DataFrame:
         stage_days(self.t, [self.day])
@@ -115,27 +133,27 @@ class DayPipeline:
         write_day(self.t, f"quarantine_{name}", rejects, self.day)
         return ingest.finish(rows.where(F.col("reason").isNull()))
 
+    def _ingest(self, name: str) -> DataFrame:
+        _ = self.api_rows
+        if name == "coordinates":
+            return self._kept(name, self.by_coordinates, ["lat", "lon"])
+        if name == "road_address":
+            return self._kept(name, _materialize(ingest.road_address_with_reasons(self.t, self.day)), ["add_str"])
+        if name == "hours":
+            return ingest.finish(self.hours_wide)
+        return RECIPES[name](self.t, self.day)
+
     def ingested(self, name: str) -> DataFrame:
-        """The facility table of one recipe, ingested on first use and then read as stored."""
+        """The facility table of one recipe, as stored."""
         if name not in self._ingested:
-            _ = self.api_rows
-            if name == "coordinates":
-                rows = self._kept(name, self.by_coordinates, ["lat", "lon"])
-            elif name == "road_address":
-                rows = self._kept(name, _materialize(ingest.road_address_with_reasons(self.t, self.day)), ["add_str"])
-            else:
-                rows = RECIPES[name](self.t, self.day)
-            self._ingested[name] = write_day(self.t, f"facility/{name}", rows, self.day, partition_by=["kind"])
+            self._ingested[name] = self._facility_table(name, lambda: self._ingest(name))
         return self._ingested[name]
 
     @cached_property
     def facility_rows(self) -> DataFrame:
         """All facility tables of the day, as stored; their ingests are independent and run side by side."""
-        rows = ingest.finish(self.hours_wide)
         with ThreadPoolExecutor(len(RECIPES)) as pool:
-            for stored in pool.map(self.ingested, RECIPES):
-                rows = rows.unionByName(stored, allowMissingColumns=True)
-        return rows.select(FACILITY_OUT)
+            return reduce(DataFrame.unionByName, pool.map(self.ingested, RECIPES))
 
     @cached_property
     def count_matrix(self) -> DataFrame:

@@ -40,6 +40,7 @@ class Tables:
     api_pages = property(lambda self: self.read("api_pages"))
     preferences = property(lambda self: self.read("preferences"))
     request_log = property(lambda self: self.read("request_log"))
+    served_recommendations = property(lambda self: self.read("served_recommendations"))
     posts = property(lambda self: self.read("posts"))
     weights = property(lambda self: self.read("weights"))
     cluster_labels = property(lambda self: self.read("cluster_labels"))
