@@ -1,6 +1,7 @@
 """Quality scores, languages, page text."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -109,3 +110,24 @@ def test_extracting_keeps_rows_and_columns(spark):
                                   "page_id long, html string, text string")
     rows = html_text.extract_text(pages).orderBy("page_id").collect()
     assert [r.asDict() for r in rows] == [{"page_id": 1, "text": "Hello"}] * 2 + [{"page_id": 2, "text": ""}]
+
+
+def test_articles_keep_links_and_oddly_named_blocks():
+    page = """<body><nav class="menu"><a href="/">Home</a></nav><article><h1 class="form-title">How to fill in the form</h1>
+    <p>This is the first paragraph of the article and it has more than enough of the usual words in it.</p>
+    <ul><li><a href="/a">A link that is all there is to this item</a></li></ul><p class="share-price">The share rose.</p>
+    <p class="advertisement">Buy this now, it is the best that there is for you and for all of your friends at home.</p>
+    <div class="share-buttons"><p>Share this with all of your friends and with those who are not your friends yet.</p></div>
+    </article><ul><li><a href="/b">Another page that has nothing to do with this</a></li></ul></body>"""
+    assert html_text.main_text(page).split("\n") == [
+        "How to fill in the form",
+        "This is the first paragraph of the article and it has more than enough of the usual words in it.",
+        "A link that is all there is to this item", "The share rose."]
+
+
+@pytest.mark.parametrize("piece", ["<div class=ad>", "<a ", "<script ", "<! ", '<a "', "<article><p>x", "</div><div>", "<svg/ '"])
+def test_a_megabyte_of_broken_tags_takes_no_long(piece):
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - start < 3

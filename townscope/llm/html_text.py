@@ -48,10 +48,12 @@ form header masthead menu modal nav navbar navigation newsletter notice paginati
 social sponsor sponsored subscribe toolbar widget
 """.split())
 
+# Attributes end at the next "<" outside quotes, so a tag that never ends is given up there and costs no more.
+ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?!svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*/>)"""
-    r"(script|style|template|noscript|svg|iframe|textarea|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.IGNORECASE | re.DOTALL)
+    rf"<!--.*?(?:-->|\Z)|<(?!svg(?=[\s/]){ATTRIBUTES}(?<=/)>)"
+    rf"(script|style|template|noscript|svg|iframe|textarea|button)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[!?/][^<>]*+>", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 SPLIT_NAME = re.compile(r"[^a-z]+")
 
@@ -66,7 +68,7 @@ NEARLY_ALL = 0.9
 class Block:
     """Text between two block-level tags. ``part`` numbers the article or page it stands in.
 
-    ``sides`` are the places of the enclosing tags that mark a side part.
+    ``side`` numbers the innermost enclosing tag that marks a side part, -1 without one.
     """
 
     part: int
@@ -75,7 +77,7 @@ class Block:
     text: str = ""
     link_chars: int = 0
     keep: bool | None = None
-    sides: tuple[int, ...] = ()
+    side: int = -1
 
 
 @dataclass
@@ -85,7 +87,7 @@ class _Place:
     tag: str
     part: int
     in_main: bool
-    sides: tuple[int, ...] = ()
+    side: int = -1
 
 
 @dataclass
@@ -99,39 +101,60 @@ class _Page:
         text = " ".join(html.unescape("".join(self.pieces)).split())
         if text and place.tag != "title":
             links = " ".join(html.unescape(" ".join(self.links)).split())
-            self.blocks.append(Block(place.part, place.in_main, aside, text, len(links), sides=place.sides))
+            self.blocks.append(Block(place.part, place.in_main, aside, text, len(links), side=place.side))
         self.pieces, self.links = [], []
 
 
-def _named_aside(attributes: str) -> bool:
+def _named_aside(attributes: str, whole_names: bool) -> bool:
+    """Whether a class, id or role marks a side part; on demand only as a whole name, not as a part of one."""
     names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    return not SIDE_NAMES.isdisjoint(SPLIT_NAME.split(names))
+    return not SIDE_NAMES.isdisjoint(names.split() if whole_names else SPLIT_NAME.split(names))
 
 
-def _around_main_part(blocks: list[Block], mains: list[_Place]) -> set[int]:
-    """The side marks on elements that enclose the page's main part, and so say nothing about it.
+def _around_main_part(blocks: list[Block], mains: list[_Place], above: list[int]) -> list[bool]:
+    """For each side mark whether it says nothing, as it and all marks around it enclose the page's main part.
 
     That part is nearly all the text, the first ``main`` and the first article. An article in a side part does not count
-    if the text outside of side parts is longer, as with comments or teasers that are articles.
+    if the text outside of side parts is longer, as with comments or teasers that are articles. ``above`` gives the
+    next mark around each mark, -1 without one; outer marks come first.
     """
 
     def size(some: list[Block]) -> int:
         return sum(len(b.text) - b.link_chars for b in some)
 
+    def clear() -> list[bool]:
+        found: list[bool] = []
+        for mark, outer in enumerate(above):
+            found.append(free[mark] and (outer < 0 or found[outer]))
+        return found
+
+    def set_free(mark: int) -> None:
+        while mark >= 0:
+            free[mark] = True
+            mark = above[mark]
+
     articles = [m for m in mains if m.tag == "article"]
-    held: Counter[int] = Counter()
+    held, inside = [0] * len(above), [0] * len(above)
     for block in blocks:
-        for side in block.sides:
-            held[side] += size([block])
-    around = set(held).intersection(*[a.sides for a in articles])
+        if block.side >= 0:
+            held[block.side] += size([block])
+    for article in articles:
+        if article.side >= 0:
+            inside[article.side] += 1
+    for mark in reversed(range(len(above))):
+        if above[mark] >= 0:
+            held[above[mark]] += held[mark]
+            inside[above[mark]] += inside[mark]
     least = NEARLY_ALL * size(blocks)
-    free = {side for side in around if held[side] >= least > 0}
-    free.update(next((m.sides for m in mains if m.tag == "main"), ()))
-    if articles and not free.issuperset(articles[0].sides):
+    free = [n == len(articles) and h >= least > 0 for n, h in zip(inside, held, strict=True)]
+    set_free(next((m.side for m in mains if m.tag == "main"), -1))
+    found = clear()
+    if articles and articles[0].side >= 0 and not found[articles[0].side]:
         own = size([b for b in blocks if b.part == articles[0].part])
-        if own >= size([b for b in blocks if not b.aside and free.issuperset(b.sides)]):
-            free.update(articles[0].sides)
-    return free
+        if own >= size([b for b in blocks if not b.aside and (b.side < 0 or found[b.side])]):
+            set_free(articles[0].side)
+            found = clear()
+    return found
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -139,6 +162,8 @@ def blocks_of(page: str) -> list[Block]:
     found, parts = _Page(), 0
     places = [_Place("", 0, False)]
     mains: list[_Place] = []
+    above: list[int] = []
+    opened: Counter[str] = Counter()
     in_link = own_aside = False
     at = 0
     for mark in MARKUP.finditer(page):
@@ -157,49 +182,60 @@ def blocks_of(page: str) -> list[Block]:
             found.close(places[-1], own_aside)
             own_aside = False
             if mark[2]:
-                if tag in ENCLOSING_TAGS and any(p.tag == tag for p in places):
-                    while places.pop().tag != tag:
-                        pass
+                while opened[tag]:
+                    last = places.pop().tag
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             if tag == "body":
                 places = places[:1]
+                opened.clear()
             outer = places[-1]
-            aside = tag != "body" and "=" in mark[4] and _named_aside(mark[4])
-            if tag in ENCLOSING_TAGS:
+            single = tag not in ENCLOSING_TAGS
+            aside = tag != "body" and "=" in mark[4] and _named_aside(mark[4], single and outer.in_main)
+            if single:
+                own_aside = aside
+            else:
                 main = tag in MAIN_TAGS
                 parts += main
                 aside = aside or tag in SIDE_TAGS or (tag == "header" and not outer.in_main)
-                sides = (*outer.sides, mark.start()) if aside and tag != "title" else outer.sides
-                places.append(_Place(tag, parts if main else outer.part, outer.in_main or main, sides))
+                side = outer.side
+                if aside and tag != "title":
+                    above.append(side)
+                    side = len(above) - 1
+                places.append(_Place(tag, parts if main else outer.part, outer.in_main or main, side))
+                opened[tag] += 1
                 if main:
                     mains.append(places[-1])
-            else:
-                own_aside = aside
     found.pieces.append(page[at:])
     found.close(places[-1], own_aside)
-    if any(b.sides for b in found.blocks):
-        free = _around_main_part(found.blocks, mains)
-        for block in found.blocks:
-            block.aside = block.aside or not free.issuperset(block.sides)
+    clear = _around_main_part(found.blocks, mains, above)
+    for block in found.blocks:
+        block.aside = block.aside or (block.side >= 0 and not clear[block.side])
     return found.blocks
 
 
 def decide(blocks: list[Block]) -> None:
     """Set ``keep`` of every block.
 
-    Blocks in side parts of the page don't vote on their neighbours. Where a part has no decided block at all, its
+    Lists of links only go outside the main part: an article's own links are part of its text. Blocks in side parts of
+    the page don't vote on their neighbours. Where a part has no decided block at all, its
     blocks stay if it is an article or if the page has no article.
     """
     for block in blocks:
         words = block.text.lower().split()
         stop_words = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-        if block.aside or block.link_chars > MOST_LINKS * len(block.text):
+        if block.aside or (not block.in_main and block.link_chars > MOST_LINKS * len(block.text)):
             block.keep = False
         elif len(block.text) >= SHORT_BLOCK and stop_words >= FEWEST_STOP_WORDS:
             block.keep = True
     has_main = any(b.in_main for b in blocks)
-    for part in {b.part for b in blocks}:
-        own = [b for b in blocks if b.part == part and not b.aside]
+    parts: dict[int, list[Block]] = {}
+    for block in blocks:
+        if not block.aside:
+            parts.setdefault(block.part, []).append(block)
+    for own in parts.values():
         before: list[tuple[int, bool] | None] = []
         after: list[tuple[int, bool] | None] = []
         for side, ordered in ((before, list(enumerate(own))), (after, list(enumerate(own))[::-1])):
