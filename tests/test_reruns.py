@@ -77,9 +77,22 @@ def test_passwords_of_any_type_are_cut_out(spark):
         expected["parameter"].pop("password", None)
         assert json.loads(clean) == expected
     assert found[6:] == values[6:]
-    deep = {"parameter": {"password": [[[[[["hidden"]]]]]]}}
-    row = spark.createDataFrame([(json.dumps(deep),)], "value string").select(scrub_secrets(F.col("value"))).first()
-    assert "hidden" not in row[0]
+
+
+def test_passwords_are_found_however_they_are_written(spark):
+    """Requests and passwords are made up for the test."""
+    cases = [
+        (json.dumps({"parameter": {"password": [[[[[["hidden"]]]]]], "x": [[[[1.25]]]]}, "b": 2}), {"parameter": {"x": [[[[1.25]]]]}, "b": 2}),
+        (r'{"parameter": {"pass\u0077ord": ["hidden"], "x": 1}}', {"parameter": {"x": 1}}),
+        (r'{"p\u0061rameter": {"password": "hidden"}}', {"parameter": {}}),
+        ('{"password": "kept", "parameter": {"a": {"password": 1}}}', {"password": "kept", "parameter": {"a": {"password": 1}}}),
+        ('{"password": "kept", "parameter": {"password": "hidden", "a": {"password": 1}}}',
+         {"password": "kept", "parameter": {"a": {"password": 1}}}),
+        ('{"url": "/x", "parameter": {"password": ["hidden"]}, "parameter": {"y": ["1"]}}', {"url": "/x", "parameter": {"y": ["1"]}})]
+    frame = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, value string")
+    found = [r["v"] for r in frame.orderBy("i").select(scrub_secrets(F.col("value")).alias("v")).collect()]
+    assert [json.loads(v) for v in found] == [clean for _, clean in cases]
+    assert "hidden" not in "".join(found)
 
 
 def test_codes_tell_microseconds_apart(spark):

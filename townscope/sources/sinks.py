@@ -22,6 +22,12 @@ def _folder(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file, on any storage."""
+    fs, hadoop_path = _folder(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, inputs: str = "") -> str:
     """Write a new run of the table at ``path`` and return the run's folder.
 
