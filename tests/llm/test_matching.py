@@ -145,3 +145,24 @@ def test_random_key_right_after_an_equals_sign(spark):
     start = len("export ") + len(name)
     found = secret_scan.find_secrets(frame).select(secret_scan.spans_text(F.col("spans")).alias("s")).first()
     assert found["s"] == f"random:{start}:{start + len(key)}"
+
+
+def test_short_random_keys_are_found_among_long_names(spark):
+    """Keys and names are made up for the test."""
+    rng = random.Random(7)
+    words = "configuration manager user account service payment house river people garden street document history".split()
+    forms = [lambda k: "".join(k), lambda k: "".join(w.title() for w in k), lambda k: "/".join(k) + "/2024",
+             lambda k: "_".join(k).upper(), lambda k: "-".join(k) + "-38812"]
+    names = [rng.choice(forms)([rng.choice(words) for _ in range(4)]) for _ in range(4000)]
+    keys = ["".join(rng.choices(secret_scan.ENCODINGS[2][1], k=size)) for size in (24, 28, 32, 40) for _ in range(15)]
+    frame = spark.createDataFrame(list(enumerate(names + [f"KEY={k}" for k in keys])), "doc_id long, text string")
+    found = {r["doc_id"] for r in secret_scan.find_secrets(frame).where(F.size("spans") > 0).collect()}
+    assert len([d for d in found if d < len(names)]) <= 2
+    assert len([d for d in found if d >= len(names)]) >= 48
+
+
+def test_texts_with_very_many_matches(spark):
+    text = "deadbeef0123456789abcdef01 thisisaverylongwordwithoutanymeaning " * 3000
+    row = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s["start"], s["end"]) for s in row["spans"]] == [(i * 64, i * 64 + 26) for i in range(3000)]
+    assert secret_scan.find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0

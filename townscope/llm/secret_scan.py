@@ -2,9 +2,10 @@
 
 The patterns find assignments to secret-like names, access keys and long hexadecimal runs. Every other long run of
 key characters is tested. Its encoding is inferred from its characters. A chi-squared test measures how evenly it uses
-that alphabet; prose uses letters unevenly, which gives the chance that prose looks as even. A runs test and a serial
-correlation test throw out orderly strings. What remains is a find if its chance passes a false-discovery bound,
-computed separately for each class of lengths over all documents, since short strings can prove less.
+that alphabet, a runs test how often letters, capitals and digits take turns, and a serial correlation test how little
+neighbours have in common. Each gives the chance that words, names or paths look as random. A string is a find if the
+combined chance passes a false-discovery bound, computed separately for each class of lengths over all documents, since
+short strings can prove less.
 
 All steps are SQL functions on each document's own row; only the histogram of chances is gathered.
 """
@@ -12,6 +13,7 @@ All steps are SQL functions on each document's own row; only the histogram of ch
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +38,14 @@ ENCODINGS = (
     ("[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065),
     (".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.065),
 )
-#: Standard deviations beyond which the runs and correlation tests call a string orderly.
+#: Standard deviations from random order beyond which a string counts as orderly, such as a repeated pair.
 ORDERLY = 3.3
+#: What words, names and paths reach: share of neighbours of different kinds, and correlation of neighbours.
+USUAL_CHANGES = 0.15
+USUAL_CORRELATION = 0.5
+CHARACTER_KINDS = "[a-z]+|[A-Z]+|[^a-zA-Z]+"
+#: Positions are summed up in stretches of this many matches, so that the time for a text grows little faster than it.
+STRETCH = 256
 #: Chances are counted in quarters of a power of ten, up to this many.
 BINS_PER_POWER = 4
 MOST_BINS = 400
@@ -45,6 +53,11 @@ MOST_BINS = 400
 LENGTHS = (20, 24, 32, 48, 64, 128)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, also where a function on arrays needs it for every element."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost matches that don't overlap: an array of start, end (code points) and the group's text.
 
@@ -52,18 +65,50 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"), values.alias("value"))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    placed = F.aggregate(
-        F.filter(steps, lambda s: s["hit"].isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        lambda done, s: F.struct(
+    steps = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"), values.alias("value")),
+                     lambda s: s["hit"].isNotNull())
+    span = "struct<start:int,end:int,value:string>"
+    empty = F.array().cast(f"array<{span}>")
+
+    def stretch(some: Column) -> Column:
+        """The matches of a stretch, counted from its own start, and its length."""
+        return F.aggregate(some, F.struct(F.lit(0).alias("at"), empty.alias("found")), lambda done, s: F.struct(
             (done["at"] + F.length(s["gap"]) + F.length(s["hit"])).alias("at"),
             F.array_append(done["found"], F.struct(
                 (done["at"] + F.length(s["gap"])).alias("start"),
                 (done["at"] + F.length(s["gap"]) + F.length(s["hit"])).alias("end"),
-                s["value"].alias("value"))).alias("found")),
-        lambda done: done["found"])
-    return F.when(text.rlike(pattern), placed).otherwise(empty)
+                s["value"].alias("value"))).alias("found")))
+
+    def joined(stretches: Column) -> Column:
+        starts = F.aggregate(stretches, F.array(F.lit(0)),
+                             lambda done, s: F.array_append(done, F.element_at(done, -1) + s["at"]))
+        return F.flatten(F.transform(
+            F.filter(F.arrays_zip(stretches.alias("s"), starts.alias("from")), lambda x: x["s"].isNotNull()),
+            lambda x: F.transform(x["s"]["found"], lambda m: F.struct(
+                (m["start"] + x["from"]).alias("start"), (m["end"] + x["from"]).alias("end"), m["value"].alias("value")))))
+
+    return F.when(text.rlike(pattern), _bound(_in_stretches(steps, stretch), joined)).otherwise(empty)
+
+
+def _in_stretches(items: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of every ``STRETCH`` items of a list that isn't empty."""
+    return _bound(items, lambda bound: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(bound) - 1) / STRETCH).cast("int")),
+        lambda i: use(F.slice(bound, i * STRETCH + 1, F.lit(STRETCH)))))
+
+
+def _apart_from(candidates: Column, known: Column) -> Column:
+    """The candidates that overlap no known span. Each stretch of them is compared only with the spans near it."""
+
+    def overlap(a: Column, start: Column, end: Column) -> Column:
+        return (a["start"] < end) & (start < a["end"])
+
+    def apart(some: Column) -> Column:
+        near = F.filter(known, lambda k: overlap(k, F.get(some, 0)["start"], F.element_at(some, -1)["end"]))
+        return _bound(near, lambda spans: F.filter(
+            some, lambda c: ~F.exists(spans, lambda k: overlap(k, c["start"], c["end"]))))
+
+    return F.when(F.size(candidates) > 0, F.flatten(_in_stretches(candidates, lambda s: _bound(s, apart)))).otherwise(candidates)
 
 
 def _spans(found: Column, kind: str) -> Column:
@@ -72,10 +117,11 @@ def _spans(found: Column, kind: str) -> Column:
 
 
 def evidence(value: Column) -> Column:
-    """How unlikely prose is to use the string's alphabet as evenly, as minus the power of ten; 0 for orderly strings.
+    """How unlikely words look as random as the string, as minus the power of ten; 0 for orderly strings.
 
-    Statistics are compared with their normal limits. The tail of the normal distribution is replaced by its
-    exponential bound, which errs on the side of fewer finds.
+    Each test's chance is an exponential bound, which errs on the side of fewer finds. The runs and correlation tests
+    depend on each other, so their chances are merged by their geometric mean, which holds for any dependence; the
+    chi-squared test doesn't look at the order, and its chance is multiplied with theirs as Fisher's method does.
     """
 
     def inferred(of_encoding: list[Column]) -> Column:
@@ -89,22 +135,31 @@ def evidence(value: Column) -> Column:
     n = F.length(value).cast("double")
     characters = F.split(text, "(?!^)")
     squares = F.aggregate(F.array_distinct(characters), F.lit(0.0), lambda total, c: total + F.pow(
-        F.size(F.filter(characters, lambda x: x == c)), F.lit(2.0)))
-    even = size * squares / n - n
-    expected = size - 1 + n * uneven
-    deviation = (even - expected) / F.sqrt(2 * (size - 1) + 4 * n * uneven)
-
-    places = F.transform(characters, lambda c: F.instr(letters, c) - (size + 1) / 2)
-    neighbours = F.arrays_zip(F.slice(places, F.lit(1), F.length(value) - 1).alias("a"),
-                              F.slice(places, F.lit(2), F.length(value) - 1).alias("b"))
-    high = F.size(F.filter(places, lambda x: x > 0)).cast("double")
-    runs = F.size(F.filter(neighbours, lambda x: (x["a"] > 0) != (x["b"] > 0))) + 1
-    mean_runs = 2 * high * (n - high) / n + 1
-    runs_off = F.abs(runs - mean_runs) / F.sqrt(F.greatest((mean_runs - 1) * (mean_runs - 2) / (n - 1), F.lit(1e-9)))
-    correlation = (F.aggregate(neighbours, F.lit(0.0), lambda total, x: total + x["a"] * x["b"])
-                   / F.aggregate(places, F.lit(0.0), lambda total, x: total + x * x))
-    irregular = (runs_off <= ORDERLY) & (F.abs(correlation) * F.sqrt(n) <= ORDERLY)
-    return F.when(irregular & (deviation < 0), (deviation * deviation / 2 + math.log(2)) / math.log(10)).otherwise(0.0)
+        F.length(value) - F.length(F.replace(text, c, F.lit(""))), F.lit(2.0)))
+    deviation = (size * squares / n - n - (size - 1 + n * uneven)) / F.sqrt(2 * (size - 1) + 4 * n * uneven)
+    even = F.when(deviation < 0, deviation * deviation / 2 + math.log(2)).otherwise(0.0)
+
+    changes = (F.regexp_count(text, F.lit(CHARACTER_KINDS)) - 1) / (n - 1)
+    same = F.greatest(1 - changes, F.lit(1e-9))
+    mixed = F.when(changes > USUAL_CHANGES, (n - 1) * (
+        changes * F.log(changes / USUAL_CHANGES) + same * F.log(same / (1 - USUAL_CHANGES)))).otherwise(0.0)
+
+    def in_order(places: Column) -> Column:
+        neighbours = F.arrays_zip(F.slice(places, F.lit(1), F.length(value) - 1).alias("a"),
+                                  F.slice(places, F.lit(2), F.length(value) - 1).alias("b"))
+        high = F.size(F.filter(places, lambda x: x > 0)).cast("double")
+        runs = F.size(F.filter(neighbours, lambda x: (x["a"] > 0) != (x["b"] > 0))) + 1
+        mean_runs = 2 * high * (n - high) / n + 1
+        runs_off = F.abs(runs - mean_runs) / F.sqrt(F.greatest((mean_runs - 1) * (mean_runs - 2) / (n - 1), F.lit(1e-9)))
+        correlation = (F.aggregate(neighbours, F.lit(0.0), lambda total, x: total + x["a"] * x["b"])
+                       / F.aggregate(places, F.lit(0.0), lambda total, x: total + x * x))
+        apart = (math.atanh(USUAL_CORRELATION) - F.atanh(F.greatest(F.least(correlation, F.lit(0.999)), F.lit(-0.999)))) * F.sqrt(n - 3)
+        unlike = F.when(apart > 0, apart * apart / 2).otherwise(0.0)
+        together = even + F.greatest((mixed + unlike) / 2 - 1, F.lit(0.0))
+        irregular = (runs_off <= ORDERLY) & (F.abs(correlation) * F.sqrt(n) <= ORDERLY)
+        return F.when(irregular, (together - F.log1p(together)) / math.log(10)).otherwise(0.0)
+
+    return _bound(F.transform(characters, lambda c: F.instr(letters, c) - (size + 1) / 2), in_order)
 
 
 def _length_class(span: Column) -> Column:
@@ -138,7 +193,7 @@ def find_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text",
     known = F.concat(_spans(assigned, "assign"), _spans(matches(body, PATTERNS["access"]), "access"),
                      _spans(matches(body, PATTERNS["hex"]), "hex"))
     scanned = documents.select(F.col(key), known.alias("known"), matches(body, CANDIDATE).alias("candidates"))
-    unknown = F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+    unknown = _apart_from(F.col("candidates"), F.col("known"))
     tested = F.transform(unknown, lambda c: F.struct(
         c["start"].alias("start"), c["end"].alias("end"), _length_class(c).alias("class"),
         F.least(F.floor(evidence(c["value"]) * BINS_PER_POWER), F.lit(MOST_BINS)).cast("int").alias("bin")))
