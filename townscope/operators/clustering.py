@@ -19,7 +19,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MLLIB_STEPS = 20
+# Centres that move less than this stand still; exact sums can differ in their last digits from step to step.
+STILL = 1e-10
+MOST_STEPS = 10_000
+STARTS = 5
 
 
 def _linear(cols: list[str], weights, offset=None) -> Column:
@@ -120,58 +123,32 @@ class KMeansFit:
     first_ids: list = field(default_factory=list)
 
 
-def lloyd_refine(df: DataFrame, cols: list[str], centers: list[list[float]], id_col: str | None = None) -> KMeansFit:
-    """Lloyd steps until no row changes cluster: then every row is at least as
-    close to its own cluster mean as to any other (a local minimum).
+def measure(df: DataFrame, cols: list[str], centers: list[list[float]], id_col: str | None = None) -> KMeansFit:
+    """Size, mean, cost and smallest id of the rows nearest to each centre; the means become the centres."""
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]]
+    if id_col:
+        aggs.append(F.min(id_col).alias("first"))
+    found = {r["_c"]: r for r in with_nearest(df, cols, centers, "_c", "_d").groupBy("_c").agg(*aggs).collect()}
+    means = [[float(found[j][f"m{i}"]) for i in range(len(cols))] if j in found else c for j, c in enumerate(centers)]
+    return KMeansFit(list(cols), means, [int(found[j]["n"]) if j in found else 0 for j in range(len(centers))],
+                     math.fsum(r["cost"] or 0.0 for r in found.values()),
+                     [found[j]["first"] if j in found else None for j in range(len(centers))] if id_col else [])
 
-    One aggregate per step computes, for the current centres, each cluster's
-    size, mean, cost and smallest id, and how many rows changed cluster since
-    the previous centres.  An empty cluster is re-seeded at the row farthest
-    from its centre; with fewer distinct rows than clusters some stay empty.
-    Every step that changes anything lowers the cost, so the steps end by
-    themselves, at the latest when the cost has no smaller double.
-    """
-    k = len(centers)
-    previous, last_cost = None, math.inf
-    while True:
-        a = with_nearest(df, cols, centers, "_c", "_d")
-        if previous is not None:
-            a = with_nearest(a, cols, previous, "_p")
-            changed = F.count_if(F.col("_p") != F.col("_c"))
-        else:
-            changed = F.count(F.lit(1))
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost"), changed.alias("changed"),
-                *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]]
-        if id_col:
-            aggs.append(F.min(id_col).alias("first"))
-        stats = {r["_c"]: r for r in a.groupBy("_c").agg(*aggs).collect()}
-        cost = math.fsum(r["cost"] or 0.0 for r in stats.values())
-        settled = len(stats) == k and not any(r["changed"] for r in stats.values())
-        if settled or cost >= last_cost or cost == 0:
-            sizes = [int(stats[j]["n"]) if j in stats else 0 for j in range(k)]
-            firsts = [stats[j]["first"] if j in stats else None for j in range(k)] if id_col else []
-            return KMeansFit(list(cols), centers, sizes, cost, firsts)
-        new = [[float(stats[j][f"m{i}"]) for i in range(len(cols))] if j in stats else None for j in range(k)]
-        if None in new:
-            far = iter(a.orderBy(F.desc("_d")).limit(k).select(*cols).collect())
-            new = [c or [float(x) for x in next(far)] for c in new]
-        previous, centers, last_cost = centers, new, cost
-
-
-def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 0, id_col: str | None = None,
-           init_mode: str = "k-means||") -> KMeansFit:
-    """k-means to a local minimum.
-
-    MLlib finds good centres in at most ``MLLIB_STEPS`` steps; the steps after it go
-    on to the minimum and measure the clusters.
+
+def kmeans(df: DataFrame, cols: list[str], k: int, seed: int = 0, id_col: str | None = None) -> KMeansFit:
+    """k-means until the centres stand still, which is a local minimum; then one aggregate measures the clusters.
+
+    A start that leaves a cluster empty is replaced by another one.  With fewer distinct rows than clusters, some
+    clusters stay empty.
     """
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(df.select(*cols))
-    model = KMeans(k=k, seed=seed, maxIter=MLLIB_STEPS, featuresCol="_features",
-                   initMode=init_mode).fit(vec)
-    centers = [[float(x) for x in c] for c in model.clusterCenters()]
-    while len(centers) < k:
-        centers.append(list(centers[-1]))
-    return lloyd_refine(df, cols, centers, id_col=id_col)
+    for start in range(seed, seed + STARTS):
+        model = KMeans(k=k, seed=start, maxIter=MOST_STEPS, tol=STILL, featuresCol="_features").fit(vec)
+        centers = [[float(x) for x in c] for c in model.clusterCenters()]
+        fit = measure(df, cols, centers + [centers[-1]] * (k - len(centers)), id_col)
+        if all(fit.sizes) or fit.cost == 0:
+            break
+    return fit
 
 
 def total_sum_of_squares(df: DataFrame, cols: list[str]) -> float:
