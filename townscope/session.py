@@ -74,8 +74,8 @@ def table_path(spark: SparkSession, name: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Falls back to a folder under the warehouse only when the session has none,
-    and registers it with the SparkContext so ``DataFrame.checkpoint`` works.
+    Only a local session may leave it out; it then gets a folder under the
+    warehouse, registered with the SparkContext so ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -83,6 +83,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = table_path(spark, "_checkpoints")
     sc.setCheckpointDir(configured)
     return configured
