@@ -166,3 +166,16 @@ def test_texts_with_very_many_matches(spark):
     row = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert [(s["start"], s["end"]) for s in row["spans"]] == [(i * 64, i * 64 + 26) for i in range(3000)]
     assert secret_scan.find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_top_k_completes_few_scores():
+    rng = np.random.default_rng(1)
+    centres = rng.integers(-200, 200, (20, 64))
+    rows = np.floor(centres[rng.integers(0, 20, 2000)] + rng.normal(0, 30, (2000, 64)))
+    queries, scores = rows[:40], rows[:40] @ rows.T
+    cutoffs = np.sort(scores[:, :: topk.FIRST_ROWS], axis=1)[:, -5].astype(float)
+    query, row, found = topk.sufficient_scores(queries, rows, cutoffs)
+    assert len(found) < scores.size / 4 and (found == scores[query, row]).all()
+    assert set(zip(*np.nonzero(scores >= cutoffs[:, None]))) <= set(zip(query, row))
+    huge = topk.sufficient_scores(*topk._whole_numbers(queries * 2.0**24, rows * 2.0**24), cutoffs * 2.0**48)
+    assert (huge[2] == scores[huge[0], huge[1]].astype(np.int64) << 48).all()

@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, in three phases with a uniform threshold.
 
-A score is the sum of partial scores, one per block of components. First every part of the table gives, for each
-query, the exact scores of the rows that lead one of the partial lists; the k-th best of these is a safe cutoff,
-since k rows already reach it. A row that reaches the cutoff reaches an equal part of it in at least one block, so in
-the second phase only such entries are collected. Their remaining partial scores are then added, which makes them
-exact. Queries and rows travel in packed blocks; no score list is ever held whole.
+First every part of the table gives, for each query, the best scores among one in ``FIRST_ROWS`` of its rows. The k-th
+best of all these is a safe cutoff, since k rows reach it. In the second phase every part adds up the scores over half of
+the components and collects the entries that can still reach the cutoff, whatever the other half adds. Only their
+remaining scores are computed, which makes them exact. Queries and rows travel in packed blocks; no score list is ever
+held whole.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from townscope.llm.frames import row_hash, stored
 
 QUERY_BLOCK = 512
 ROW_BLOCK = 2048
-COMPONENT_BLOCKS = 4
+FIRST_ROWS = 8
 EXACT = float(1 << 53)
 
 
@@ -53,13 +53,30 @@ def _matrix(vectors: pa.Scalar, width: int = 0) -> np.ndarray:
     return out
 
 
-def _partial_scores(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """One table of scores for each block of components, in whole numbers."""
+def _whole_numbers(queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in a type in which all their products and sums are exact."""
     bound = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * queries.shape[1]
-    if bound >= EXACT:
-        queries, rows = queries.astype(np.int64), rows.astype(np.int64)
-    cuts = np.array_split(np.arange(queries.shape[1]), COMPONENT_BLOCKS)
-    return [queries[:, c] @ rows[:, c].T for c in cuts]
+    return (queries, rows) if bound < EXACT else (queries.astype(np.int64), rows.astype(np.int64))
+
+
+def sufficient_scores(queries: np.ndarray, rows: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query numbers, row numbers and exact scores of all entries that could reach their query's cutoff.
+
+    The components that matter most are added up for all entries. The rest can add no more than the product of the
+    lengths of both vectors there; entries that stay below the cutoff even so are never completed.
+    """
+    order = np.argsort(-np.square(queries, dtype=float).sum(axis=0) * np.square(rows, dtype=float).sum(axis=0), kind="stable")
+    half = (len(order) + 1) // 2
+    partial = queries[:, order[:half]] @ rows[:, order[:half]].T
+    other_queries, other_rows = queries[:, order[half:]], rows[:, order[half:]]
+    most = np.outer(*(np.sqrt(np.square(x, dtype=float).sum(axis=1)) * (1 + 1e-9) for x in (other_queries, other_rows)))
+    enough = partial + most >= (cutoffs - np.abs(cutoffs) * 1e-9)[:, None]
+    found, scores = [], []
+    for query, reaching in enumerate(enough):
+        found.append(np.flatnonzero(reaching))
+        scores.append(partial[query, found[-1]] + other_rows[found[-1]] @ other_queries[query])
+    numbers = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    return numbers, np.concatenate([*found, np.zeros(0, np.int64)]), np.concatenate([*scores, np.zeros(0, partial.dtype)])
 
 
 def _leaders(scores: np.ndarray, k: int) -> np.ndarray:
@@ -85,7 +102,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "ve
 
     def against_all_blocks(asking: DataFrame) -> DataFrame:
         spread = asking.withColumn("row", F.explode(numbers))
-        return spread.join(blocks, "row").repartition(F.col("row"), F.col("query"))
+        return spread.join(blocks, "row")
 
     def scored(batches: Iterator[pa.RecordBatch], final: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,22 +113,18 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "ve
                 held = _matrix(at["row_vectors"], asked.shape[1])
                 if held.shape[1] > asked.shape[1]:
                     asked = np.pad(asked, ((0, 0), (0, held.shape[1] - asked.shape[1])))
-                parts = _partial_scores(asked, held)
-                total = sum(parts[1:], parts[0])
-                other = query_ids[:, None] != row_ids[None, :]
+                asked, held = _whole_numbers(asked, held)
                 if final:
-                    cutoff = at["query_cutoffs"].values.to_numpy()[:, None]
-                    enough = np.logical_or.reduce([part >= cutoff / len(parts) for part in parts])
-                    query, row = np.nonzero(enough & other & (total >= cutoff))
+                    query, row, score = sufficient_scores(asked, held, at["query_cutoffs"].values.to_numpy())
                 else:
-                    lead = np.concatenate([_leaders(np.where(other, part, -np.inf), k + 1) for part in parts], axis=1)
-                    lead = np.sort(lead, axis=1)
-                    fresh = np.ones(lead.shape, dtype=bool)
-                    fresh[:, 1:] = lead[:, 1:] != lead[:, :-1]
-                    query, place = np.nonzero(fresh)
-                    row = lead[query, place]
-                    query, row = query[other[query, row]], row[other[query, row]]
-                found = pd.DataFrame({"q": query_ids[query], "id": row_ids[row], "s": total[query, row]})
+                    held, row_ids = held[::FIRST_ROWS], row_ids[::FIRST_ROWS]
+                    total = asked @ held.T
+                    row = _leaders(total, k + 1).ravel()
+                    query = np.repeat(np.arange(len(asked)), len(row) // max(1, len(asked)))
+                    score = total[query, row]
+                other = query_ids[query] != row_ids[row]
+                query, row, score = query[other], row[other], score[other]
+                found = pd.DataFrame({"q": query_ids[query], "id": row_ids[row], "s": score})
                 order = np.lexsort((found["id"], -found["s"].to_numpy(), query))
                 found = found.iloc[order]
                 found = found[found.groupby(query[order]).cumcount() < k]
