@@ -109,3 +109,5 @@ FACILITY_OUT = ["kind", "cate_code", "std_day", "src_key", "name", "add_str",
                 "lat", "lon", "loc_idx", "dong_code"]
 FACILITY_SCHEMA = ("kind string, cate_code string, std_day date, src_key string, name string, add_str string, "
                    "lat double, lon double, loc_idx bigint, dong_code bigint")
+COLIVING_SCHEMA = ("kind string, cate_code string, std_day date, src_key string, name string, gu string, dong string, "
+                   "dong_code bigint, loc_idx bigint")

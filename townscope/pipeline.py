@@ -18,7 +18,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townscope.catalog import FACILITY_OUT, FACILITY_SCHEMA
+from townscope.catalog import COLIVING_SCHEMA, FACILITY_OUT, FACILITY_SCHEMA
 from townscope.plans import ingest, matrix, model, warehouse
 from townscope.session import checkpoint_dir, table_path
 from townscope.sources.sinks import file_states, latest_run, publish
@@ -95,7 +95,8 @@ class DayPipeline:
         """The day's stored facility table ``name``; built only when no session has stored it from these inputs."""
         path = out_path(self.t, f"facility/{name}/std_day={self.day}")
         run = latest_run(self.t.spark, path, self.inputs) or publish(build(), path, ["kind"], self.inputs)
-        return self.t.spark.read.schema(FACILITY_SCHEMA).parquet(run).select(FACILITY_OUT)
+        schema = COLIVING_SCHEMA if name == "coliving" else FACILITY_SCHEMA
+        return self.t.spark.read.schema(schema).parquet(run).select([c.split()[0] for c in schema.split(", ")])
 
     @cached_property
     def api_rows(self) -> DataFrame:
@@ -153,7 +154,8 @@ class DayPipeline:
     def facility_rows(self) -> DataFrame:
         """All facility tables of the day, as stored; their ingests are independent and run side by side."""
         with ThreadPoolExecutor(len(RECIPES)) as pool:
-            return reduce(DataFrame.unionByName, pool.map(self.ingested, RECIPES))
+            tables = list(pool.map(self.ingested, RECIPES))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables).select(FACILITY_OUT)
 
     @cached_property
     def count_matrix(self) -> DataFrame:
