@@ -59,6 +59,7 @@ JOBS = {
     "category_ranking": jobs.category_ranking,
     "per_capita": jobs.per_capita,
     "column_quantiles": jobs.column_quantiles,
+    "backtest_recommendations": jobs.backtest_recommendations,
     "recommendation_feedback": jobs.recommendation_feedback,
     "view_based_recommendations": jobs.view_based_recommendations,
 }

@@ -10,23 +10,26 @@ use the most recent day present in the facility files.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from townscope.catalog import FACILITY_COLUMNS, FEATURES, MATRIX_MEASURES, OPEN_LICENSED
+from townscope.catalog import FACILITY_COLUMNS, FACILITY_SCHEMA, FEATURES, MATRIX_MEASURES, OPEN_LICENSED
 from townscope.functions import address
 from townscope.functions.cleaning import normalize_missing as normalize_missing_rows
 from townscope.functions.cleaning import valid_coordinate
 from townscope.operators import gazetteer as gz
 from townscope.operators import keys, quality, stats, typos
 from townscope.operators.location import resolve_location
-from townscope.pipeline import day_pipeline, fingerprint, out_path, source_tag, stage_days, write_day, write_table
-from townscope.plans import access, history, ingest, logs, matrix, model, serving, tags, views, warehouse
+from townscope.pipeline import (DayPipeline, day_pipeline, fingerprint, out_path, source_tag, stage_days, write_day,
+                                write_table)
+from townscope.plans import access, backtest, history, ingest, logs, matrix, model, serving, tags, views, warehouse
 from townscope.session import stream_checkpoint
 from townscope.sources import api, sinks
-from townscope.sources.tables import Tables, content_checksum, month_of
+from townscope.sources.tables import Tables, as_day, content_checksum, month_of
 from townscope.streaming import requests as rq
 
 
@@ -393,31 +396,33 @@ def served_tables(spark: SparkSession, root: str) -> sinks.Publication:
     return sinks.Publication(spark, out_path(_tables(spark, root), "published"))
 
 
-def _matrix_history(spark: SparkSession, root: str) -> DataFrame:
-    """The count matrix of all days, after rebuilding the days whose inputs changed.
+def _day_prints(t: Tables, name: str, dimensions: list[str]) -> dict[str, str]:
+    """A fingerprint of each snapshot day's facility rows and API pages, and of the dimension tables.
 
-    When no input file changed since the last run, nothing is read.  Otherwise each
-    day's fingerprint covers its facility rows, its API pages and the dimension
-    tables; the days that differ are rebuilt together in one plan.
+    Kept under ``name``: nothing is read while no input file changes.
     """
+    path = out_path(t, f"{name}/inputs")
+    files = fingerprint(t, ["facilities", "api_pages", *dimensions])
+    run = sinks.latest_run(t.spark, path, files)
+    if not run:
+        shared = [str(x.agg(content_checksum(x.columns)).first()[0]) for x in map(t.read, dimensions)]
+        fac, pages = (x.groupBy("std_day").agg(F.count(F.lit(1)).alias(f"{n}_rows"), content_checksum(x.columns).alias(n))
+                      for n, x in (("f", t.facilities), ("p", t.api_pages)))
+        prints = fac.join(pages, "std_day", "full").select(F.col("std_day").cast("string").alias("day"), F.sha2(F.concat_ws(
+            "|", F.to_json(F.struct("f_rows", "f", "p_rows", "p")), *map(F.lit, shared)), 256).alias("print"))
+        run = sinks.publish(prints, path, inputs=files)
+    return {r["day"]: r["print"] for r in t.spark.read.schema("day string, print string").parquet(run).collect()}
+
+
+def _matrix_history(spark: SparkSession, root: str) -> DataFrame:
+    """The count matrix of all days, after rebuilding the days whose inputs changed together in one plan."""
     t = _tables(spark, root)
     store = sinks.DayStore(spark, out_path(t, "count_matrix_history"))
-    seen_path = out_path(t, "count_matrix_history/inputs")
-    seen = sinks.latest_run(spark, seen_path)
-    now = fingerprint(t)
-    seen_rows = spark.read.schema("inputs string, day string").parquet(seen).collect() if seen else []
     schema = T.StructType([T.StructField("std_day", T.DateType()), T.StructField("dong_code", T.LongType()),
                            T.StructField("gu", T.StringType()), T.StructField("dong", T.StringType()),
                            *[T.StructField(m, T.LongType()) for m in MATRIX_MEASURES],
                            T.StructField("facility_rows", T.LongType())])
-    if seen_rows and seen_rows[0]["inputs"] == now:
-        return store.read([r["day"] for r in seen_rows], schema)
-    shared = [str(x.agg(content_checksum(x.columns)).first()[0]) for x in (t.gazetteer, t.dongs, t.district_stats)]
-    fac, pages = (x.groupBy("std_day").agg(F.count(F.lit(1)).alias(f"{n}_rows"), content_checksum(x.columns).alias(n))
-                  for n, x in (("f", t.facilities), ("p", t.api_pages)))
-    prints = fac.join(pages, "std_day", "full").select("std_day", F.sha2(F.concat_ws(
-        "|", F.to_json(F.struct("f_rows", "f", "p_rows", "p")), *map(F.lit, shared)), 256).alias("print"))
-    current = {str(r["std_day"]): r["print"] for r in prints.collect()}
+    current = _day_prints(t, "count_matrix_history", ["gazetteer", "dongs", "district_stats"])
     stale = store.stale(current)
     if stale:
         stage_days(t, stale)
@@ -425,7 +430,6 @@ def _matrix_history(spark: SparkSession, root: str) -> DataFrame:
         full = m.join(matrix.matrix_history_view(m).select("std_day", "dong_code", "facility_rows"),
                       ["std_day", "dong_code"])
         store.put(full.select([F.col(f.name).cast(f.dataType) for f in schema]), {d: current[d] for d in stale}, ["std_day"])
-    sinks.publish(spark.createDataFrame([(now, d) for d in sorted(current)], "inputs string, day string"), seen_path)
     return store.read(sorted(current), schema)
 
 
@@ -445,6 +449,35 @@ def facility_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.facility_changes(history.keyed_by_content(ingest.facility_rows(t, days)), days)
 
 
+def facility_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per facility record and run of snapshot days on which it stayed the same.
+
+    The stored table is kept by last day.  A new day at the end only touches the versions that were still open; a
+    replaced, late or removed day redoes the versions from the day before it.
+    """
+    t = _tables(spark, root)
+    store = sinks.DayStore(spark, out_path(t, "facility_history"))
+    schema = T.StructType([*[f for f in T.StructType.fromDDL(FACILITY_SCHEMA) if f.name in history.RECORD],
+                           T.StructField("first_day", T.DateType()), T.StructField("copies", T.LongType()),
+                           T.StructField("std_day", T.DateType())])
+    current = _day_prints(t, "facility_history", ["gazetteer", "dongs"])
+    stale = store.stale(current)
+    changed = sorted({*stale, *(set(store.days) - set(current))})
+    if changed:
+        stored = store.read(sorted(store.days), schema).withColumnRenamed("std_day", "last_day") if store.days else None
+        if stale:
+            stage_days(t, stale)
+            rows = matrix.facility_marts(ingest.facility_rows(t, stale), t.dongs)
+        else:
+            rows = spark.createDataFrame([], schema)
+        found, redone = history.updated_versions(stored, rows, *([as_day(d) for d in ds] for ds in (sorted(current), changed)))
+        store.days = {d: kept for d, kept in store.days.items() if d in current}
+        store.put(found.withColumnRenamed("last_day", "std_day").select([F.col(f.name).cast(f.dataType) for f in schema]),
+                  {str(d): current[str(d)] for d in redone}, ["std_day"])
+    return store.read(sorted(current), schema).select(
+        *history.RECORD, "first_day", F.col("std_day").alias("last_day"), "copies")
+
+
 # --- features and statistics -------------------------------------------------------------
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -525,6 +558,51 @@ def label_clusters(spark: SparkSession, root: str) -> DataFrame:
     return model.label_clusters(rows2, t.cluster_labels)
 
 
+def carry_cluster_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's leaf clusters with label numbers, and so titles, that follow the neighbourhoods from day to day.
+
+    The stored numbers of earlier days are built on.  When a day changed, it alone is fitted again, and the numbers
+    are given out anew from that day on.
+    """
+    t = _tables(spark, root)
+    matrices = _matrix_history(spark, root)
+    store = sinks.DayStore(spark, out_path(t, "model/leaf_numbers"))
+    schema = T.StructType.fromDDL("std_day date, admin_code bigint, leaf int, km_cluster int")
+    inputs = fingerprint(t, ["dong_stats", "admin_map"])
+    current = {day: p + inputs for day, p in
+               _day_prints(t, "count_matrix_history", ["gazetteer", "dongs", "district_stats"]).items()}
+    stale, removed = store.stale(current), set(store.days) - set(current)
+    if stale or removed:
+        def leaves(day: str) -> DataFrame:
+            if day not in stale:
+                return store.read([day], schema).select("admin_code", "leaf")
+            p = DayPipeline(t, day)
+            p.count_matrix = matrices.where(F.col("std_day") == F.lit(day).cast("date")).drop("facility_rows")
+            return p.clusters[2].select("admin_code", "leaf")
+
+        stage_days(t, stale)
+        redone = [d for d in sorted(current) if d >= min({*stale, *removed})]
+        with ThreadPoolExecutor(3) as pool:
+            fitted = dict(zip(redone, pool.map(leaves, redone)))
+        earlier = [d for d in sorted(current) if d < min({*stale, *removed})]
+        before = store.read(earlier[-1:], schema) if earlier else None
+        days = []
+        for day, rows in fitted.items():
+            found = [r[0] for r in rows.select("leaf").distinct().collect()]
+            numbers = {leaf: leaf for leaf in found}
+            if before is not None and found:
+                shared = rows.join(before.select("admin_code", "km_cluster"), "admin_code").groupBy("leaf", "km_cluster").count().collect()
+                numbers = model.steady_numbers({(r[0], r[1]): r[2] for r in shared}, found)
+            number = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]) if numbers else None
+            before = rows.withColumn("km_cluster", number[F.col("leaf")] if numbers else F.lit(None).cast("int"))
+            days.append(before.select(F.lit(day).cast("date").alias("std_day"), "admin_code", "leaf", "km_cluster"))
+        store.days = {d: kept for d, kept in store.days.items() if d in current}
+        store.put(reduce(DataFrame.unionByName, days, spark.createDataFrame([], schema)), {d: current[d] for d in redone},
+                  ["std_day"])
+    return (store.read(sorted(current), schema).join(t.cluster_labels.select("km_cluster", "title"), "km_cluster", "left")
+            .select("std_day", "admin_code", "leaf", "km_cluster", "title"))
+
+
 def _stored_model(t: Tables, p) -> model.ClusterModel:
     stored = _store_clusters(t, p)
     return model.model_from_tables(stored["cluster_means"], stored["cluster_axes"], stored["cluster_centroids"])
@@ -724,6 +802,12 @@ def recommendation_feedback(spark: SparkSession, root: str) -> DataFrame:
     return views.feedback(t.served_recommendations, views.detail_views(t.request_log), t.cluster_labels)
 
 
+def backtest_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """How well page views, popularity and the form foresaw the neighbourhoods users opened next, per month."""
+    t = _tables(spark, root)
+    return backtest.backtest(views.detail_views(t.request_log), t.served_recommendations)
+
+
 def tune_preference_weights(spark: SparkSession, root: str) -> DataFrame:
     """The preference weight matrix, adjusted to the recommendations that users opened."""
     t = _tables(spark, root)

@@ -163,8 +163,7 @@ class DayPipeline:
 
     @cached_property
     def model_input(self) -> DataFrame:
-        coliving = self.facility_rows.where(F.col("kind") == "COLIVING")
-        return _materialize(matrix.model_input(self.t, self.day, self.count_matrix, coliving))
+        return _materialize(matrix.model_input(self.t, self.day, self.count_matrix, self.ingested("coliving")))
 
     @cached_property
     def composites(self) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Changes of the facility stock between consecutive snapshot days."""
+"""The facility stock over all snapshot days: changes from day to day, and one row per unchanged record."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# What makes two facility records of different days the same.
+RECORD = ["kind", "cate_code", "src_key", "name", "add_str", "lat", "lon", "dong_code"]
+
 
 def keyed_by_content(rows: DataFrame) -> DataFrame:
     """Give rows whose source has no record numbers a key made of name and place."""
@@ -46,3 +51,39 @@ def facility_changes(rows: DataFrame, days: list) -> DataFrame:
                       F.col("facilities").cast("bigint"),
                       F.when(~first, F.col("opened")).cast("bigint").alias("opened"),
                       F.when(~first, F.col("closed")).cast("bigint").alias("closed"))
+
+
+def _days(days: list[dt.date]):
+    return F.array(*map(F.lit, days)).cast("array<date>")
+
+
+def versions(present: DataFrame, days: list[dt.date]) -> DataFrame:
+    """One row per record, number of copies and run of successive snapshot days with that number.
+
+    ``present`` has a row per record and day, with ``copies`` and the day ``since`` which it has been unchanged.
+    Copies are counted beforehand, so a window holds at most one row per snapshot day.
+    """
+    days_before = F.array_position(_days(days), F.col("day")) - F.row_number().over(
+        Window.partitionBy(*RECORD, "copies").orderBy("day"))
+    return (present.withColumn("_run", days_before).groupBy(*RECORD, "copies", "_run")
+            .agg(F.min("since").alias("first_day"), F.max("day").alias("last_day")).drop("_run"))
+
+
+def updated_versions(stored: DataFrame | None, marts: DataFrame, days: list[dt.date], changed: list[dt.date]
+                     ) -> tuple[DataFrame, list[dt.date]]:
+    """Versions after some days were added, replaced or removed, and the last days whose versions they replace.
+
+    ``marts`` holds the rows of the changed days that still exist.  Versions that ended before the day preceding the
+    first change stay as they are.  The later unchanged days are read back from ``stored``, not built again.
+    """
+    earlier = [d for d in days if d < min(changed)]
+    open_day = earlier[-1:]
+    redone = open_day + [d for d in days if d >= min(changed)]
+    present = marts.groupBy(*RECORD, F.col("std_day").alias("day")).agg(F.count(F.lit(1)).alias("copies")).withColumn("since", F.col("day"))
+    kept = [d for d in redone if d not in changed]
+    if stored is not None and kept:
+        covered = F.filter(_days(kept), lambda d: (d >= F.col("first_day")) & (d <= F.col("last_day")))
+        back = stored.select(*RECORD, "copies", "first_day", F.explode(covered).alias("day"))
+        since = F.when(F.col("day").isin(open_day), F.col("first_day")).otherwise(F.col("day")) if open_day else F.col("day")
+        present = present.unionByName(back.withColumn("since", since).drop("first_day"))
+    return versions(present, redone), redone

@@ -411,6 +411,24 @@ def label_clusters(level2_rows: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col(ID).cast("bigint"), F.col("leaf").cast("int"), "title", "tags"))
 
 
+def steady_numbers(shared: dict[tuple[int, int], int], leaves: list[int], numbers: range = range(1, 10)) -> dict[int, int]:
+    """A label number for each leaf, all different, so that as many neighbourhoods as possible keep theirs.
+
+    ``shared`` counts a leaf's neighbourhoods by the number they had before.  Leaves are numbered one after the other;
+    for every set of used numbers only the best way to use them is carried on.
+    """
+    best = {frozenset(): (0, {})}
+    for leaf in sorted(leaves):
+        following = {}
+        for used, (kept, chosen) in best.items():
+            for number in numbers:
+                total = kept + shared.get((leaf, number), 0)
+                if number not in used and total > following.get(used | {number}, (-1,))[0]:
+                    following[used | {number}] = (total, chosen | {leaf: number})
+        best = following
+    return max(best.values(), key=lambda way: way[0])[1]
+
+
 def recommend(uvec: DataFrame, wvec: DataFrame, features: DataFrame,
               level2_rows: DataFrame, model: ClusterModel, labels: DataFrame, k: int = 3) -> DataFrame:
     """For each submission: the weighted vector picks a leaf cluster, the
