@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from townscope.llm import html_text, language, quality
+from townscope.llm import html_text, language, mixing, quality, simhash
 from townscope.llm.frames import held_out
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -74,6 +74,26 @@ def test_language_filter_holds_more_languages_than_one_mask(spark):
     assert all(r["lang"] == r["lang_pred"] for r in language.identify(documents, model).collect())
 
 
+def test_counts_passed_on_early_teach_the_same(spark, monkeypatch):
+    documents = spark.createDataFrame(corpus(), SCHEMA)
+    whole = language.learn_filter(documents, F.lit(True))
+    monkeypatch.setattr(language, "HELD_GRAMS", 50)
+    parts = language.learn_filter(documents, F.lit(True))
+    assert whole.languages == parts.languages and all((a == b).all() for a, b in zip(whole.planes, parts.planes))
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["found", "_found", "language", "SHARE", "owner", "copy", "_copy", "repeat", "main", "size", "epochs", "rest"]
+    documents = spark.createDataFrame(corpus()[:20], SCHEMA).select("*", *[F.lit(n).alias(n) for n in names])
+    model = language.learn_filter(documents, F.lit(True))
+    results = [language.identify(documents, model), language.keep_identified(documents, model),
+               simhash.keep_one_of_each(documents), mixing.mixed_documents(documents),
+               html_text.extract_text(documents.withColumn("html", F.col("text")))]
+    for result in results:
+        rows = result.select(names).distinct().collect()
+        assert set(documents.columns) <= set(result.columns) and [tuple(r) for r in rows] == [tuple(names)]
+
+
 def test_no_language_to_learn(spark):
     documents = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     model = language.learn_filter(documents, F.lit(True))

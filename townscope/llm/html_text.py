@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townscope.llm.frames import unused
+
 #: Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset("""
 a about after all also an and any are as at be been but by can could do for from had has have he her his how i if in
@@ -264,4 +266,5 @@ def extract_text(pages: DataFrame, page: str = "html", text: str = "text") -> Da
     def extracted(batch: pa.Array) -> pa.Array:
         return pa.array([main_text(p.as_py()) for p in batch], pa.string())
 
-    return pages.withColumn("_text", extracted(F.col(page))).drop(page, text).withColumnRenamed("_text", text)
+    found = unused(pages, "main")
+    return pages.withColumn(found, extracted(F.col(page))).drop(page, text).withColumnRenamed(found, text)

@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townscope.llm.frames import row_hash
+from townscope.llm.frames import row_hash, unused
 
 GRAM = 4
 PROBES = 3
 SLOT_BITS = 20
 MASK_BITS = 63
 PIECE = 1 << 20
+# A learning task passes its counts on once it holds this many n-grams, so long texts don't fill its memory.
+HELD_GRAMS = 1 << 23
 UNDETERMINED = "und"
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -122,13 +124,24 @@ def learn_filter(documents: DataFrame, may_learn: Column, key: str = "doc_id", t
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list[np.ndarray]] = {}
+        held = 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for name, parts in found.items():
+                values, times = np.unique(np.concatenate(parts), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(values)), pa.array(values.view(np.int64)), pa.array(times)], ["l", "g", "n"])
+            found.clear()
+
         for batch in batches:
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found.setdefault(name, []).extend(gram_hashes(body.as_py()))
-        for name, parts in found.items():
-            values, times = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(values)), pa.array(values.view(np.int64)), pa.array(times)], ["l", "g", "n"])
+                for hashes in gram_hashes(body.as_py()):
+                    found.setdefault(name, []).append(hashes)
+                    held += len(hashes)
+                    if held >= HELD_GRAMS:
+                        yield from counted()
+                        held = 0
+        yield from counted()
 
     position = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
     known = (sample.mapInArrow(grams, "l string, g long, n long").groupBy("l", "g").agg(F.sum("n").alias("n"))
@@ -176,8 +189,9 @@ def identify(documents: DataFrame, model: LanguageFilter, text: str = "text",
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
             ["language", "share"])
 
-    return (documents.withColumn("_found", predict(F.col(text)))
-            .withColumns({predicted: F.col("_found.language"), score: F.col("_found.share")}).drop("_found"))
+    found = unused(documents, "found")
+    return (documents.withColumn(found, predict(F.col(text)))
+            .withColumns({predicted: F.col(f"{found}.language"), score: F.col(f"{found}.share")}).drop(found))
 
 
 def keep_identified(documents: DataFrame, model: LanguageFilter, least_share: float = 0.3,
@@ -187,6 +201,6 @@ def keep_identified(documents: DataFrame, model: LanguageFilter, least_share: fl
     Rejected are texts that are null, have no letter, or share fewer than ``least_share`` of their n-grams with the
     best language.
     """
-    checked = identify(documents, model, text, "_language", "_share")
-    return checked.where((F.col("_language") != UNDETERMINED) & (F.col("_share") >= least_share)).select(
-        documents.columns)
+    language, share = unused(documents, "language"), unused(documents, "share")
+    checked = identify(documents, model, text, language, share)
+    return checked.where((F.col(language) != UNDETERMINED) & (F.col(share) >= least_share)).select(documents.columns)

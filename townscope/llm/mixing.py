@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from townscope.llm.frames import row_hash, stored
+from townscope.llm.frames import row_hash, stored, unused
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE_ROWS = 500
@@ -86,13 +86,15 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1)
     The last copy of the document on a source's cut holds only its first words. Rows that repeat a key are all taken
     as often as the one taken most.
     """
+    owner, share, copy = (unused(documents, name) for name in ("owner", "share", "copy"))
     shares = (mix_sources(documents, weights, max_epochs, key, text, source).where("taken > 0")
-              .groupBy(F.col(key).alias("_key")).agg(F.max("epochs").alias("_epochs"), F.max("rest").alias("_rest"),
-                                                     F.max("size").alias("_size")))
-    partial = (F.col("_copy") > F.col("_epochs")) & (F.col("_rest") < F.col("_size"))
+              .groupBy(F.col(key).alias(owner))
+              .agg(F.struct(*[F.max(c).alias(c) for c in ("epochs", "rest", "size")]).alias(share)))
+    epochs, rest, size = (F.col(f"{share}.{c}") for c in ("epochs", "rest", "size"))
+    partial = (F.col(copy) > epochs) & (rest < size)
     words = F.regexp_extract_all(F.col(text), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    first_words = F.array_join(F.slice(words, F.lit(1), F.col("_rest").cast("int")), "")
-    copies = F.sequence(F.lit(1), F.col("_epochs") + F.when(F.col("_rest") > 0, 1).otherwise(0))
-    return (documents.join(shares, documents[key].eqNullSafe(F.col("_key")))
-            .withColumn("_copy", F.explode(copies))
+    first_words = F.array_join(F.slice(words, F.lit(1), rest.cast("int")), "")
+    copies = F.sequence(F.lit(1), epochs + F.when(rest > 0, 1).otherwise(0))
+    return (documents.join(shares, documents[key].eqNullSafe(F.col(owner)))
+            .withColumn(copy, F.explode(copies))
             .withColumn(text, F.when(partial, first_words).otherwise(F.col(text))).select(documents.columns))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from townscope.llm.frames import stored
+from townscope.llm.frames import stored, unused
 
 BITS = 64
 SEED = 42
@@ -138,5 +138,6 @@ def keep_one_of_each(documents: DataFrame, shingle_words: int = 3, max_distance:
     """
     copies = near_duplicates(documents, shingle_words, max_distance, key, text).where(F.col(key) != F.col("component_id"))
     repeats = Window.partitionBy(key, F.when(F.col(key).isNull(), F.xxhash64(text))).orderBy(F.xxhash64(text))
-    return (documents.join(copies.select(key), key, "left_anti").withColumn("_repeat", F.row_number().over(repeats))
-            .where("_repeat = 1").select(documents.columns))
+    repeat = unused(documents, "repeat")
+    return (documents.join(copies.select(key), key, "left_anti").withColumn(repeat, F.row_number().over(repeats))
+            .where(F.col(repeat) == 1).select(documents.columns))
