@@ -40,6 +40,41 @@ def test_one_user_who_viewed_everything(spark, monkeypatch):
     assert views.recommend_from_views(spark.createDataFrame([], VIEWS)).count() == 0
 
 
+def scored_by_pairs(seen: set[tuple]) -> list[tuple]:
+    who = {d: {u for u, e in seen if e == d} for d in range(40)}
+    expected = []
+    for user in sorted({u for u, _ in seen}):
+        mine = [d for u, d in seen if u == user]
+        scores = {b: round(sum(len(who[a] & who[b]) / math.sqrt(len(who[a]) * len(who[b])) for a in mine), 9)
+                  for b in who if b not in mine and who[b]}
+        best = sorted((-s, b) for b, s in scores.items() if s > 0)[:3]
+        expected += [(user, rank, f"d{b:02}", -s) for rank, (s, b) in enumerate(best, 1)]
+    return expected
+
+
+@pytest.mark.parametrize("popular", [3, 6, 12])
+def test_popular_neighbourhoods_are_added_up_once_for_all_their_viewers(spark, monkeypatch, popular):
+    """Views are made up for the test: some neighbourhoods are opened by most users."""
+    monkeypatch.setattr(views, "POPULAR", popular)
+    rng = random.Random(5)
+    seen = {(f"u{u:02}", min(int(rng.expovariate(0.15)), 39)) for u in range(60) for _ in range(rng.randrange(1, 7))}
+    seen |= {(f"u{u:02}", 0) for u in range(50)}
+    rows = spark.createDataFrame([(u, "g", f"d{d:02}", 1) for u, d in seen], VIEWS)
+    found = sorted((r["user"], r["rank"], r["dong"], r["score"]) for r in views.recommend_from_views(rows).collect())
+    expected = scored_by_pairs(seen)
+    assert [r[:3] for r in found] == [r[:3] for r in expected]
+    assert [r[3] for r in found] == pytest.approx([r[3] for r in expected])
+
+
+def test_viewers_of_one_popular_neighbourhood_do_not_meet_all_that_is_like_it(spark):
+    """Views are made up for the test: 2,000 users opened one neighbourhood, and each one more."""
+    rows = [(f"u{u}", "g", d, 1) for u in range(2000) for d in ("all", f"d{u % 1000}")]
+    seen = spark.createDataFrame(rows, VIEWS).select("user", F.col("dong").alias("item"), "gu", "dong")
+    items = seen.groupBy("item", "gu", "dong").agg(F.count(F.lit(1)).alias("viewers"))
+    alike = views.co_views(seen.select("user", "item")).select("a", "b", (F.col("both") / 100).alias("likeness"))
+    assert views.scores_from_views(seen.select("user", "item"), items, alike, 3).count() <= 2000 * 7
+
+
 def test_repeated_and_late_log_rows_change_no_feedback(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     log, served = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("request_log", "served_recommendations"))
@@ -105,6 +140,14 @@ def test_nearest_facility_equals_comparing_all(spark):
     assert access.nearest_facilities(dongs, facilities.limit(0)).count() == 0
 
 
+def test_copies_of_centres_are_never_gathered_to_be_broadcast(spark):
+    waiting = spark.createDataFrame([(1, 37.5, 127.0, "A")], "dong_code long, c_lat double, c_lon double, kind string")
+    places = spark.createDataFrame([("A", 37.5, 127.001, (1, "a"))], "kind string, lat double, lon double, "
+                                   "place struct<facility_dong_code: long, name: string>")
+    near = access.within_ring(waiting, places, 500.0, False)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString() and near.count() == 1
+
+
 def test_open_hours_equal_checking_every_place_in_every_hour(spark):
     rng = random.Random(4)
     times = ["0830", "1730", "0000", "2400", "2359", "0900", "0901", "1800", "930", " 900", "ABCD", "", None, "2630", "0900\n"]
