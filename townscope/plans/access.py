@@ -36,6 +36,22 @@ def _cells_around(lat: str, lon: str, r_deg: float):
     return F.filter(F.array_distinct(F.array(*cells)), lambda c: c["east"] & c["west"])
 
 
+def within_ring(waiting: DataFrame, places: DataFrame, radius: float, last: bool) -> DataFrame:
+    """The nearest place of the wanted kind within the radius of each waiting centre; the last ring has no limit.
+
+    A centre is copied to all cells around it.  Spark would take these copies for a small table and send them to every
+    task by way of the driver, so the join is made to shuffle.
+    """
+    r_deg = angular_radius_deg(min(radius, FARTHEST_M) * 1.000001)
+    band = F.floor(F.col("lat") / r_deg)
+    gridded = places.withColumn("band", band).withColumn("cell", F.floor(F.col("lon") / lon_width(band, r_deg)))
+    rings = (waiting.select("*", F.explode(_cells_around("c_lat", "c_lon", r_deg)).alias("_c"))
+             .select("*", "_c.band", "_c.cell").drop("_c").distinct())
+    return (rings.hint("merge").join(gridded, ["kind", "band", "cell"])
+            .withColumn("distance_m", haversine_m("c_lat", "c_lon", "lat", "lon")).where(F.lit(last) | (F.col("distance_m") <= radius))
+            .groupBy("dong_code", "kind").agg(F.min(F.struct("distance_m", "place")).alias("best")))
+
+
 def nearest_facilities(dongs: DataFrame, facilities: DataFrame) -> DataFrame:
     """For every neighbourhood centre and kind, the distance to the nearest facility, and one that lies there.
 
@@ -52,15 +68,7 @@ def nearest_facilities(dongs: DataFrame, facilities: DataFrame) -> DataFrame:
     found, radius, last = [], FIRST_RING_M, False
     while not last:
         last = radius >= FARTHEST_M
-        r_deg = angular_radius_deg(min(radius, FARTHEST_M) * 1.000001)
-        band = F.floor(F.col("lat") / r_deg)
-        gridded = places.withColumn("band", band).withColumn("cell", F.floor(F.col("lon") / lon_width(band, r_deg)))
-        rings = (waiting.select("*", F.explode(_cells_around("c_lat", "c_lon", r_deg)).alias("_c"))
-                 .select("*", "_c.band", "_c.cell").drop("_c").distinct())
-        near = (rings.join(gridded, ["kind", "band", "cell"])
-                .withColumn("distance_m", haversine_m("c_lat", "c_lon", "lat", "lon")).where(F.lit(last) | (F.col("distance_m") <= radius))
-                .groupBy("dong_code", "kind").agg(F.min(F.struct("distance_m", "place")).alias("best")))
-        found.append(materialize(near))
+        found.append(materialize(within_ring(waiting, places, radius, last)))
         waiting = materialize(waiting.join(found[-1], ["dong_code", "kind"], "left_anti"))
         last = last or waiting.isEmpty()
         radius *= WIDEN
