@@ -119,6 +119,18 @@ def test_top_k_equals_brute_force_with_ties_and_odd_rows(spark):
     assert topk.exact_top_k(whole.limit(0), F.lit(True)).count() == 0
 
 
+def test_query_blocks_are_never_gathered_to_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(topk, "ROW_BLOCK", 50)
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(topk, "PART_BYTES", 400)
+    rows = np.random.default_rng(3).integers(-50, 50, (400, 4)).astype(float)
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = topk.exact_top_k(table, F.col("vec_id") % 10 == 0, 1)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    scores = rows @ rows.T - np.diag([np.inf] * 400)
+    assert sorted((r["query_id"], r["vec_id"]) for r in found.collect()) == [(i, int(scores[i].argmax())) for i in range(0, 400, 10)]
+
+
 def test_secret_spans_equal_regular_expressions(spark):
     """All credentials here are made up for the test."""
     key = "AKIA" + "ABCDEFGH23456789"

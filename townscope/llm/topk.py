@@ -23,6 +23,8 @@ from townscope.llm.frames import row_hash, stored
 QUERY_BLOCK = 512
 ROW_BLOCK = 2048
 FIRST_ROWS = 8
+# Most bytes of query vectors that meet a row block in one part of the work.
+PART_BYTES = 1 << 26
 EXACT = float(1 << 53)
 
 
@@ -98,11 +100,23 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "ve
                   "vectors")
     queries = stored(_blocks(rows.where("q").groupBy("id").agg(F.min("v").alias("v")), QUERY_BLOCK, "query"), "query-blocks")
     blocks = stored(_blocks(rows.select("id", "v"), ROW_BLOCK, "row"), "row-blocks")
-    numbers = F.sequence(F.lit(0), F.lit(max(0, -(-rows.count() // ROW_BLOCK) - 1)))
+    width = rows.agg(F.max(F.size("v"))).first()[0] or 1
+    query_parts = max(1, -(-queries.count() * QUERY_BLOCK * width * 8 // PART_BYTES))
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_parts = max(1, min(blocks.count(), -(-2 * tasks // query_parts)))
+
+    def dealt(side: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return (side.withColumn(f"{own}_part", F.col(own) % parts)
+                .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     def against_all_blocks(asking: DataFrame) -> DataFrame:
-        spread = asking.withColumn("row", F.explode(numbers))
-        return spread.join(blocks, "row")
+        """Each query block beside each row block.
+
+        Both sides are dealt to the parts of a grid, so a block is copied to few tasks.  The copies look small to Spark,
+        which would gather them in the driver to broadcast them; the hint makes it shuffle them.
+        """
+        return dealt(blocks, "row", row_parts, "query", query_parts).join(
+            dealt(asking, "query", query_parts, "row", row_parts).hint("merge"), ["query_part", "row_part"])
 
     def scored(batches: Iterator[pa.RecordBatch], final: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +157,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "ve
                .agg(F.sort_array(F.collect_list(F.struct("n", F.coalesce(F.col("cutoff").cast("double"), lowest)
                                                          .alias("c")))).alias("c"))
                .select("query", F.col("c.c").alias("query_cutoffs")))
-    bounded = stored(queries.join(cutoffs, "query"), "query-cutoffs")
+    bounded = stored(queries.hint("merge").join(cutoffs, "query"), "query-cutoffs")
     second = against_all_blocks(bounded).mapInArrow(lambda b: scored(b, True), kind)
     return (second.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(F.col("q").alias("query_id"), "rank", F.col("id").alias(key), F.col("s").alias("score")))
