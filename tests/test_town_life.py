@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from townscope import jobs
 from townscope.catalog import FEATURES, HOUR_DAYS
 from townscope.operators import typos
-from townscope.plans import access, views
+from townscope.plans import access, backtest, views
 from townscope.session import table_path
 from townscope.sources import sinks
 
@@ -75,6 +75,20 @@ def test_viewers_of_one_popular_neighbourhood_do_not_meet_all_that_is_like_it(sp
     assert views.scores_from_views(seen.select("user", "item"), items, alike, 3).count() <= 2000 * 7
 
 
+def test_backtest_adds_up_popular_neighbourhoods_per_month(spark, monkeypatch):
+    """Views are made up for the test: every month most users open the first neighbourhood."""
+    rng = random.Random(6)
+    rows = [(f"u{u}", "g", f"d{min(int(rng.expovariate(0.3)), 19):02}", 1_760_000_000 + 2_600_000 * m)
+            for u in range(60) for m in range(3) for _ in range(2)]
+    seen = spark.createDataFrame(rows, VIEWS)
+    served = spark.createDataFrame([], "username string, gu string, dong string, served_at timestamp")
+    found = []
+    for popular in (1000, 5):
+        monkeypatch.setattr(views, "POPULAR", popular)
+        found.append(sorted(map(tuple, backtest.backtest(seen, served).collect())))
+    assert found[0] == found[1] and any(r[1] == "views" and r[3] for r in found[0])
+
+
 def test_repeated_and_late_log_rows_change_no_feedback(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     log, served = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("request_log", "served_recommendations"))
