@@ -60,6 +60,15 @@ def test_nearest_point_has_no_cross_join(spark):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_nearest_point_never_sorts_the_pairs_of_a_crowded_cell(spark):
+    queries = spark.createDataFrame([(37.5 + n * 1e-6, 127.0) for n in range(50)], "lat double, lon double")
+    crowd = _gazetteer(spark, [(i, (37.5 + i * 1e-6, 127.0001)) for i in range(50)])
+    found = nearest_point(queries, crowd, 200.0)
+    above_joins = found._jdf.queryExecution().executedPlan().toString().split("Join")[0]
+    assert "Aggregate" not in above_joins and "Sort " not in above_joins
+    assert sorted(r["gazetteer_id"] for r in found.collect()) == list(range(50))
+
+
 def test_row_codes_unique_and_stable_across_partitioning(spark):
     # Made-up facility rows with exact copies and a null column.
     rows = [("k1", "CAFE", "a"), ("k1", "CAFE", "a"), ("k1", "CAFE", "a"), ("k2", "CAFE", None),
