@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from townscope import jobs
 from townscope.operators.keys import with_row_code
+from townscope.pipeline import DayPipeline, out_path
+from townscope.sources.tables import Tables
 from townscope.streaming.requests import scrub_secrets
 
 
@@ -47,6 +49,12 @@ def test_a_vanished_kind_and_an_emptied_day_leave_nothing(spark, tables):
     assert jobs.ingest_coliving(spark, tables).count() == 0
 
 
+def test_ingests_side_by_side_share_one_staging(spark, tables):
+    t = Tables(spark, tables)
+    assert DayPipeline(t, t.latest_day).facility_rows.count() > 0
+    assert len(os.listdir(out_path(t, "staging/facilities/data").removeprefix("file:"))) == 1
+
+
 def test_history_follows_the_dimension_tables(spark, tables):
     first = jobs.count_matrix_history(spark, tables)
     total = jobs._matrix_history(spark, tables).agg(F.sum("noise_vibration_num")).first()[0]
