@@ -97,3 +97,14 @@ def test_repeated_and_late_views_change_no_backtest(spark, data_root):
              for rows in (log, log.union(log).orderBy(F.rand(3)))]
     assert found[0] and found[0] == found[1]
     assert backtest.backtest(views.detail_views(log.limit(0)), served).count() == 0
+
+
+def test_changes_build_the_facility_rows_only_once(spark, tmp_path):
+    days = ["2026-01-05", "2026-02-04"]
+    spark.createDataFrame([(days[0], "PARK", "a", 1), (days[0], "PARK", "b", 1), (days[1], "PARK", "b", 1), (days[1], "PARK", "c", 2)],
+                          "std_day string, kind string, src_key string, dong_code bigint").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").withColumn("std_day", F.col("std_day").cast("date"))
+    changes = history.facility_changes(rows, days)
+    assert not changes.inputFiles()
+    found = sorted((str(r[0]), *r[2:]) for r in changes.collect())
+    assert found == [(days[0], 1, 2, None, None), (days[1], 1, 1, 0, 1), (days[1], 2, 1, 1, 0)]

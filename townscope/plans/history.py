@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from townscope.plans.model import materialize
+
 # What makes two facility records of different days the same.
 RECORD = ["kind", "cate_code", "src_key", "name", "add_str", "lat", "lon", "dong_code"]
 
@@ -26,13 +28,14 @@ def facility_changes(rows: DataFrame, days: list) -> DataFrame:
     rows in several neighbourhoods counts in the one with the smallest code.  The
     first day has no previous day, so its opened and closed are null.  Both
     comparisons are anti-joins on (kind, src_key, day), so no facility's
-    history is ever gathered in one task.
+    history is ever gathered in one task.  All comparisons read the same stored
+    list of who was present, so the rows are built only once.
     """
     days = sorted(days)
     nxt = F.create_map(*[x for a, b in zip(days, days[1:]) for x in (F.lit(str(a)).cast("date"),
                                                                      F.lit(str(b)).cast("date"))])
-    present = (rows.where(F.col("src_key").isNotNull()).groupBy("std_day", "kind", "src_key")
-               .agg(F.min("dong_code").alias("dong_code")))
+    present = materialize(rows.where(F.col("src_key").isNotNull()).groupBy("std_day", "kind", "src_key")
+                          .agg(F.min("dong_code").alias("dong_code")))
     shifted = (present.withColumn("std_day", F.element_at(nxt, F.col("std_day")))
                .where(F.col("std_day").isNotNull()))
     key = ["std_day", "kind", "src_key"]
